@@ -13,11 +13,20 @@ PROJECT_TABLES = (
 )
 
 
+def normalize(v):
+    """Nested values as plain tuples (Spark rows, DuckDB dicts and lists alike)."""
+    if isinstance(v, dict):
+        return tuple(normalize(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(normalize(x) for x in v)
+    return v
+
+
 def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for name in PROJECT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
+    return [normalize(tuple(r)) for r in con.execute(sql).fetchall()]
 
 
 def _key(v):
@@ -52,7 +61,7 @@ def _same(a, b, rel=1e-7) -> bool:
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+    return [normalize(tuple(r)) for r in df.collect()]
 
 
 def diff_rows(left: list[tuple], right: list[tuple], limit: int = 5) -> list[str]:

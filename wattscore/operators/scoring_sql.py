@@ -79,3 +79,10 @@ CAP_FORECASTS_SQL = with_ctes(
     "SELECT * FROM capped")
 FORECAST_ERRORS_SQL = with_ctes(SCORING_CTES, "SELECT * FROM errors")
 ACCURACY_REPORT_SQL = with_ctes(REPORT_CTES, "SELECT * FROM report")
+
+# A full refresh counts every metered document, whatever its change time.
+_ALL_METERED = [
+    (name, body.replace("d.last_modified >= {since} AND ", "")) if name == "metered_readings" else (name, body)
+    for name, body in REPORT_CTES
+]
+ACCURACY_REPORT_FULL_REFRESH_SQL = with_ctes(_ALL_METERED, "SELECT * FROM report")

@@ -37,3 +37,8 @@ class Tables:
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
+
+    def stream_path(self, name: str) -> str:
+        """Glob for a file stream over a table, matching it whether it is
+        stored as one Parquet file or as a folder of files."""
+        return f"{self.root.rstrip('/')}/{name}.parque[t]"
