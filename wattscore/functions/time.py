@@ -35,9 +35,31 @@ def ts_literal(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _session_in_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone", "") in ("UTC", "Etc/UTC", "Z")
+
+
 def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", ts_literal(EPOCH_TEXT), _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``.
+
+    ``timestamp_diff`` reads a ``timestamp_ntz`` through the session time
+    zone, which is exact only in UTC; in any other zone the value is built
+    from calendar fields, which never consult a zone.
+    """
+    ts = _col(ts)
+    if _session_in_utc():
+        return F.timestamp_diff("MICROSECOND", ts_literal(EPOCH_TEXT), ts)
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(MICROS_PER_HOUR)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
 
 
 def floor_div(x: Column, n: int) -> Column:

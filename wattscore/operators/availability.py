@@ -36,7 +36,14 @@ from wattscore.config import (
     TYPE_AVAILABILITY_EVENT,
     RunWindow,
 )
-from wattscore.functions.time import add_hours, epoch_seconds, hour_bucket, ts_literal
+from wattscore.functions.time import (
+    MICROS_PER_HOUR,
+    epoch_micros,
+    epoch_seconds,
+    floor_div,
+    hour_bucket,
+    ts_literal,
+)
 from wattscore.operators.unpack import docs_in_window, explode_hours
 
 MS_PER_HOUR = 3_600_000
@@ -189,26 +196,72 @@ def match_events(planned_doc: DataFrame, availability_event: DataFrame, series_d
 # As-of views
 # --------------------------------------------------------------------------
 
-def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
-                 window: RunWindow) -> DataFrame:
-    """One row per (group_id, ts) with, for each of the twelve views, the mean
-    winner value, the maximum offset and hour label of the winners and the
-    number of meters with a winner; plus the slot sum and count behind the
-    actual availability."""
-    hours = _availability_doc_hours(planned_doc, window, real_meters=False)
+RANK_BITS = 32
+
+
+def with_revision_order(revisions: DataFrame) -> DataFrame:
+    """Add ``order``, a ``long`` that sorts a meter's revisions by
+    ``(modified second, event_id)``.
+
+    ``order = hour of change * 2^32 + rank within (meter, hour of change)``.
+    The latest revision of any set is then a plain ``max``/``max_by`` over
+    longs, which Spark runs as a hash aggregation; a struct or wide decimal
+    ordering key costs a sort or per-row object comparisons.  The ranking
+    window is partitioned by meter *and* hour, so even a plant revised all
+    day long spreads over many small partitions.  Exact while one meter gets
+    fewer than 2^32 revisions in an hour.
+    """
+    change_hour = floor_div(F.col("mod_sec"), 3600)
+    ranked = Window.partitionBy("meter_id", change_hour).orderBy("mod_sec", "event_id")
+    return revisions.withColumn(
+        "order", change_hour * F.lit(1 << RANK_BITS) + F.row_number().over(ranked).cast("long"))
+
+
+def cutoff_second_columns(day_us: F.Column) -> dict:
+    """Whole-second epoch value of the twelve cutoffs, from the document day
+    in epoch microseconds (integer arithmetic only)."""
+    lat, off = F.col("lat_ms").cast("long"), F.col("offset_ms").cast("long")
+    shifts = {"da_1": lat - off - 24 * MS_PER_HOUR, "da_2": lat - off}
+    for k in INTRADAY_CUTOFF_HOURS:
+        for band in BANDS:
+            shifts[f"i{k}_{band}"] = F.lit((k + 24 * (band - 1)) * MS_PER_HOUR) - off
+    return {name: floor_div(day_us + shift * F.lit(1000), 1_000_000) for name, shift in shifts.items()}
+
+
+def _availability_hours(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
+    """Availability document hours (all meter ids) with their hour bucket,
+    label, offsets and the slot sum/count behind actual availability."""
+    docs = docs_in_window(planned_doc, window, TYPE_AVAILABILITY_DOC).select(
+        "group_id", "meter_id", "slot_minutes", "day",
+        F.col("day_ahead_ms").alias("lat_ms"), F.col("utc_offset_ms").alias("offset_ms"),
+        epoch_micros("day").alias("day_us"),
+        F.posexplode("hours").alias("h", "hour_el"),
+    )
     # Actual availability partials: sum and count of non-null slot values.
     partial = F.aggregate(
-        F.coalesce(F.col("slots"), F.array().cast("array<struct<value:double,modified:timestamp_ntz>>")),
+        F.coalesce(F.col("hour_el.slots"), F.array().cast("array<struct<value:double,modified:timestamp_ntz>>")),
         F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")),
         lambda acc, slot: F.when(slot["value"].isNull(), acc).otherwise(
             F.struct((acc["s"] + slot["value"]).alias("s"), (acc["n"] + 1).alias("n"))),
     )
-    spine = _spine_columns(hours).select(
-        "group_id", "meter_id", "ts", "hour", "offset_ms", "lat_ms", "day",
+    ts = F.timestamp_add("HOUR", F.col("h"), F.col("day"))
+    ts_us = F.col("day_us") + F.col("h").cast("long") * F.lit(MICROS_PER_HOUR)
+    spine = docs.select(
+        "group_id", "meter_id", "lat_ms", "offset_ms", "day_us",
+        ts.alias("ts"),
+        F.hour(F.timestamp_add("MINUTE", F.col("slot_minutes"), ts)).alias("hour"),
         partial.alias("act"),
-        hour_bucket("ts").alias("bucket"),
+        floor_div(ts_us, MICROS_PER_HOUR).alias("bucket"),
     )
-    cut_secs = {name: epoch_seconds(c) for name, c in cutoff_columns().items()}
+    return spine
+
+
+def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
+                       window: RunWindow) -> DataFrame:
+    """Per meter-hour and visibility mask, the latest matching revision; plus
+    one row per document hour carrying the actual-availability partials."""
+    spine = _availability_hours(planned_doc, window)
+    cut_secs = cutoff_second_columns(F.col("day_us"))
     # Each document hour yields an "actual" row and, for real meters, a
     # "match" row; only match rows can meet events (role is a join key).
     roles = F.array(
@@ -226,34 +279,63 @@ def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_d
             *[F.when(F.col("r.role") == 1, c).alias(f"cut_{n}") for n, c in cut_secs.items()],
         )
     )
-    match_spine = spine.where(F.col("meter_id") >= 0)
-    clip_lo, clip_hi = _clip_buckets(match_spine, window)
-    env = event_envelopes(availability_event, series_definition).where(F.col("modified").isNotNull())
-    ranges = (
-        _rule_ranges(env, clip_lo, clip_hi, ["event_id", "value", "modified"])
+    clip_lo = hour_bucket(ts_literal(window.start))
+    clip_hi = spine.where(F.col("meter_id") >= 0).select(F.max("bucket")).scalar()
+    env = (
+        event_envelopes(availability_event, series_definition)
+        .where(F.col("modified").isNotNull())
         .withColumn("mod_sec", epoch_seconds("modified"))
-        .withColumn("role", F.lit(1))
-        .drop("modified")
+        .transform(with_revision_order)
     )
+    ranges = _rule_ranges(env, clip_lo, clip_hi, ["value", "mod_sec", "order"]).withColumn("role", F.lit(1))
     joined = spine_rows.join(ranges, ["meter_id", "bucket", "role"], "left_outer")
     hit = F.col("rule").isNotNull() & _rule_holds(F.col("ts"))
-    winner = F.struct("mod_sec", "event_id", "hour", "offset_ms", "value")
-    per_meter = joined.groupBy("group_id", "meter_id", "bucket", "role", "ts").agg(
+    # Views a revision is visible in, as a bit mask.  Rows sharing a mask
+    # compete for the same views, so each (meter-hour, mask) keeps only its
+    # latest revision, and the views are resolved from those few rows.
+    mask = F.lit(0)
+    for i, v in enumerate(VIEWS):
+        mask = mask + F.when(F.col("mod_sec") <= F.col(f"cut_{v}"), F.lit(1 << i)).otherwise(F.lit(0))
+    keyed = joined.select(
+        "group_id", "meter_id", "bucket", "role", "ts", "act_sum", "act_cnt", "value", "offset_ms",
+        F.when(hit, mask).otherwise(F.lit(0)).alias("mask"),
+        F.when(hit, F.col("order")).alias("order"), "hour",
+    ).where((F.col("role") == 0) | (F.col("mask") > 0))
+    per_mask = keyed.groupBy("group_id", "meter_id", "bucket", "role", "ts", "mask").agg(
         F.sum("act_sum").alias("act_sum"),
         F.sum("act_cnt").alias("act_cnt"),
-        *[
-            F.max(F.when(hit & (F.col("mod_sec") <= F.col(f"cut_{v}")), winner)).alias(f"w_{v}")
-            for v in VIEWS
-        ],
+        F.max("order").alias("order"),
+        F.max_by("value", "order").alias("value"),
+        F.max_by("offset_ms", "order").alias("offset_ms"),
+        F.max_by("hour", "order").alias("hour"),
     )
+    return per_mask
+
+
+def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
+                 window: RunWindow) -> DataFrame:
+    """One row per (group_id, ts) with, for each of the twelve views, the mean
+    winner value, the maximum offset and hour label of the winners and the
+    number of meters with a winner; plus the slot sum and count behind the
+    actual availability."""
+    per_mask = _visible_revisions(planned_doc, availability_event, series_definition, window)
+    aggs = [F.sum("act_sum").alias("act_sum"), F.sum("act_cnt").alias("act_cnt")]
+    for i, v in enumerate(VIEWS):
+        key = F.when((F.col("mask").bitwiseAND(F.lit(1 << i))) != 0, F.col("order"))
+        aggs += [
+            F.max(key).alias(f"key_{v}"),
+            F.max_by("value", key).alias(f"val_{v}"),
+            F.max_by("offset_ms", key).alias(f"off_{v}"),
+            F.max_by("hour", key).alias(f"hr_{v}"),
+        ]
+    per_meter = per_mask.groupBy("group_id", "meter_id", "bucket", "role", "ts").agg(*aggs)
     aggs = [F.sum("act_sum").alias("act_sum"), F.sum("act_cnt").alias("act_cnt")]
     for v in VIEWS:
-        w = F.col(f"w_{v}")
         aggs += [
-            F.avg(w["value"]).alias(f"v_{v}"),
-            (F.max(w["offset_ms"]) / F.lit(float(MS_PER_HOUR))).alias(f"o_{v}"),
-            F.max(w["hour"]).alias(f"h_{v}"),
-            F.count(w).alias(f"n_{v}"),
+            F.avg(f"val_{v}").alias(f"v_{v}"),
+            (F.max(f"off_{v}") / F.lit(float(MS_PER_HOUR))).alias(f"o_{v}"),
+            F.max(f"hr_{v}").alias(f"h_{v}"),
+            F.count(f"key_{v}").alias(f"n_{v}"),
         ]
     return per_meter.groupBy("group_id", "ts").agg(*aggs)
 
