@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +111,7 @@ class VersionedTable:
     # ---------------------------------------------------------------- staging
     def stage(self, rows: DataFrame, operation: str, replaces: list[str], append: bool = False) -> StagedRun:
         """Write ``rows`` to a new run folder, partitioned, without committing."""
-        run = f"{datetime.utcnow():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
         names = [f.name for f in self.schema.fields]
         out = rows.select(*names).withColumn(self.partition, self.partition_value()).observe(
@@ -138,7 +138,7 @@ class VersionedTable:
             "run": staged.run,
             "parts": parts,
             "metrics": {**staged.metrics, **(extra_metrics or {})},
-            "committed_at": datetime.utcnow().isoformat(),
+            "committed_at": datetime.now(timezone.utc).isoformat(),
         }
         (self.spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1)
          .write.mode("errorifexists").text(f"{self.root}/_log/{version:020d}"))
