@@ -121,13 +121,17 @@ def event_envelopes(availability_event: DataFrame, series_definition: DataFrame)
     # The envelope only looks at revisions of the same series, so restricting
     # to type-11 series first gives the same envelopes with less data moved.
     joined = events.join(defs, "series_id", "inner")
-    ref = Window.partitionBy("series_id", "ref_from", "ref_to")
-    has_ref = F.col("ref_from").isNotNull() & F.col("ref_to").isNotNull()
-    return joined.select(
+    # Aggregated with map-side combining, then joined back: a reference
+    # interval with very many revisions never lands whole in one task (the
+    # join side holding it can be split by adaptive execution).
+    envelope = (
+        joined.where(F.col("ref_from").isNotNull() & F.col("ref_to").isNotNull())
+        .groupBy("series_id", "ref_from", "ref_to")
+        .agg(F.min("valid_from").alias("min_start"), F.max("valid_to").alias("max_end"))
+    )
+    return joined.join(envelope, ["series_id", "ref_from", "ref_to"], "left_outer").select(
         "event_id", "series_id", "meter_id", "value", "valid_from", "valid_to", "ref_from", "ref_to",
-        F.when(has_ref, F.min("valid_from").over(ref)).alias("min_start"),
-        F.when(has_ref, F.max("valid_to").over(ref)).alias("max_end"),
-        "modified",
+        "min_start", "max_end", "modified",
     )
 
 
@@ -162,11 +166,23 @@ def _rule_holds(ts) -> F.Column:
     )
 
 
-def _clip_buckets(spine: DataFrame, window: RunWindow):
-    """Bucket range any spine hour can fall in: from the window start (a
-    spine hour is never before its document day) to the latest spine hour."""
+# Hours after the window end that a regular day document can reach; spine
+# hours further out (only from over-long documents) share one overflow bucket.
+SPINE_REACH_HOURS = 48
+
+
+def _clip_buckets(window: RunWindow):
+    """Bucket range the event side is exploded over.
+
+    A spine hour is never before the window start (its document day is in
+    the window) and, for documents of up to ``SPINE_REACH_HOURS`` hours, never
+    after ``end + SPINE_REACH_HOURS``.  The bucket just past that bound is an
+    overflow bucket: spine hours beyond it are mapped to it, and every
+    revision reaching past it gets one row in it, so the match stays exact
+    for documents of any length while no revision explodes beyond the run.
+    """
     lo = hour_bucket(ts_literal(window.start))
-    hi = spine.select(F.max(hour_bucket("ts"))).scalar()
+    hi = hour_bucket(ts_literal(window.end)) + F.lit(SPINE_REACH_HOURS + 1)
     return lo, hi
 
 
@@ -175,12 +191,14 @@ def match_events(planned_doc: DataFrame, availability_event: DataFrame, series_d
     """Pair every spine hour with each event revision covering it, once per
     rule that holds: lead-in ``ref_from <= ts < min_start``, tail
     ``max_end < ts <= ref_to`` or body ``valid_from <= ts <= valid_to``."""
+    clip_lo, clip_hi = _clip_buckets(window)
     spine = cutoff_calendar(planned_doc, window).select(
-        "group_id", "meter_id", "ts", "hour", "offset_ms", hour_bucket("ts").alias("bucket"))
+        "group_id", "meter_id", "ts", "hour", "offset_ms", F.least(hour_bucket("ts"), clip_hi).alias("bucket"))
     env = event_envelopes(availability_event, series_definition)
-    clip_lo, clip_hi = _clip_buckets(spine, window)
     ranges = _rule_ranges(env, clip_lo, clip_hi, ["event_id", "value", "modified"])
-    matched = spine.join(ranges, ["meter_id", "bucket"], "inner").where(_rule_holds(F.col("ts")))
+    # Revisions stream through the join and the few spine rows of a key are
+    # buffered; a hot meter-hour can be split by adaptive skew handling.
+    matched = ranges.join(spine, ["meter_id", "bucket"], "inner").where(_rule_holds(F.col("ts")))
     rule_name = (
         F.when(F.col("rule") == RULE_LEAD_IN, "lead_in")
         .when(F.col("rule") == RULE_TAIL, "tail")
@@ -258,38 +276,27 @@ def _availability_hours(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
 
 def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
                        window: RunWindow) -> DataFrame:
-    """Per meter-hour and visibility mask, the latest matching revision; plus
-    one row per document hour carrying the actual-availability partials."""
-    spine = _availability_hours(planned_doc, window)
+    """Per meter-hour and visibility mask, the latest matching revision."""
+    clip_lo, clip_hi = _clip_buckets(window)
     cut_secs = cutoff_second_columns(F.col("day_us"))
-    # Each document hour yields an "actual" row and, for real meters, a
-    # "match" row; only match rows can meet events (role is a join key).
-    roles = F.array(
-        F.struct(F.lit(0).alias("role")),
-        F.when(F.col("meter_id") >= 0, F.struct(F.lit(1).alias("role"))),
+    spine = _availability_hours(planned_doc, window).where(F.col("meter_id") >= 0).select(
+        "group_id", "meter_id", "ts", F.least("bucket", clip_hi).alias("bucket"), "hour", "offset_ms",
+        *[c.alias(f"cut_{n}") for n, c in cut_secs.items()],
     )
-    spine_rows = (
-        spine.select("*", F.explode(roles).alias("r"))
-        .where(F.col("r").isNotNull())
-        .select(
-            "group_id", "meter_id", "ts", "bucket", F.col("r.role").alias("role"),
-            F.when(F.col("r.role") == 0, F.col("act.s")).alias("act_sum"),
-            F.when(F.col("r.role") == 0, F.col("act.n")).alias("act_cnt"),
-            "hour", "offset_ms",
-            *[F.when(F.col("r.role") == 1, c).alias(f"cut_{n}") for n, c in cut_secs.items()],
-        )
-    )
-    clip_lo = hour_bucket(ts_literal(window.start))
-    clip_hi = spine.where(F.col("meter_id") >= 0).select(F.max("bucket")).scalar()
     env = (
         event_envelopes(availability_event, series_definition)
         .where(F.col("modified").isNotNull())
         .withColumn("mod_sec", epoch_seconds("modified"))
         .transform(with_revision_order)
     )
-    ranges = _rule_ranges(env, clip_lo, clip_hi, ["value", "mod_sec", "order"]).withColumn("role", F.lit(1))
-    joined = spine_rows.join(ranges, ["meter_id", "bucket", "role"], "left_outer")
-    hit = F.col("rule").isNotNull() & _rule_holds(F.col("ts"))
+    ranges = _rule_ranges(env, clip_lo, clip_hi, ["value", "mod_sec", "order"])
+    # Revisions stream through the join and the few spine rows of a key are
+    # buffered; a hot meter-hour can be split by adaptive skew handling.  A
+    # sort-merge join is asked for: its (meter_id, bucket) partitioning then
+    # serves both aggregations below, where a broadcast would need a shuffle
+    # of the (larger) join output for each of them.
+    joined = ranges.join(spine.hint("shuffle_merge"), ["meter_id", "bucket"], "inner").where(
+        _rule_holds(F.col("ts")))
     # Views a revision is visible in, as a bit mask.  Rows sharing a mask
     # compete for the same views, so each (meter-hour, mask) keeps only its
     # latest revision, and the views are resolved from those few rows.
@@ -297,19 +304,20 @@ def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, se
     for i, v in enumerate(VIEWS):
         mask = mask + F.when(F.col("mod_sec") <= F.col(f"cut_{v}"), F.lit(1 << i)).otherwise(F.lit(0))
     keyed = joined.select(
-        "group_id", "meter_id", "bucket", "role", "ts", "act_sum", "act_cnt", "value", "offset_ms",
-        F.when(hit, mask).otherwise(F.lit(0)).alias("mask"),
-        F.when(hit, F.col("order")).alias("order"), "hour",
-    ).where((F.col("role") == 0) | (F.col("mask") > 0))
-    per_mask = keyed.groupBy("group_id", "meter_id", "bucket", "role", "ts", "mask").agg(
-        F.sum("act_sum").alias("act_sum"),
-        F.sum("act_cnt").alias("act_cnt"),
+        "group_id", "meter_id", "bucket", "ts", "value", "offset_ms", "hour", "order", mask.alias("mask"),
+    ).where(F.col("mask") > 0)
+    return keyed.groupBy("meter_id", "bucket", "ts", "group_id", "mask").agg(
         F.max("order").alias("order"),
         F.max_by("value", "order").alias("value"),
         F.max_by("offset_ms", "order").alias("offset_ms"),
         F.max_by("hour", "order").alias("hour"),
     )
-    return per_mask
+
+
+def _actual_partials(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
+    """Sum and count of non-null slot values per group-hour (all meter ids)."""
+    return _availability_hours(planned_doc, window).select(
+        "group_id", "ts", F.col("act.s").alias("act_sum"), F.col("act.n").alias("act_cnt"))
 
 
 def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
@@ -319,7 +327,7 @@ def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_d
     number of meters with a winner; plus the slot sum and count behind the
     actual availability."""
     per_mask = _visible_revisions(planned_doc, availability_event, series_definition, window)
-    aggs = [F.sum("act_sum").alias("act_sum"), F.sum("act_cnt").alias("act_cnt")]
+    aggs = []
     for i, v in enumerate(VIEWS):
         key = F.when((F.col("mask").bitwiseAND(F.lit(1 << i))) != 0, F.col("order"))
         aggs += [
@@ -328,7 +336,8 @@ def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_d
             F.max_by("offset_ms", key).alias(f"off_{v}"),
             F.max_by("hour", key).alias(f"hr_{v}"),
         ]
-    per_meter = per_mask.groupBy("group_id", "meter_id", "bucket", "role", "ts").agg(*aggs)
+    per_meter = per_mask.groupBy("meter_id", "bucket", "ts", "group_id").agg(*aggs).drop("meter_id", "bucket")
+    rows = per_meter.unionByName(_actual_partials(planned_doc, window), allowMissingColumns=True)
     aggs = [F.sum("act_sum").alias("act_sum"), F.sum("act_cnt").alias("act_cnt")]
     for v in VIEWS:
         aggs += [
@@ -337,7 +346,7 @@ def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_d
             F.max(f"hr_{v}").alias(f"h_{v}"),
             F.count(f"key_{v}").alias(f"n_{v}"),
         ]
-    return per_meter.groupBy("group_id", "ts").agg(*aggs)
+    return rows.groupBy("group_id", "ts").agg(*aggs)
 
 
 def _in_band(view: str):
