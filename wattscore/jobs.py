@@ -311,3 +311,13 @@ def stream_document_validation(spark: SparkSession, root: str) -> DataFrame:
 def metered_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return analytics.metered_anomaly_flags(t.metered_doc, t.raw_series_doc, t.meter_validity, t.forecast)
+
+
+def revision_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    plan = analytics.meter_plan_as_of(t.availability_event, t.series_definition, "9999-12-31 23:59:59")
+    return analytics.revision_lead_time(plan)
+
+
+def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.forecast_coverage(Tables(spark, root).forecast)

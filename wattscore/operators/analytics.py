@@ -166,15 +166,10 @@ def planned_vs_actual_availability(availability: DataFrame) -> DataFrame:
     )
 
 
-def meter_plan_as_of(availability_event: DataFrame, series_definition: DataFrame, as_of=DEFAULT_AS_OF,
-                     window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Each meter's planned availability per whole hour as known at ``as_of``:
-    among revisions covering the hour and changed at or before ``as_of``, the
-    latest change wins, ties to the highest event_id (its value, even null).
-
-    Revisions are exploded into the whole hours they cover inside the window,
-    so a heavily revised series spreads over as many keys as it has hours.
-    """
+def plan_candidates(availability_event: DataFrame, series_definition: DataFrame, as_of,
+                    window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Revisions changed at or before ``as_of``, one row per whole hour of
+    the window they cover (``hour`` counts hours since the epoch)."""
     defs = series_definition.where(F.col("series_type") == TYPE_AVAILABILITY_EVENT).select("series_id", "meter_id")
     events = availability_event.where(
         F.col("modified").isNotNull() & (F.col("modified") <= ts_literal(as_of))
@@ -184,18 +179,55 @@ def meter_plan_as_of(availability_event: DataFrame, series_definition: DataFrame
     end_us = epoch_micros(F.least(F.col("valid_to"), ts_literal(window.end)))
     first = -floor_div(-start_us, MICROS_PER_HOUR)  # ceiling to a whole hour
     last = floor_div(end_us, MICROS_PER_HOUR)
-    hours = events.select(
+    return events.select(
         "meter_id", "event_id", "value", "modified", first.alias("first"), last.alias("last")
     ).where(F.col("first") <= F.col("last"))
-    exploded = hours.select(
+
+
+def _hour_ts(hour_col: str = "hour") -> F.Column:
+    return F.timestamp_add("HOUR", F.col(hour_col), ts_literal("1970-01-01 00:00:00"))
+
+
+def meter_plan_as_of(availability_event: DataFrame, series_definition: DataFrame, as_of=DEFAULT_AS_OF,
+                     window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Each meter's planned availability per whole hour as known at ``as_of``:
+    among revisions covering the hour and changed at or before ``as_of``, the
+    latest change wins, ties to the highest event_id (its value, even null).
+
+    Revisions are ranked once by ``(modified, event_id)`` within (meter, hour
+    of change) into a ``long`` order, then exploded into the whole hours they
+    cover inside the window; the pick per meter-hour is a hash aggregation,
+    and a heavily revised series spreads over as many keys as it has hours.
+    """
+    cands = plan_candidates(availability_event, series_definition, as_of, window)
+    change_hour = floor_div(epoch_micros("modified"), MICROS_PER_HOUR)
+    ranked = Window.partitionBy("meter_id", change_hour).orderBy("modified", "event_id")
+    ordered = cands.withColumn("order", change_hour * F.lit(1 << 32) + F.row_number().over(ranked).cast("long"))
+    exploded = ordered.select(
+        "meter_id", F.explode(F.sequence("first", "last")).alias("hour"), "order", "value", "event_id", "modified")
+    return (
+        exploded.groupBy("meter_id", "hour").agg(
+            F.max_by("value", "order").alias("value"),
+            F.max_by("event_id", "order").alias("event_id"),
+            F.max_by("modified", "order").alias("modified"),
+        )
+        .select("meter_id", _hour_ts().alias("ts"), "value", "event_id", "modified")
+    )
+
+
+def latest_plan(availability_event: DataFrame, series_definition: DataFrame,
+                window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Current plan per meter-hour with every revision counted, written with
+    operators a streaming query supports (a ``max`` over a struct instead of
+    a ranking window)."""
+    cands = plan_candidates(availability_event, series_definition, "9999-12-31 23:59:59", window)
+    exploded = cands.select(
         "meter_id", F.explode(F.sequence("first", "last")).alias("hour"),
         F.struct("modified", "event_id", "value").alias("rev"))
-    epoch = ts_literal("1970-01-01 00:00:00")
     return (
         exploded.groupBy("meter_id", "hour").agg(F.max("rev").alias("rev"))
-        .select("meter_id", F.timestamp_add("HOUR", F.col("hour"), epoch).alias("ts"),
-                F.col("rev.value").alias("value"), F.col("rev.event_id").alias("event_id"),
-                F.col("rev.modified").alias("modified"))
+        .select("meter_id", _hour_ts().alias("ts"), F.col("rev.value").alias("value"),
+                F.col("rev.event_id").alias("event_id"), F.col("rev.modified").alias("modified"))
     )
 
 
@@ -344,3 +376,46 @@ def metered_anomaly_flags(metered_doc: DataFrame, raw_series_doc: DataFrame, met
                      lambda x: x.isNotNull())
     return rows.select("group_id", "meter_id", "ts", "metered", "capacity", flags.alias("flags")).where(
         F.size("flags") > 0)
+
+
+def revision_lead_time(plan: DataFrame) -> DataFrame:
+    """How long before each hour its final plan was known, per meter and UTC
+    day: ``plan`` is a point-in-time plan taken after every revision
+    (``meter_plan_as_of`` with a late instant).  Lead time is the hour start
+    minus the winning revision's change time, in hours; a negative lead means
+    the hour was re-planned after it had begun."""
+    lead = (epoch_micros("ts") - epoch_micros("modified")) / F.lit(float(MICROS_PER_HOUR))
+    return plan.select("meter_id", F.to_date("ts").alias("day"), lead.alias("lead")).groupBy("meter_id", "day").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("lead").alias("mean_lead_hours"),
+        F.min("lead").alias("min_lead_hours"),
+        F.count(F.when(F.col("lead") < 0, F.lit(1))).alias("late_hours"),
+    )
+
+
+def forecast_coverage(forecast: DataFrame, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Delivery completeness of forecasts per group, provider, type and UTC
+    day of the window: distinct hours delivered against the whole hours of
+    that day inside the window, repeated rows, and hours without a usable
+    day-ahead value (null or NaN)."""
+    from wattscore.operators.scoring import forecast_window
+
+    rows = forecast_window(forecast, window).withColumn("day", F.to_date("ts"))
+    day_start = F.col("day").cast("timestamp_ntz")
+    first = F.greatest(day_start, ts_literal(window.start))
+    last = F.least(F.timestamp_add("HOUR", F.lit(23), day_start), ts_literal(window.end))
+    first_h = -floor_div(-epoch_micros(first), MICROS_PER_HOUR)
+    last_h = floor_div(epoch_micros(last), MICROS_PER_HOUR)
+    bad_da = F.col("da").isNull() | F.isnan("da")
+    return (
+        rows.groupBy("group_id", "provider_id", "forecast_type", "day")
+        .agg(
+            F.count_distinct("ts").alias("delivered_hours"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.when(bad_da, F.col("ts"))).alias("no_day_ahead_hours"),
+        )
+        .withColumn("expected_hours", (last_h - first_h + 1))
+        .select("group_id", "provider_id", "forecast_type", "day", "expected_hours", "delivered_hours",
+                (F.col("rows") - F.col("delivered_hours")).alias("repeated_rows"), "no_day_ahead_hours",
+                (F.col("delivered_hours") / F.col("expected_hours")).alias("coverage"))
+    )

@@ -137,3 +137,27 @@ ANALYTICS_SQL = {
     "forecast_bias_correction": FORECAST_BIAS_CORRECTION_SQL,
     "output_regression": OUTPUT_REGRESSION_SQL,
 }
+
+REVISION_LEAD_TIME_SQL = with_ctes(
+    [(METER_PLAN_CTE[0], METER_PLAN_CTE[1].replace("{as_of}", "TIMESTAMP '9999-12-31 23:59:59'"))], """
+SELECT meter_id, CAST(ts AS DATE) AS day, count(*) AS hours,
+       avg((epoch_us(ts) - epoch_us(modified)) / 3600000000.0) AS mean_lead_hours,
+       min((epoch_us(ts) - epoch_us(modified)) / 3600000000.0) AS min_lead_hours,
+       count(CASE WHEN epoch_us(ts) < epoch_us(modified) THEN 1 END) AS late_hours
+FROM meter_plan GROUP BY meter_id, CAST(ts AS DATE)""")
+
+FORECAST_COVERAGE_SQL = with_ctes([FORECAST_WINDOW_CTE], """
+SELECT group_id, provider_id, forecast_type, day,
+       len(generate_series(greatest(CAST(day AS TIMESTAMP), {start}),
+                           least(CAST(day AS TIMESTAMP) + INTERVAL 23 HOUR, {end}), INTERVAL 1 HOUR)) AS expected_hours,
+       delivered_hours, n - delivered_hours AS repeated_rows, no_day_ahead_hours,
+       delivered_hours / len(generate_series(greatest(CAST(day AS TIMESTAMP), {start}),
+                           least(CAST(day AS TIMESTAMP) + INTERVAL 23 HOUR, {end}), INTERVAL 1 HOUR)) AS coverage
+FROM (
+  SELECT group_id, provider_id, forecast_type, CAST(ts AS DATE) AS day, count(DISTINCT ts) AS delivered_hours,
+         count(*) AS n, count(DISTINCT CASE WHEN da IS NULL OR isnan(da) THEN ts END) AS no_day_ahead_hours
+  FROM forecast_window GROUP BY group_id, provider_id, forecast_type, CAST(ts AS DATE)
+)""")
+
+ANALYTICS_SQL["revision_lead_time"] = REVISION_LEAD_TIME_SQL
+ANALYTICS_SQL["forecast_coverage"] = FORECAST_COVERAGE_SQL

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattscore.config import DEFAULT_WINDOW, RunWindow
-from wattscore.operators.analytics import meter_plan_as_of
+from wattscore.operators.analytics import latest_plan
 from wattscore.operators.assets import active_meter_ids
 from wattscore.operators.quality import document_verdicts
 from wattscore.operators.unpack import unpack_metered_readings
@@ -59,7 +59,7 @@ def start_latest_plan(events: DataFrame, series_definition: DataFrame, sink: str
     """Each meter's current planned availability per hour over a stream of
     event revisions: the latest revision covering the hour wins, so a late
     arrival never overrides a newer revision."""
-    plan = meter_plan_as_of(events, series_definition, as_of="9999-12-31 23:59:59", window=window)
+    plan = latest_plan(events, series_definition, window)
     return (plan.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(epoch_writer(sink)))
 
