@@ -178,7 +178,19 @@ def grid_cap_loss(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- quality
 def validate_day_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts of every document; valid documents are written to a clean
+    table, failing ones with their reason to a quarantine table, and the
+    counts per source and reason next to them."""
     t = Tables(spark, root)
+    base = run_folder(spark, "validate_day_documents")
+    counts = None
+    for source, has_step in (("planned_doc", True), ("raw_series_doc", True), ("metered_doc", False)):
+        docs = getattr(t, source)
+        verdicts = quality.document_verdicts(docs, source, has_step)
+        per_reason = quality.route_documents(
+            docs, verdicts, f"{base}/clean/{source}", f"{base}/quarantine/{source}")
+        counts = per_reason if counts is None else counts.unionByName(per_reason)
+    counts.write.mode("overwrite").parquet(f"{base}/counts")
     return quality.validate_day_documents(t.planned_doc, t.raw_series_doc, t.metered_doc)
 
 

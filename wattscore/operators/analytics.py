@@ -353,13 +353,22 @@ def metered_anomaly_flags(metered_doc: DataFrame, raw_series_doc: DataFrame, met
     )
     p50 = forecast.where(F.col("forecast_type").isin(3, 6) & in_window).groupBy("group_id", "ts").agg(
         F.max("baf").alias("max_baf"))
-    group_total = readings.groupBy("group_id", "ts").agg(F.sum("metered").alias("group_metered"))
+    # The group's output against its largest forecast, judged against the
+    # group's usual ratio so that forecast scale does not matter.
+    group_total = (
+        readings.groupBy("group_id", "ts").agg(F.sum("metered").alias("group_metered"))
+        .join(p50, ["group_id", "ts"], "inner")
+        .withColumn("ratio", F.when(F.col("max_baf") > 0, F.col("group_metered") / F.col("max_baf")))
+    )
+    usual = group_total.where(F.col("ratio").isNotNull() & ~F.isnan("ratio")).groupBy("group_id").agg(
+        F.percentile_approx("ratio", 0.5, 10_000).alias("usual_ratio"))
+    group_total = group_total.join(usual, "group_id", "left_outer").select(
+        "group_id", "ts", "ratio", "usual_ratio")
 
     rows = (
         readings.join(cap, ["meter_id", "ts"], "left_outer")
         .join(spread, "meter_id", "left_outer")
         .join(group_total, ["group_id", "ts"], "left_outer")
-        .join(p50, ["group_id", "ts"], "left_outer")
     )
     m = F.col("metered")
     checks = {
@@ -369,8 +378,8 @@ def metered_anomaly_flags(metered_doc: DataFrame, raw_series_doc: DataFrame, met
         "no_valid_capacity": F.col("capacity").isNull(),
         "history_outlier": finite & (F.col("mad") > 0)
         & (F.abs(m - F.col("median")) > F.lit(outlier_mads * 1.4826) * F.col("mad")),
-        "above_group_forecast": (F.col("max_baf") > 0)
-        & (F.col("group_metered") > F.lit(forecast_factor) * F.col("max_baf")),
+        "above_group_forecast": (F.col("usual_ratio") > 0)
+        & (F.col("ratio") > F.lit(forecast_factor) * F.col("usual_ratio")),
     }
     flags = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks.items()]),
                      lambda x: x.isNotNull())

@@ -67,6 +67,27 @@ FORECAST = T.StructType([
     T.StructField("i4", T.DoubleType()),
 ])
 
+METER = T.StructType([
+    T.StructField("meter_id", T.LongType()),
+    T.StructField("group_id", T.LongType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("client", T.StringType()),
+    T.StructField("meter_class", T.StringType()),
+])
+
+METER_VALIDITY = T.StructType([
+    T.StructField("meter_id", T.LongType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+])
+
+SERIES_DEFINITION = T.StructType([
+    T.StructField("series_id", T.LongType()),
+    T.StructField("meter_id", T.LongType()),
+    T.StructField("series_type", T.IntegerType()),
+])
+
 # The 32 report columns in published order.
 REPORT_KEY = ("group_id", "ts", "provider_id", "forecast_type")
 REPORT_COLUMNS = (
@@ -88,3 +109,16 @@ REPORT = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in REPORT_COLUMNS[4:]]
 )
 REPORT_MEASURES = REPORT_COLUMNS[4:]
+
+# Declared read schema of every input table.
+TABLES = {
+    "meter": METER,
+    "meter_validity": METER_VALIDITY,
+    "series_definition": SERIES_DEFINITION,
+    "availability_event": AVAILABILITY_EVENT,
+    "planned_doc": PLANNED_DOC,
+    "raw_series_doc": RAW_SERIES_DOC,
+    "metered_doc": METERED_DOC,
+    "forecast": FORECAST,
+    "accuracy_published": REPORT,
+}

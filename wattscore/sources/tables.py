@@ -18,9 +18,15 @@ TABLE_NAMES = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table; projections and filters applied later are
-    pushed into the scan by Catalyst."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table with its declared schema (no inference; the
+    nested document shape is fixed); projections and filters applied later
+    are pushed into the scan by Catalyst."""
+    from wattscore.sources.schemas import TABLES
+
+    reader = spark.read
+    if name in TABLES:
+        reader = reader.schema(TABLES[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
