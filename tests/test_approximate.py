@@ -4,7 +4,6 @@ import math
 import random
 from datetime import timedelta
 
-from pyspark.sql import functions as F
 
 from tests.factories import T0, forecasts, hours_of, metered, raw, ts, validity
 from wattscore.config import RunWindow

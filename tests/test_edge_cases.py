@@ -2,11 +2,9 @@
 
 from datetime import timedelta
 
-import pytest
-from pyspark.sql import functions as F
 
 from tests.factories import (
-    T0, definitions, events, forecasts, hours_of, meters, metered, planned, raw, ts, validity, worked_example,
+    T0, definitions, events, forecasts, hours_of, metered, planned, raw, ts, validity, worked_example,
 )
 from wattscore.config import RunWindow
 from wattscore.operators import assets, availability, quality, scoring, unpack

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-from pyspark.sql import functions as F
 
 from tests.compare import diff_rows, spark_rows
 from tests.factories import T0, ts

@@ -9,7 +9,6 @@ shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattscore.config import DEFAULT_AS_OF, DEFAULT_WINDOW, RunWindow
 from wattscore.operators import analytics, assets, availability, quality, scoring, unpack

@@ -8,17 +8,16 @@ and five intraday sessions), evaluated for two local-hour bands.
 
 The plan is built once:
 
-* events are exploded into the UTC hour buckets their lead-in, body and tail
-  ranges cover (clipped to the run), so matching them with the hourly spine is
-  an equi-join on ``(meter_id, bucket)`` with a residual range check;
-* one aggregation per meter-hour picks the winner for all twelve
-  cutoff/band views at once (``max`` of a ``(modified second, event_id, ...)``
-  struct under a visibility condition);
+* revisions are exploded into the UTC hour buckets their lead-in, body and
+  tail ranges cover (clipped to the run, with one overflow bucket), so
+  matching them with the hourly spine is an equi-join on
+  ``(meter_id, bucket)`` with a residual range check;
+* each match carries a bit mask of the twelve cutoff/band views it is
+  visible in; per meter-hour and mask only the latest revision survives, and
+  the twelve winners are resolved from those few rows, all with hash
+  aggregations over a ``long`` revision order;
 * one aggregation per group-hour averages the winners and, in the same pass,
   the stored slot values that give the actual availability.
-
-The spine rows used for actual availability travel through the same join
-exchange as non-matching rows, so the availability documents are scanned once.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscore.config import DEFAULT_WINDOW, FORECAST_P50, FORECAST_P50_ADJUSTED, RunWindow
-from wattscore.functions.time import MICROS_PER_HOUR, epoch_micros, ts_literal
+from wattscore.functions.time import MICROS_PER_HOUR, epoch_micros
 from wattscore.operators.scoring import forecast_window
 
 VALID_HOUR_COUNTS = (23, 24, 25)
