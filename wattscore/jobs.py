@@ -15,7 +15,7 @@ from wattscore.operators import analytics, assets, availability, quality, scorin
 from wattscore.plans import report as report_plan
 from wattscore.plans.publish import export_by_day, restatement_diff
 from wattscore.session import run_folder
-from wattscore.sources.tables import Tables
+from wattscore.sources.tables import Tables, read_table
 from wattscore.streaming import jobs as streams
 
 
@@ -65,11 +65,11 @@ def forecast_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpack_availability_slots(spark: SparkSession, root: str) -> DataFrame:
-    return unpack.unpack_availability_slots(Tables(spark, root).planned_doc)
+    return unpack.unpack_availability_slots(Tables(spark, root).values("planned_doc"))
 
 
 def unpack_capacity_slots(spark: SparkSession, root: str) -> DataFrame:
-    return unpack.unpack_capacity_slots(Tables(spark, root).raw_series_doc)
+    return unpack.unpack_capacity_slots(Tables(spark, root).values("raw_series_doc"))
 
 
 def unpack_grid_limit_slots(spark: SparkSession, root: str) -> DataFrame:
@@ -77,11 +77,11 @@ def unpack_grid_limit_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpack_metered_readings(spark: SparkSession, root: str) -> DataFrame:
-    return unpack.unpack_metered_readings(Tables(spark, root).metered_doc)
+    return unpack.unpack_metered_readings(Tables(spark, root).values("metered_doc"))
 
 
 def cutoff_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return availability.cutoff_calendar(Tables(spark, root).planned_doc)
+    return availability.cutoff_calendar(Tables(spark, root).values("planned_doc"))
 
 
 def event_envelopes(spark: SparkSession, root: str) -> DataFrame:
@@ -91,21 +91,21 @@ def event_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 def match_events(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return availability.match_events(t.planned_doc, t.availability_event, t.series_definition)
+    return availability.match_events(t.values("planned_doc"), t.availability_event, t.series_definition)
 
 
 def availability_as_of(spark: SparkSession, root: str, cutoff: str = "da", band: int = 1) -> DataFrame:
     t = Tables(spark, root)
-    return availability.availability_as_of(t.planned_doc, t.availability_event, t.series_definition, cutoff, band)
+    return availability.availability_as_of(t.values("planned_doc"), t.availability_event, t.series_definition, cutoff, band)
 
 
 def availability_by_horizon(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return availability.availability_by_horizon(t.planned_doc, t.availability_event, t.series_definition)
+    return availability.availability_by_horizon(t.values("planned_doc"), t.availability_event, t.series_definition)
 
 
 def actual_availability(spark: SparkSession, root: str) -> DataFrame:
-    return availability.actual_availability(Tables(spark, root).planned_doc)
+    return availability.actual_availability(Tables(spark, root).values("planned_doc"))
 
 
 def adjust_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -141,38 +141,38 @@ def group_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meter_capacity_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return assets.meter_capacity_hourly(Tables(spark, root).raw_series_doc)
+    return assets.meter_capacity_hourly(Tables(spark, root).values("raw_series_doc"))
 
 
 def group_capacity(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return assets.group_capacity(t.raw_series_doc, t.meter_validity)
+    return assets.group_capacity(t.values("raw_series_doc"), t.meter_validity)
 
 
 def grid_limit(spark: SparkSession, root: str) -> DataFrame:
-    return assets.grid_limit(Tables(spark, root).planned_doc)
+    return assets.grid_limit(Tables(spark, root).values("planned_doc"))
 
 
 def metered_output(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return assets.metered_output(t.metered_doc, t.meter)
+    return assets.metered_output(t.values("metered_doc"), t.meter)
 
 
 def meter_hourly_output(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return assets.meter_hourly_output(t.metered_doc, t.meter)
+    return assets.meter_hourly_output(t.values("metered_doc"), t.meter)
 
 
 def capacity_factor_hourly(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return analytics.capacity_factor_hourly(
-        assets.metered_output(t.metered_doc, t.meter), assets.group_capacity(t.raw_series_doc, t.meter_validity))
+        assets.metered_output(t.values("metered_doc"), t.meter), assets.group_capacity(t.values("raw_series_doc"), t.meter_validity))
 
 
 def grid_cap_loss(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     stages = report_plan.report_stages(_inputs(spark, root))
-    return analytics.grid_cap_loss(stages.adjusted, assets.grid_limit(t.planned_doc))
+    return analytics.grid_cap_loss(stages.adjusted, assets.grid_limit(t.values("planned_doc")))
 
 
 # ----------------------------------------------------------------- quality
@@ -190,12 +190,13 @@ def validate_day_documents(spark: SparkSession, root: str) -> DataFrame:
             docs, verdicts, f"{base}/clean/{source}", f"{base}/quarantine/{source}")
         counts = per_reason if counts is None else counts.unionByName(per_reason)
     counts.write.mode("overwrite").parquet(f"{base}/counts")
-    return quality.validate_day_documents(t.planned_doc, t.raw_series_doc, t.metered_doc)
+    return quality.validate_day_documents(t.values("planned_doc"), t.values("raw_series_doc"), t.values("metered_doc"))
 
 
 def latest_document_per_key(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return quality.latest_document_per_key(t.planned_doc, t.raw_series_doc)
+    changes_only = ("modified",)
+    return quality.latest_document_per_key(read_table(spark, root, "planned_doc", changes_only),
+                                           read_table(spark, root, "raw_series_doc", changes_only))
 
 
 def latest_metered_document(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +227,7 @@ def meter_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_metered_hours(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return quality.missing_metered_hours(t.forecast, assets.metered_output(t.metered_doc, t.meter))
+    return quality.missing_metered_hours(t.forecast, assets.metered_output(t.values("metered_doc"), t.meter))
 
 
 def duplicate_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +277,7 @@ def approx_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_reporting_meters(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_reporting_meters(Tables(spark, root).metered_doc)
+    return analytics.approx_reporting_meters(Tables(spark, root).values("metered_doc"))
 
 
 def forecast_bias_correction(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +322,8 @@ def stream_document_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def metered_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return analytics.metered_anomaly_flags(t.metered_doc, t.raw_series_doc, t.meter_validity, t.forecast)
+    return analytics.metered_anomaly_flags(t.values("metered_doc"), t.values("raw_series_doc"), t.meter_validity,
+                                           t.forecast)
 
 
 def revision_lead_time(spark: SparkSession, root: str) -> DataFrame:

@@ -256,10 +256,10 @@ def _availability_hours(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
     )
     # Actual availability partials: sum and count of non-null slot values.
     partial = F.aggregate(
-        F.coalesce(F.col("hour_el.slots"), F.array().cast("array<struct<value:double,modified:timestamp_ntz>>")),
+        F.coalesce(F.col("hour_el.slots.value"), F.array().cast("array<double>")),
         F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")),
-        lambda acc, slot: F.when(slot["value"].isNull(), acc).otherwise(
-            F.struct((acc["s"] + slot["value"]).alias("s"), (acc["n"] + 1).alias("n"))),
+        lambda acc, value: F.when(value.isNull(), acc).otherwise(
+            F.struct((acc["s"] + value).alias("s"), (acc["n"] + 1).alias("n"))),
     )
     ts = F.timestamp_add("HOUR", F.col("h"), F.col("day"))
     ts_us = F.col("day_us") + F.col("h").cast("long") * F.lit(MICROS_PER_HOUR)

@@ -72,10 +72,10 @@ def route_documents(docs: DataFrame, verdicts: DataFrame, clean_path: str, quara
 
 
 def _latest_slot_modified() -> F.Column:
-    empty = F.lit(None).cast("timestamp_ntz")
+    """Latest non-null slot change time of a document (null without any)."""
     return F.aggregate(
-        F.coalesce(F.col("hours"), F.array().cast("array<struct<slots:array<struct<value:double,modified:timestamp_ntz>>>>")),
-        empty,
+        "hours",
+        F.lit(None).cast("timestamp_ntz"),
         lambda acc, h: F.greatest(acc, F.array_max(h["slots"]["modified"])),
     )
 

@@ -23,7 +23,7 @@ from wattscore.operators.scoring import (
     forecast_window,
 )
 from wattscore.sources.schemas import REPORT_COLUMNS
-from wattscore.sources.tables import Tables
+from wattscore.sources.tables import DOCUMENT_TABLES, Tables
 
 STAGES = ("forecast", "availability", "adjusted", "capped", "report")
 
@@ -43,7 +43,12 @@ class ReportInputs:
 
     @classmethod
     def from_tables(cls, tables: Tables) -> "ReportInputs":
-        return cls(**{name: getattr(tables, name) for name in cls.__dataclass_fields__})
+        """Inputs of a folder; documents are read with slot values only, the
+        one slot field the report uses."""
+        return cls(**{
+            name: tables.values(name) if name in DOCUMENT_TABLES else getattr(tables, name)
+            for name in cls.__dataclass_fields__
+        })
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "ReportInputs":

@@ -122,3 +122,14 @@ TABLES = {
     "forecast": FORECAST,
     "accuracy_published": REPORT,
 }
+
+
+def with_slot_fields(schema: T.StructType, keep=("value",)) -> T.StructType:
+    """``schema`` with only the ``keep`` fields in each slot.
+
+    Reading a document table with it makes the Parquet reader skip the other
+    leaf columns of the nested ``hours`` array (Catalyst cannot prune fields
+    that are only reached through ``posexplode``)."""
+    slot = T.StructType([f for f in SLOT.fields if f.name in keep])
+    hours = T.ArrayType(T.StructType([T.StructField("slots", T.ArrayType(slot))]))
+    return T.StructType([T.StructField(f.name, hours) if f.name == "hours" else f for f in schema.fields])

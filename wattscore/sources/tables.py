@@ -17,15 +17,22 @@ TABLE_NAMES = (
 )
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+DOCUMENT_TABLES = ("planned_doc", "raw_series_doc", "metered_doc")
+
+
+def read_table(spark: SparkSession, root: str, name: str, slot_fields=None) -> DataFrame:
     """Read one Parquet table with its declared schema (no inference; the
     nested document shape is fixed); projections and filters applied later
-    are pushed into the scan by Catalyst."""
-    from wattscore.sources.schemas import TABLES
+    are pushed into the scan by Catalyst.  For document tables,
+    ``slot_fields`` limits the slot fields read."""
+    from wattscore.sources.schemas import TABLES, with_slot_fields
 
     reader = spark.read
     if name in TABLES:
-        reader = reader.schema(TABLES[name])
+        schema = TABLES[name]
+        if slot_fields is not None and name in DOCUMENT_TABLES:
+            schema = with_slot_fields(schema, slot_fields)
+        reader = reader.schema(schema)
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -41,6 +48,10 @@ class Tables:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
+    def values(self, name: str) -> DataFrame:
+        """A document table read with slot values only (no change times)."""
+        return read_table(self.spark, self.root, name, slot_fields=("value",))
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
