@@ -16,6 +16,29 @@ JOB_CONF = {
 }
 
 
+def large_run_conf(input_bytes: int, executor_cores: int, executors: int,
+                   target_partition_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Settings that size shuffles and scans for a run over ``input_bytes``.
+
+    The initial shuffle partition count is chosen so that each partition
+    holds about ``target_partition_bytes`` of the largest shuffle (the
+    exploded revision matches are several times the event log), never fewer
+    than two waves of tasks; adaptive execution then coalesces small
+    partitions and splits skewed ones.  Broadcasts stay at Spark's size
+    threshold, checked at run time on the measured size of each side.
+    """
+    slots = executor_cores * executors
+    partitions = max(2 * slots, int(4 * input_bytes / target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(master: str | None = None, app: str = "wattscore", conf: dict | None = None) -> SparkSession:
     """Create or get a session with the settings the jobs assume."""
     builder = SparkSession.builder.appName(app)
