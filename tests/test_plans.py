@@ -25,3 +25,12 @@ def test_report_scan_is_pruned_and_filtered(spark, data_root):
     # The forecast scan reads the nine columns it needs, never the delivered hour.
     forecast_scans = [line for line in plan.splitlines() if "forecast.parquet" in line]
     assert forecast_scans and all("hour:" not in line.split("ReadSchema:")[-1] for line in forecast_scans)
+
+
+def test_large_run_conf_sizes_partitions():
+    from wattscore.session import large_run_conf
+
+    conf = large_run_conf(input_bytes=100 * 2**40, executor_cores=4, executors=1000)
+    assert int(conf["spark.sql.shuffle.partitions"]) >= 8000
+    small = large_run_conf(input_bytes=2**20, executor_cores=4, executors=10)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80

@@ -308,10 +308,6 @@ def output_regression(report: DataFrame) -> DataFrame:
     )
 
 
-ANOMALY_FLAGS = ("negative", "not_finite", "above_capacity", "no_valid_capacity", "history_outlier",
-                 "above_group_forecast")
-
-
 def metered_anomaly_flags(metered_doc: DataFrame, raw_series_doc: DataFrame, meter_validity: DataFrame,
                           forecast: DataFrame, window: RunWindow = DEFAULT_WINDOW, capacity_margin: float = 0.05,
                           outlier_mads: float = 6.0, forecast_factor: float = 3.0) -> DataFrame:

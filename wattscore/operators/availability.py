@@ -198,11 +198,7 @@ def match_events(planned_doc: DataFrame, availability_event: DataFrame, series_d
     # Revisions stream through the join and the few spine rows of a key are
     # buffered; a hot meter-hour can be split by adaptive skew handling.
     matched = ranges.join(spine, ["meter_id", "bucket"], "inner").where(_rule_holds(F.col("ts")))
-    rule_name = (
-        F.when(F.col("rule") == RULE_LEAD_IN, "lead_in")
-        .when(F.col("rule") == RULE_TAIL, "tail")
-        .otherwise("body")
-    )
+    rule_name = F.create_map(*[F.lit(x) for kv in RULE_NAMES.items() for x in kv])[F.col("rule")]
     return matched.select(
         "group_id", "meter_id", "ts", "hour", "offset_ms", "event_id", "value", "modified",
         rule_name.alias("rule"),

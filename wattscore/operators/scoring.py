@@ -22,10 +22,6 @@ from wattscore.sources.schemas import REPORT_COLUMNS
 FORECAST_COLUMNS = ("group_id", "ts", "provider_id", "forecast_type", "baf", "da", "i2", "i3", "i4")
 AVAILABILITY_COLUMNS = ("availability_actual", "availability_da", "availability_i2",
                         "availability_i3", "availability_i4")
-ADJUSTED_COLUMNS = (
-    "group_id", "ts", "provider_id", "forecast_type",
-    "forecast_baf", "forecast_da", "forecast_i2", "forecast_i3", "forecast_i4",
-) + AVAILABILITY_COLUMNS
 
 
 def forecast_window(forecast: DataFrame, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:

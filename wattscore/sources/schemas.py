@@ -108,7 +108,6 @@ REPORT = T.StructType(
     ]
     + [T.StructField(c, T.DoubleType()) for c in REPORT_COLUMNS[4:]]
 )
-REPORT_MEASURES = REPORT_COLUMNS[4:]
 
 # Declared read schema of every input table.
 TABLES = {

@@ -23,7 +23,6 @@ from wattscore.streaming.epochs import epoch_writer, latest_per_key, read_epochs
 
 METERED_OUTPUT_SCHEMA = "group_id bigint, ts timestamp_ntz, metered double"
 PLAN_SCHEMA = "meter_id bigint, ts timestamp_ntz, value double, event_id bigint, modified timestamp_ntz"
-VERDICT_SCHEMA = "source string, doc_id bigint, valid boolean, reason string"
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
