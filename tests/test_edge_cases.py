@@ -232,3 +232,15 @@ def test_event_quality_issue_order(spark):
                          ts("2024-01-03 00:00:00"), ts("2024-01-02 00:00:00"))])
     r = quality.event_quality_issues(ev, definitions(spark, [(50, 5, 11)])).first()
     assert r["issues"] == ["unknown_series", "inverted", "no_reference", "value_range", "created_after_modified"]
+
+
+def test_overlong_document_meets_late_revisions(spark):
+    # A malformed 80-hour document reaches beyond the usual clip; revisions
+    # lying entirely past it must still match its late hours.
+    docs = planned(spark, [(1, 1, 5, 9, T0, 60, 0, 0, hours_of(lambda h: [100.0], 80))])
+    late = ts("2024-01-13 05:00:00")  # hour 77 of the document
+    ev = events(spark, [(1, 50, 30.0, late, late, None, None, None, T0)])
+    window = RunWindow("2024-01-10 00:00:00", "2024-01-10 00:00:00", None)
+    got = [(r["ts"], r["rule"]) for r in availability.match_events(docs, ev, definitions(spark, [(50, 5, 11)]),
+                                                                    window).collect()]
+    assert got == [(late, "body")]

@@ -34,3 +34,18 @@ def test_large_run_conf_sizes_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) >= 8000
     small = large_run_conf(input_bytes=2**20, executor_cores=4, executors=10)
     assert int(small["spark.sql.shuffle.partitions"]) == 80
+
+
+def test_availability_match_join_is_splittable_and_feeds_aggregates(spark):
+    from wattscore.operators.availability import _visible_revisions
+
+    inp = worked_example(spark)
+    plan = _plan(_visible_revisions(inp.planned_doc, inp.availability_event, inp.series_definition, WINDOW))
+    lines = plan.splitlines()
+    joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line and "Inner" in line
+             and "bucket" in line]
+    assert joins, plan
+    # Both aggregations above the join run on its partitioning: no exchange between them.
+    above = lines[:joins[0]]
+    assert not any("Exchange" in line for line in above), "\n".join(above)
+    assert "LeftOuter" not in lines[joins[0]]

@@ -146,7 +146,7 @@ def _rule_ranges(envelopes: DataFrame, clip_lo, clip_hi, extra: list[str]) -> Da
         envelopes.select("meter_id", *extra, F.explode(rules).alias("r"))
         .select("meter_id", *extra, "r.rule", "r.lo", "r.hi")
         .where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & F.col("meter_id").isNotNull())
-        .withColumn("b_lo", F.greatest(hour_bucket("lo"), clip_lo))
+        .withColumn("b_lo", F.least(F.greatest(hour_bucket("lo"), clip_lo), clip_hi))
         .withColumn("b_hi", F.least(hour_bucket("hi"), clip_hi))
         .where(F.col("b_lo") <= F.col("b_hi"))
     )
