@@ -36,7 +36,7 @@ def test_large_run_conf_sizes_partitions():
     assert int(small["spark.sql.shuffle.partitions"]) == 80
 
 
-def test_availability_match_join_is_splittable_and_feeds_aggregates(spark):
+def test_availability_match_join_is_splittable_and_pre_aggregated(spark):
     from wattscore.operators.availability import _visible_revisions
 
     inp = worked_example(spark)
@@ -45,7 +45,9 @@ def test_availability_match_join_is_splittable_and_feeds_aggregates(spark):
     joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line and "Inner" in line
              and "bucket" in line]
     assert joins, plan
-    # Both aggregations above the join run on its partitioning: no exchange between them.
-    above = lines[:joins[0]]
-    assert not any("Exchange" in line for line in above), "\n".join(above)
     assert "LeftOuter" not in lines[joins[0]]
+    # Revisions are reduced per document span on the join's own partitioning
+    # before any exchange: an aggregate sits between the join and the next shuffle.
+    above = lines[:joins[0]]
+    nearest_exchange = max(i for i, line in enumerate(above) if "Exchange" in line)
+    assert any("HashAggregate" in line for line in above[nearest_exchange + 1:]), "\n".join(above)

@@ -6,18 +6,24 @@ made.  For each meter-hour of the availability documents the job needs the
 revision that was the latest one visible at six planning cutoffs (day-ahead
 and five intraday sessions), evaluated for two local-hour bands.
 
-The plan is built once:
-
-* revisions are exploded into the UTC hour buckets their lead-in, body and
-  tail ranges cover (clipped to the run, with one overflow bucket), so
-  matching them with the hourly spine is an equi-join on
-  ``(meter_id, bucket)`` with a residual range check;
-* each match carries a bit mask of the twelve cutoff/band views it is
-  visible in; per meter-hour and mask only the latest revision survives, and
-  the twelve winners are resolved from those few rows, all with hash
-  aggregations over a ``long`` revision order;
-* one aggregation per group-hour averages the winners and, in the same pass,
-  the stored slot values that give the actual availability.
+The as-of views are built in one pass:
+
+* revisions meet whole availability documents through an equi-join on
+  ``(meter_id, UTC day)``: each side is exploded into the few days it
+  reaches (clipped to the run, with one overflow bucket), and the exact rule
+  (lead-in, body, tail) gives the span of document hours a revision covers;
+* a document's twelve cutoffs give each revision a bit mask of the views it
+  is visible in, and per (document, hour span, mask) only the latest revision
+  is kept before anything is spread over hours; revisions of one reference
+  interval share their lead-in and tail spans, so a heavily re-planned plant
+  collapses to a few rows per document;
+* per meter-hour and mask the latest revision survives, the twelve winners
+  are resolved from those few rows, and one aggregation per group-hour
+  averages them next to the stored slot values for actual availability; all
+  picks are hash aggregations over a ``long`` revision order.
+
+``match_events`` lists every (spine hour, revision, rule) pair and matches
+on hour buckets instead.
 """
 
 from __future__ import annotations
@@ -269,39 +275,116 @@ def _availability_hours(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
     return spine
 
 
-def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
-                       window: RunWindow) -> DataFrame:
-    """Per meter-hour and visibility mask, the latest matching revision."""
-    clip_lo, clip_hi = _clip_buckets(window)
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def _ceil_div(x: F.Column, n: int) -> F.Column:
+    return -floor_div(-x, n)
+
+
+def _availability_docs(planned_doc: DataFrame, window: RunWindow, clip_lo, clip_hi) -> DataFrame:
+    """Real-meter availability documents of the window with their hour count
+    and cutoffs, one row per UTC day bucket their hours reach (clipped, with
+    an overflow bucket as for hour buckets)."""
+    docs = docs_in_window(planned_doc, window, TYPE_AVAILABILITY_DOC, real_meters=True).select(
+        "doc_id", "group_id", "meter_id", "slot_minutes", "day",
+        F.col("day_ahead_ms").alias("lat_ms"), F.col("utc_offset_ms").alias("offset_ms"),
+        epoch_micros("day").alias("day_us"), F.size("hours").alias("n"),
+    ).where(F.col("n") > 0)
     cut_secs = cutoff_second_columns(F.col("day_us"))
-    spine = _availability_hours(planned_doc, window).where(F.col("meter_id") >= 0).select(
-        "group_id", "meter_id", "ts", F.least("bucket", clip_hi).alias("bucket"), "hour", "offset_ms",
-        *[c.alias(f"cut_{n}") for n, c in cut_secs.items()],
+    last_us = F.col("day_us") + (F.col("n") - 1).cast("long") * F.lit(MICROS_PER_HOUR)
+    return docs.select(
+        "doc_id", "group_id", "meter_id", "slot_minutes", "day", "offset_ms", "day_us", "n",
+        *[c.alias(f"cut_{name}") for name, c in cut_secs.items()],
+        F.least(floor_div(F.col("day_us"), MICROS_PER_DAY), clip_hi).alias("d_first"),
+        F.least(floor_div(last_us, MICROS_PER_DAY), clip_hi).alias("d_last"),
+    ).select("*", F.explode(F.sequence("d_first", "d_last")).alias("bucket")).drop("d_last")
+
+
+def _revision_day_ranges(envelopes: DataFrame, clip_lo, clip_hi) -> DataFrame:
+    """One row per revision, rule and UTC day bucket its rule range reaches."""
+    rules = F.array(
+        F.struct(F.lit(RULE_LEAD_IN).alias("rule"), F.col("ref_from").alias("lo"), F.col("min_start").alias("hi")),
+        F.struct(F.lit(RULE_TAIL).alias("rule"), F.col("max_end").alias("lo"), F.col("ref_to").alias("hi")),
+        F.struct(F.lit(RULE_BODY).alias("rule"), F.col("valid_from").alias("lo"), F.col("valid_to").alias("hi")),
     )
+    ranged = (
+        envelopes.select("meter_id", "value", "mod_sec", "order", F.explode(rules).alias("r"))
+        .select("meter_id", "value", "mod_sec", "order", "r.rule",
+                epoch_micros("r.lo").alias("lo_us"), epoch_micros("r.hi").alias("hi_us"))
+        .where(F.col("lo_us").isNotNull() & F.col("hi_us").isNotNull() & F.col("meter_id").isNotNull())
+        .withColumn("r_first", F.least(F.greatest(floor_div(F.col("lo_us"), MICROS_PER_DAY), clip_lo), clip_hi))
+        .withColumn("r_last", F.least(floor_div(F.col("hi_us"), MICROS_PER_DAY), clip_hi))
+        .where(F.col("r_first") <= F.col("r_last"))
+    )
+    return ranged.select("*", F.explode(F.sequence("r_first", "r_last")).alias("bucket")).drop("r_last")
+
+
+def _hour_span() -> tuple[F.Column, F.Column]:
+    """First and last hour index ``h`` of a document whose hour
+    ``day + h`` satisfies the revision's rule (lead-in ``lo <= t < hi``,
+    tail ``lo < t <= hi``, body ``lo <= t <= hi``), within ``[0, n)``."""
+    rel_lo = F.col("lo_us") - F.col("day_us")
+    rel_hi = F.col("hi_us") - F.col("day_us")
+    rule = F.col("rule")
+    first = F.when(rule == RULE_TAIL, floor_div(rel_lo, MICROS_PER_HOUR) + 1).otherwise(
+        _ceil_div(rel_lo, MICROS_PER_HOUR))
+    last = F.when(rule == RULE_LEAD_IN, _ceil_div(rel_hi, MICROS_PER_HOUR) - 1).otherwise(
+        floor_div(rel_hi, MICROS_PER_HOUR))
+    return F.greatest(first, F.lit(0).cast("long")), F.least(last, (F.col("n") - 1).cast("long"))
+
+
+def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
+                       window: RunWindow) -> DataFrame:
+    """Per meter-hour and visibility mask, the latest matching revision.
+
+    Revisions meet whole documents, not hours: both sides are exploded into
+    the UTC days they reach (a few rows each) and joined on
+    ``(meter_id, day)``.  The visibility mask depends only on the document's
+    cutoffs, so per (document, hour span, mask) only the latest revision is
+    kept before anything is spread over hours.  All revisions of a reference
+    interval share their lead-in and tail spans, so a plant re-planned many
+    times costs a handful of rows per document instead of one per revision
+    and hour.
+    """
+    clip_lo = floor_div(epoch_micros(ts_literal(window.start)), MICROS_PER_DAY)
+    clip_hi = floor_div(
+        epoch_micros(ts_literal(window.end)) + F.lit(SPINE_REACH_HOURS * MICROS_PER_HOUR), MICROS_PER_DAY) + 1
+    docs = _availability_docs(planned_doc, window, clip_lo, clip_hi)
     env = (
         event_envelopes(availability_event, series_definition)
         .where(F.col("modified").isNotNull())
         .withColumn("mod_sec", epoch_seconds("modified"))
         .transform(with_revision_order)
     )
-    ranges = _rule_ranges(env, clip_lo, clip_hi, ["value", "mod_sec", "order"])
-    # Revisions stream through the join and the few spine rows of a key are
-    # buffered; a hot meter-hour can be split by adaptive skew handling.  A
-    # sort-merge join is asked for: its (meter_id, bucket) partitioning then
-    # serves both aggregations below, where a broadcast would need a shuffle
-    # of the (larger) join output for each of them.
-    joined = ranges.join(spine.hint("shuffle_merge"), ["meter_id", "bucket"], "inner").where(
-        _rule_holds(F.col("ts")))
-    # Views a revision is visible in, as a bit mask.  Rows sharing a mask
-    # compete for the same views, so each (meter-hour, mask) keeps only its
-    # latest revision, and the views are resolved from those few rows.
+    ranges = _revision_day_ranges(env, clip_lo, clip_hi)
+    # Revisions stream through the join and the few documents of a key are
+    # buffered; a hot meter-day can be split by adaptive skew handling.  A
+    # sort-merge join keeps (meter_id, bucket) partitioning for the
+    # pre-aggregation below.  A pair meeting on several days counts once,
+    # on the first day both reach.
+    joined = ranges.join(docs.hint("shuffle_merge"), ["meter_id", "bucket"], "inner").where(
+        F.col("bucket") == F.greatest("d_first", "r_first"))
+    h_min, h_max = _hour_span()
     mask = F.lit(0)
     for i, v in enumerate(VIEWS):
         mask = mask + F.when(F.col("mod_sec") <= F.col(f"cut_{v}"), F.lit(1 << i)).otherwise(F.lit(0))
-    keyed = joined.select(
-        "group_id", "meter_id", "bucket", "ts", "value", "offset_ms", "hour", "order", mask.alias("mask"),
-    ).where(F.col("mask") > 0)
-    return keyed.groupBy("meter_id", "bucket", "ts", "group_id", "mask").agg(
+    spans = joined.select(
+        "meter_id", "bucket", "doc_id", "group_id", "day", "slot_minutes", "offset_ms", "value", "order",
+        h_min.alias("h_min"), h_max.alias("h_max"), mask.alias("mask"),
+    ).where((F.col("h_min") <= F.col("h_max")) & (F.col("mask") > 0))
+    latest = spans.groupBy(
+        "meter_id", "bucket", "doc_id", "group_id", "day", "slot_minutes", "offset_ms", "h_min", "h_max", "mask",
+    ).agg(F.max("order").alias("order"), F.max_by("value", "order").alias("value"))
+    ts = F.timestamp_add("HOUR", F.col("h"), F.col("day"))
+    hours = latest.select(
+        "meter_id", "group_id", "mask", "order", "value", "offset_ms", "slot_minutes", "day",
+        F.explode(F.sequence("h_min", "h_max")).alias("h"),
+    ).select(
+        "meter_id", "group_id", "mask", "order", "value", "offset_ms", ts.alias("ts"),
+        F.hour(F.timestamp_add("MINUTE", F.col("slot_minutes"), ts)).alias("hour"),
+    )
+    return hours.groupBy("meter_id", "ts", "group_id", "mask").agg(
         F.max("order").alias("order"),
         F.max_by("value", "order").alias("value"),
         F.max_by("offset_ms", "order").alias("offset_ms"),
@@ -331,7 +414,7 @@ def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_d
             F.max_by("offset_ms", key).alias(f"off_{v}"),
             F.max_by("hour", key).alias(f"hr_{v}"),
         ]
-    per_meter = per_mask.groupBy("meter_id", "bucket", "ts", "group_id").agg(*aggs).drop("meter_id", "bucket")
+    per_meter = per_mask.groupBy("meter_id", "ts", "group_id").agg(*aggs).drop("meter_id")
     rows = per_meter.unionByName(_actual_partials(planned_doc, window), allowMissingColumns=True)
     aggs = [F.sum("act_sum").alias("act_sum"), F.sum("act_cnt").alias("act_cnt")]
     for v in VIEWS:
