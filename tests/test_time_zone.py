@@ -41,3 +41,14 @@ def test_report_same_in_any_session_zone(spark):
     utc = sorted(tuple(r) for r in _in_zone(spark, "UTC", lambda: accuracy_report(inp, WINDOW).collect()))
     madrid = sorted(tuple(r) for r in _in_zone(spark, "Europe/Madrid", lambda: accuracy_report(inp, WINDOW).collect()))
     assert utc == madrid
+
+
+def test_unset_session_zone_is_accepted(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.unset("spark.sql.session.timeZone")
+    try:
+        df = spark.createDataFrame([("1970-01-01 01:00:00",)], "t string")
+        got = df.select(epoch_micros(F.col("t").cast("timestamp_ntz"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == 3_600_000_000

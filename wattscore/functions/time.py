@@ -39,7 +39,11 @@ def _session_in_utc() -> bool:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    return spark is not None and spark.conf.get("spark.sql.session.timeZone", "") in ("UTC", "Etc/UTC", "Z")
+    if spark is None:
+        return False
+    # The setting always has a value (the JVM zone when unset); a default
+    # argument would be validated as a zone name and rejected.
+    return spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "Z", "GMT", "Etc/GMT", "+00:00")
 
 
 def epoch_micros(ts) -> Column:
