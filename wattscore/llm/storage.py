@@ -1,0 +1,19 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wattscore.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return the written table.
+
+    Later steps read the files instead of computing ``df`` again, also after
+    an executor is lost.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
