@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
     near = _keys_of_several(texts.select("key", "text"), lambda words, hashes, _: _anchors(words, hashes, window), later=False)
-    around = texts.join(near.hint("shuffle_hash"), "key").select("key", "text", "known")
+    # Both joins read the same columns of the texts, so Spark shuffles them once for both.
+    around = texts.join(near.hint("shuffle_hash"), "key").select("doc_id", "key", "text", "known")
     repeated = _keys_of_several(around, lambda words, hashes, batch: _extended(words, hashes, batch, window), later=True)
     return texts.join(repeated.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "known").mapInArrow(
         lambda batches: _without_repeats(batches, window),
