@@ -31,6 +31,7 @@ from wattscore.llm.text_arrays import Words, chunks, mix, text_column
 #: Difference covers by period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 NO_ID = -(1 << 63)
+_BLOCKS = pa.schema([("bucket", pa.int64()), ("told", pa.bool_()), ("docs", pa.binary()), ("keys", pa.binary())])
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -108,16 +109,20 @@ def _keys_of_several(texts: DataFrame, extract, later: bool) -> DataFrame:
         docs, keys = (b"".join(x) for x in zip(*parts[False]))
         docs, keys, _, told = _compared(np.frombuffer(docs, np.int64), np.frombuffer(keys, np.uint64), later)
         docs, keys = (b"".join(x) for x in zip((docs[told].tobytes(), keys[told].tobytes()), *parts[True]))
-        docs, keys = np.frombuffer(docs, np.int64), np.frombuffer(keys, np.int64)
+        docs, keys = np.frombuffer(docs, np.int64), np.frombuffer(keys, np.uint64)
+        return pa.Table.from_batches(_by_bucket(docs, keys, docs % buckets, True), _BLOCKS)
+
+    def lists(table: pa.Table) -> pa.Table:
+        docs, keys = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("docs", "keys"))
         order = np.argsort(docs, kind="stable")
         docs, keys = docs[order], keys[order]
         first = np.flatnonzero(_changes(docs))
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(docs)], pa.int32()), pa.array(keys))
-        return pa.table({"key": docs[first], "known": lists})
+        return pa.table({"key": docs[first], "known": pa.ListArray.from_arrays(pa.array(np.r_[first, len(docs)], pa.int32()), pa.array(keys))})
 
-    asked = texts.mapInArrow(blocks, "bucket long, told boolean, docs binary, keys binary")
-    found = asked.groupBy("bucket").applyInArrow(answers, "key long, known array<long>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("known")).alias("known"))
+    # Keys travel in blocks, to a bucket of keys and then to one of documents, not as a row for each.
+    columns = "bucket long, told boolean, docs binary, keys binary"
+    asked = texts.mapInArrow(blocks, columns)
+    return asked.groupBy("bucket").applyInArrow(answers, columns).groupBy("bucket").applyInArrow(lists, "key long, known array<long>")
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
