@@ -90,7 +90,7 @@ def _keys_of_several(texts: DataFrame, extract, later: bool) -> DataFrame:
 
     With ``later`` the document with the smallest id is not told of its keys.
     """
-    buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in chunks(whole)):
