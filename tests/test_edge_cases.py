@@ -214,6 +214,8 @@ def test_meter_validity_intervals(spark):
         (1, ts("2024-01-09 00:00:00"), None),                        # open end
         (1, ts("2024-01-10 00:00:00"), ts("2024-01-11 00:00:00")),  # inside the open one
         (2, None, ts("2024-01-05 00:00:00")),                        # no start: ignored
+        (3, ts("2024-01-05 00:00:00"), ts("2024-01-04 00:00:00")),  # inverted: ignored
+        (3, ts("2024-01-05 00:00:00"), ts("2024-01-05 00:00:00")),  # empty: ignored
     ])
     got = sorted((r["meter_id"], r["valid_from"], r["valid_to"]) for r in quality.meter_validity_intervals(v).collect())
     assert got == [(1, ts("2024-01-01 00:00:00"), ts("2024-01-07 00:00:00")), (1, ts("2024-01-09 00:00:00"), None)]

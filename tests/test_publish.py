@@ -1,12 +1,15 @@
 """Publishing: atomic window restatement, append, merge, delete, export."""
 
 from datetime import timedelta
+from pathlib import Path
 
+import pytest
 
 from tests.compare import diff_rows, spark_rows
 from tests.factories import T0, ts
+from wattscore.config import RunWindow
 from wattscore.plans.event_log import EventLog
-from wattscore.plans.publish import ReportTable, export_by_day, restatement_diff
+from wattscore.plans.publish import CommitConflict, ReportTable, export_by_day, restatement_diff
 from wattscore.sources.schemas import REPORT, REPORT_COLUMNS
 
 
@@ -87,3 +90,35 @@ def test_event_log_merge_is_idempotent(spark, scratch):
     log.merge_batch(batch)
     got = sorted((r["event_id"], r["value"]) for r in log.read().collect())
     assert got == [(i, float(i)) for i in range(4)] + [(i, float(i) + 0.5) for i in range(4, 10)]
+
+
+def test_commit_survives_a_stop_and_keeps_other_commits(spark, scratch, monkeypatch):
+    table = ReportTable(spark, scratch)
+    table.overwrite(report_rows(spark, [(1, T0, 1, 3, 1.0)]))
+    new = report_rows(spark, [(1, T0, 1, 3, 2.0)])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ReportTable, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.restate_window(new, T0, T0)
+    # A manifest that was not finished has a temporary name.
+    (Path(scratch.removeprefix("file://")) / "_log/_unfinished").write_text('{"version": ')
+    assert [r.metered for r in table.read().collect()] == [1.0]
+    staged = table.stage_window(new, T0, T0)
+    table.append(report_rows(spark, [(2, T0, 1, 3, 5.0), (2, T0 + timedelta(days=4), 1, 3, 6.0)]))
+    with pytest.raises(CommitConflict):
+        table.commit(staged)
+    late = table.stage(report_rows(spark, [(3, T0, 1, 3, 7.0)]), "append", [], append=True)
+    table.restate_window(new, T0, T0)
+    table.commit(late)
+    assert sorted(r.metered for r in table.read().collect()) == [2.0, 6.0, 7.0]
+
+
+def test_export_clears_recomputed_days_without_rows(spark, scratch):
+    rows = [(1, T0 + timedelta(days=d), 1, 3, float(d)) for d in range(4)]
+    export_by_day(report_rows(spark, rows), scratch)
+    export_by_day(report_rows(spark, rows[1:2]), scratch, RunWindow(T0, T0 + timedelta(days=2)))
+    assert sorted(r.metered for r in spark.read.parquet(scratch).collect()) == [1.0, 3.0]

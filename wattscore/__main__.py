@@ -2,7 +2,7 @@
 
     python -m wattscore run accuracy_report --tables /data/inputs --out /data/out/report
     python -m wattscore publish --tables /data/inputs --table /data/published/accuracy \
-        --start "2025-03-03 00:00:00" --end "2025-04-28 00:00:00" --since "2025-03-05 00:00:00"
+        --start "2025-03-03 00:00:00" --end "2025-04-28 00:00:00"
 """
 
 from __future__ import annotations
@@ -29,8 +29,7 @@ def main(argv=None) -> None:
     pub.add_argument("--table", required=True)
     pub.add_argument("--start", default=str(DEFAULT_WINDOW.start))
     pub.add_argument("--end", default=str(DEFAULT_WINDOW.end))
-    pub.add_argument("--since", default=str(DEFAULT_WINDOW.since))
-    pub.add_argument("--full-refresh", action="store_true", help="count every metered document")
+    pub.add_argument("--since", help="count only metered documents changed since then; hours without one leave the report")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -38,7 +37,7 @@ def main(argv=None) -> None:
     if args.command == "run":
         getattr(jobs, args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
     else:
-        window = RunWindow(args.start, args.end, None if args.full_refresh else args.since)
+        window = RunWindow(args.start, args.end, args.since)
         manifest = publish_report(ReportTable(spark, args.table), ReportInputs.from_folder(spark, args.tables), window)
         print(json.dumps({"version": manifest["version"], "metrics": manifest["metrics"]}))
 

@@ -47,14 +47,24 @@ ADJUSTED_HORIZONS = ("da", "i2", "i3", "i4")
 class RunWindow:
     """Parameters of one report run.
 
-    ``start`` and ``end`` bound the closed window applied to forecast hours
-    and to document days; ``since`` selects metered documents changed at or
+    ``start`` and ``end`` bound the closed window of forecast hours.
+    ``doc_start`` and ``doc_end`` bound the days of the documents read for
+    them; unset, they are the same.  A short restatement needs a wider
+    document window, as a document may begin before the hours it covers.
+    ``since`` selects metered documents changed at or
     after it.  Values are UTC wall-clock texts or ``datetime`` objects.
     """
 
     start: str | datetime = "2025-03-03 00:00:00"
     end: str | datetime = "2025-04-28 00:00:00"
     since: str | datetime | None = "2025-03-05 00:00:00"
+    doc_start: str | datetime | None = None
+    doc_end: str | datetime | None = None
+
+    @property
+    def documents(self) -> "RunWindow":
+        """The window for reading documents."""
+        return RunWindow(self.doc_start or self.start, self.doc_end or self.end, self.since)
 
     def with_since(self, since) -> "RunWindow":
         return replace(self, since=since)

@@ -50,7 +50,7 @@ def report_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def report_export_by_day(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "report_export_by_day")
-    export_by_day(_report(spark, root), path)
+    export_by_day(_report(spark, root), path, DEFAULT_WINDOW)
     return spark.read.parquet(path)
 
 
@@ -185,9 +185,8 @@ def validate_day_documents(spark: SparkSession, root: str) -> DataFrame:
     counts = None
     for source, has_step in (("planned_doc", True), ("raw_series_doc", True), ("metered_doc", False)):
         docs = getattr(t, source)
-        verdicts = quality.document_verdicts(docs, source, has_step)
         per_reason = quality.route_documents(
-            docs, verdicts, f"{base}/clean/{source}", f"{base}/quarantine/{source}")
+            docs, source, has_step, f"{base}/clean/{source}", f"{base}/quarantine/{source}")
         counts = per_reason if counts is None else counts.unionByName(per_reason)
     counts.write.mode("overwrite").parquet(f"{base}/counts")
     return quality.validate_day_documents(t.values("planned_doc"), t.values("raw_series_doc"), t.values("metered_doc"))

@@ -400,25 +400,31 @@ def revision_lead_time(plan: DataFrame) -> DataFrame:
 
 def forecast_coverage(forecast: DataFrame, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Delivery completeness of forecasts per group, provider, type and UTC
-    day of the window: distinct hours delivered against the whole hours of
+    day of the window, days without a delivery included: distinct hours delivered against the whole hours of
     that day inside the window, repeated rows, and hours without a usable
     day-ahead value (null or NaN)."""
     from wattscore.operators.scoring import forecast_window
 
     rows = forecast_window(forecast, window).withColumn("day", F.to_date("ts"))
+    key = ["group_id", "provider_id", "forecast_type"]
+    days = F.sequence(F.to_date(ts_literal(window.start)), F.to_date(ts_literal(window.end)))
+    expected = rows.select(*key).distinct().select(*key, F.explode(days).alias("day"))
     day_start = F.col("day").cast("timestamp_ntz")
     first = F.greatest(day_start, ts_literal(window.start))
     last = F.least(F.timestamp_add("HOUR", F.lit(23), day_start), ts_literal(window.end))
     first_h = -floor_div(-epoch_micros(first), MICROS_PER_HOUR)
     last_h = floor_div(epoch_micros(last), MICROS_PER_HOUR)
     bad_da = F.col("da").isNull() | F.isnan("da")
-    return (
-        rows.groupBy("group_id", "provider_id", "forecast_type", "day")
+    delivered = (
+        rows.groupBy(*key, "day")
         .agg(
             F.count_distinct("ts").alias("delivered_hours"),
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(F.when(bad_da, F.col("ts"))).alias("no_day_ahead_hours"),
         )
+    )
+    return (
+        expected.join(delivered, [*key, "day"], "left").fillna(0, ["delivered_hours", "rows", "no_day_ahead_hours"])
         .withColumn("expected_hours", (last_h - first_h + 1))
         .select("group_id", "provider_id", "forecast_type", "day", "expected_hours", "delivered_hours",
                 (F.col("rows") - F.col("delivered_hours")).alias("repeated_rows"), "no_day_ahead_hours",

@@ -150,14 +150,18 @@ FORECAST_COVERAGE_SQL = with_ctes([FORECAST_WINDOW_CTE], """
 SELECT group_id, provider_id, forecast_type, day,
        len(generate_series(greatest(CAST(day AS TIMESTAMP), {start}),
                            least(CAST(day AS TIMESTAMP) + INTERVAL 23 HOUR, {end}), INTERVAL 1 HOUR)) AS expected_hours,
-       delivered_hours, n - delivered_hours AS repeated_rows, no_day_ahead_hours,
-       delivered_hours / len(generate_series(greatest(CAST(day AS TIMESTAMP), {start}),
+       coalesce(delivered_hours, 0) AS delivered_hours, coalesce(n - delivered_hours, 0) AS repeated_rows,
+       coalesce(no_day_ahead_hours, 0) AS no_day_ahead_hours, coalesce(delivered_hours, 0) / len(generate_series(greatest(CAST(day AS TIMESTAMP), {start}),
                            least(CAST(day AS TIMESTAMP) + INTERVAL 23 HOUR, {end}), INTERVAL 1 HOUR)) AS coverage
 FROM (
+  SELECT DISTINCT group_id, provider_id, forecast_type,
+         CAST(unnest(generate_series(date_trunc('day', {start}), {end}, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM forecast_window
+) LEFT JOIN (
   SELECT group_id, provider_id, forecast_type, CAST(ts AS DATE) AS day, count(DISTINCT ts) AS delivered_hours,
          count(*) AS n, count(DISTINCT CASE WHEN da IS NULL OR isnan(da) THEN ts END) AS no_day_ahead_hours
   FROM forecast_window GROUP BY group_id, provider_id, forecast_type, CAST(ts AS DATE)
-)""")
+) USING (group_id, provider_id, forecast_type, day)""")
 
 ANALYTICS_SQL["revision_lead_time"] = REVISION_LEAD_TIME_SQL
 ANALYTICS_SQL["forecast_coverage"] = FORECAST_COVERAGE_SQL

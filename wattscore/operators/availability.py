@@ -359,10 +359,10 @@ def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, se
     )
     ranges = _revision_day_ranges(env, clip_lo, clip_hi)
     # Revisions stream through the join and the few documents of a key are
-    # buffered; a hot meter-day can be split by adaptive skew handling.  A
-    # sort-merge join keeps (meter_id, bucket) partitioning for the
-    # pre-aggregation below.  A pair meeting on several days counts once,
-    # on the first day both reach.
+    # buffered.  The aggregation below is keyed by document, not by the join's
+    # columns, so it shuffles what is left and Spark can split a hot meter-day
+    # of the join.  A pair meeting on several days counts once, on the first
+    # day both reach.
     joined = ranges.join(docs.hint("shuffle_merge"), ["meter_id", "bucket"], "inner").where(
         F.col("bucket") == F.greatest("d_first", "r_first"))
     h_min, h_max = _hour_span()
@@ -370,15 +370,15 @@ def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, se
     for i, v in enumerate(VIEWS):
         mask = mask + F.when(F.col("mod_sec") <= F.col(f"cut_{v}"), F.lit(1 << i)).otherwise(F.lit(0))
     spans = joined.select(
-        "meter_id", "bucket", "doc_id", "group_id", "day", "slot_minutes", "offset_ms", "value", "order",
+        F.struct("meter_id", "doc_id").alias("doc"), "group_id", "day", "slot_minutes", "offset_ms", "value", "order",
         h_min.alias("h_min"), h_max.alias("h_max"), mask.alias("mask"),
     ).where((F.col("h_min") <= F.col("h_max")) & (F.col("mask") > 0))
     latest = spans.groupBy(
-        "meter_id", "bucket", "doc_id", "group_id", "day", "slot_minutes", "offset_ms", "h_min", "h_max", "mask",
+        "doc", "group_id", "day", "slot_minutes", "offset_ms", "h_min", "h_max", "mask",
     ).agg(F.max("order").alias("order"), F.max_by("value", "order").alias("value"))
     ts = F.timestamp_add("HOUR", F.col("h"), F.col("day"))
     hours = latest.select(
-        "meter_id", "group_id", "mask", "order", "value", "offset_ms", "slot_minutes", "day",
+        "doc.meter_id", "group_id", "mask", "order", "value", "offset_ms", "slot_minutes", "day",
         F.explode(F.sequence("h_min", "h_max")).alias("h"),
     ).select(
         "meter_id", "group_id", "mask", "order", "value", "offset_ms", ts.alias("ts"),

@@ -7,7 +7,7 @@ and tag their rows with ``source``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattscore.config import DEFAULT_WINDOW, FORECAST_P50, FORECAST_P50_ADJUSTED, RunWindow
@@ -27,8 +27,8 @@ def _tagged(source: str, df: DataFrame, *cols: str) -> DataFrame:
 # Documents
 # --------------------------------------------------------------------------
 
-def document_verdicts(docs: DataFrame, source: str, has_step: bool) -> DataFrame:
-    """Validity and first failing check of each document of one table."""
+def document_reason(has_step: bool) -> Column:
+    """The first check that a document fails, or null."""
     hours = F.col("hours")
     n_hours = F.size(hours)
     reason = (
@@ -44,7 +44,12 @@ def document_verdicts(docs: DataFrame, source: str, has_step: bool) -> DataFrame
             F.coalesce(bad_hour, F.lit(True)), "slot_count")
     any_value = F.exists(
         hours, lambda h: F.coalesce(F.exists(h["slots"], lambda s: s["value"].isNotNull()), F.lit(False)))
-    reason = reason.when(~F.coalesce(any_value, F.lit(False)), "no_values")
+    return reason.when(~F.coalesce(any_value, F.lit(False)), "no_values")
+
+
+def document_verdicts(docs: DataFrame, source: str, has_step: bool) -> DataFrame:
+    """Validity and first failing check of each document of one table."""
+    reason = document_reason(has_step)
     return docs.select(
         F.lit(source).alias("source"), "doc_id",
         reason.isNull().alias("valid"), reason.alias("reason"))
@@ -62,13 +67,13 @@ def validate_day_documents(planned_doc: DataFrame, raw_series_doc: DataFrame,
     )
 
 
-def route_documents(docs: DataFrame, verdicts: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+def route_documents(docs: DataFrame, source: str, has_step: bool, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write valid documents of one table to ``clean_path`` and failing ones,
     with their reason, to ``quarantine_path``; return counts per reason."""
-    tagged = docs.join(verdicts.select("doc_id", "valid", "reason"), "doc_id", "inner")
-    tagged.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(clean_path)
-    tagged.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(quarantine_path)
-    return verdicts.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("documents"))
+    tagged = docs.withColumn("reason", document_reason(has_step))
+    tagged.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(clean_path)
+    tagged.where("reason IS NOT NULL").write.mode("overwrite").parquet(quarantine_path)
+    return document_verdicts(docs, source, has_step).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def _latest_slot_modified() -> F.Column:
@@ -204,10 +209,12 @@ def overlapping_validity(meter_validity: DataFrame, bucket_days: int = OVERLAP_B
 
 def meter_validity_intervals(meter_validity: DataFrame) -> DataFrame:
     """Coalesce each meter's validity rows into maximal disjoint intervals;
-    touching intervals merge and a null end is open-ended."""
+    touching intervals merge and a null end is open-ended.  Rows that end
+    before or when they start cover nothing and are left out."""
     from pyspark.sql import Window
 
-    rows = meter_validity.where(F.col("valid_from").isNotNull()).select("meter_id", "valid_from", "valid_to")
+    rows = meter_validity.where(F.col("valid_from").isNotNull()).where("valid_to IS NULL OR valid_to > valid_from").select(
+        "meter_id", "valid_from", "valid_to")
     order = Window.partitionBy("meter_id").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     # An open end is larger than any time; null marks it inside the window.

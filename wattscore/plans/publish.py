@@ -4,14 +4,16 @@ The published table lives under one root folder:
 
 * ``data/<run>/day=YYYY-MM-DD/`` holds the Parquet files one run wrote for a
   UTC day (``day=__HIVE_DEFAULT_PARTITION__`` for rows without a time);
-* ``_log/<version>/`` holds one committed manifest per version: the data
+* ``_log/<version>.json`` holds one committed manifest per version: the data
   folders that make up each day, plus the run's row counts.
 
-A run stages its day folders first and then commits by writing the next
-manifest with Spark's own file commit (``errorifexists``), so a reader sees
-either the previous version or the new one, never a partly replaced window.
-A run that stops before its commit leaves only unreferenced staged folders,
-which no reader lists; starting it again simply stages afresh.  Only the
+A run stages its day folders first, writes the next manifest under a
+temporary name and commits by renaming it, which fails if another run has
+taken that version.  So a reader sees either the previous version or the new
+one, never a partly replaced window.  A run that stops before the rename
+leaves only files that no manifest names, which no reader lists; starting it
+again stages afresh.  A run that meets changes to its own days since it
+staged them discards its staged folders and stages again.  Only the
 days a run touches are rewritten, so restating a window costs the window,
 not the table.
 """
@@ -20,12 +22,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wattscore.config import DEFAULT_WINDOW, RunWindow
 from wattscore.functions.time import ts_literal
 from wattscore.sources.schemas import REPORT, REPORT_COLUMNS, REPORT_KEY
 
@@ -55,6 +60,11 @@ class StagedRun:
     written: list[str]
     append: bool = False
     metrics: dict = field(default_factory=dict)
+    replaced: dict = field(default_factory=dict)  # the folders of the days to replace, as they were when staging
+
+
+class CommitConflict(RuntimeError):
+    """Another run has changed the partitions that a staged run replaces."""
 
 
 class VersionedTable:
@@ -79,19 +89,40 @@ class VersionedTable:
     # ---------------------------------------------------------------- reading
     def manifest(self) -> dict | None:
         """The latest committed manifest, or None when nothing is committed."""
+        folder = self._path("_log")
+        files = self._files(folder)
+        if not files.exists(folder):
+            return None
+        versions = [status.getPath().getName() for status in files.listStatus(folder)]
+        latest = max((name for name in versions if name.endswith(".json") and name[0].isdigit()), default=None)
+        if latest is None:
+            return None
+        return json.loads(self.spark.read.text(f"{self.root}/_log/{latest}", wholetext=True).first().value)
+
+    def _path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+
+    def _files(self, path):
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _publish(self, version: int, manifest: dict) -> bool:
+        """Make ``manifest`` the given version, or return False if there is one already."""
+        part, final = self._path(f"_log/_{uuid.uuid4().hex}"), self._path(f"_log/{version:020d}.json")
+        files = self._files(part)
+        out = files.create(part, False)
+        out.write(bytearray(json.dumps(manifest).encode()))
+        out.close()
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(files.getUri(), self.spark._jsc.hadoopConfiguration())
+        plain = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
         try:
-            lines = self.spark.read.text(f"{self.root}/_log/*").collect()
-        except Exception as err:  # no log folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+            context.rename(part, final, plain)
+        except Py4JJavaError as error:
+            files.delete(part, False)
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
             raise
-        manifests = []
-        for row in lines:
-            try:
-                manifests.append(json.loads(row.value))
-            except ValueError:
-                continue
-        return max(manifests, key=lambda m: m["version"]) if manifests else None
+        return True
 
     def read(self) -> DataFrame:
         """The current rows of the table."""
@@ -109,8 +140,12 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     # ---------------------------------------------------------------- staging
-    def stage(self, rows: DataFrame, operation: str, replaces: list[str], append: bool = False) -> StagedRun:
-        """Write ``rows`` to a new run folder, partitioned, without committing."""
+    def stage(self, rows: DataFrame, operation: str, replaces: list[str], append: bool = False,
+              current: dict | None = None) -> StagedRun:
+        """Write ``rows`` to a new run folder, partitioned, without committing.
+
+        ``current`` is the manifest that the rows were derived from.
+        """
         run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
         names = [f.name for f in self.schema.fields]
@@ -118,37 +153,56 @@ class VersionedTable:
             obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self.partition_text()).alias("parts"))
         out.write.mode("errorifexists").partitionBy(self.partition).parquet(f"{self.root}/data/{run}")
         seen = obs.get
+        known = (current or {}).get("parts", {})
         return StagedRun(run, operation, sorted(set(replaces)), sorted(seen["parts"] or []), append,
-                         {"rows_written": int(seen["rows"])})
+                         {"rows_written": int(seen["rows"])}, {d: known.get(d, []) for d in replaces})
 
     def commit(self, staged: StagedRun, extra_metrics: dict | None = None) -> dict:
-        """Make a staged run visible by writing the next manifest."""
-        current = self.manifest()
-        parts = {d: list(p) for d, p in (current or {}).get("parts", {}).items()}
-        if not staged.append:
-            for d in staged.replaces:
-                parts.pop(d, None)
-        for d in staged.written:
-            folder = f"data/{staged.run}/{self.partition}={d}"
-            parts[d] = parts.get(d, []) + [folder] if staged.append else [folder]
-        version = (current["version"] + 1) if current else 0
-        manifest = {
-            "version": version,
-            "operation": staged.operation,
-            "run": staged.run,
-            "parts": parts,
-            "metrics": {**staged.metrics, **(extra_metrics or {})},
-            "committed_at": datetime.now(timezone.utc).isoformat(),
-        }
-        (self.spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.root}/_log/{version:020d}"))
-        return manifest
+        """Make a staged run visible by writing the next manifest.
+
+        Commits of other runs since the staging are kept.  If they changed
+        partitions that this run replaces, it raises ``CommitConflict``.
+        """
+        while True:
+            current = self.manifest()
+            parts = {d: list(p) for d, p in (current or {}).get("parts", {}).items()}
+            if not staged.append:
+                if any(parts.get(d, []) != folders for d, folders in staged.replaced.items()):
+                    raise CommitConflict(f"run {staged.run} was staged from an older version of its partitions")
+                for d in staged.replaces:
+                    parts.pop(d, None)
+            for d in staged.written:
+                parts.setdefault(d, []).append(f"data/{staged.run}/{self.partition}={d}")
+            version = (current["version"] + 1) if current else 0
+            manifest = {
+                "version": version,
+                "operation": staged.operation,
+                "run": staged.run,
+                "parts": parts,
+                "metrics": {**staged.metrics, **(extra_metrics or {})},
+                "committed_at": datetime.now(timezone.utc).isoformat(),
+            }
+            if self._publish(version, manifest):
+                return manifest
+
+    def run(self, stage: Callable[[], StagedRun], metrics: Callable[[], dict] = dict) -> dict:
+        """Stage and commit, and start again if another run changed the same partitions meanwhile."""
+        while True:
+            staged = stage()
+            try:
+                return self.commit(staged, metrics())
+            except CommitConflict:
+                folder = self._path(f"data/{staged.run}")
+                self._files(folder).delete(folder, True)
 
     # ------------------------------------------------------------- operations
     def overwrite(self, rows: DataFrame) -> dict:
         """Replace the whole table with ``rows``."""
-        current = self.manifest()
-        return self.commit(self.stage(rows, "overwrite", list((current or {}).get("parts", {}))))
+        def stage() -> StagedRun:
+            current = self.manifest()
+            return self.stage(rows, "overwrite", list((current or {}).get("parts", {})), current=current)
+
+        return self.run(stage)
 
     def append(self, rows: DataFrame) -> dict:
         """Add ``rows`` next to the existing ones."""
@@ -162,9 +216,15 @@ class VersionedTable:
         learns which partitions those are (at most the partition count),
         never the rows.
         """
+        return self.run(lambda: self._stage_merge(rows, key, operation))
+
+    def _stage_merge(self, rows: DataFrame, key: list[str], operation: str) -> StagedRun:
         current = self.manifest()
         names = [f.name for f in self.schema.fields]
-        new = rows.select(*names)
+        # The incoming rows are computed once; finding their partitions and merging read the written copy.
+        fresh = f"{self.root}/data/incoming-{uuid.uuid4().hex}"
+        rows.select(*names).write.parquet(fresh)
+        new = self.spark.read.schema(self.schema).parquet(fresh)
         parts = [r[0] for r in new.select(self.partition_text()).distinct().collect()]
         merged = new
         old = self._part_rows(current, parts)
@@ -174,7 +234,10 @@ class VersionedTable:
                 c = old[k].eqNullSafe(new[k])
                 cond = c if cond is None else cond & c
             merged = merged.unionByName(old.join(new.select(*key), cond, "left_anti"))
-        return self.commit(self.stage(merged, operation, parts))
+        staged = self.stage(merged, operation, parts, current=current)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(fresh)
+        self._files(folder).delete(folder, True)
+        return staged
 
 
 class ReportTable(VersionedTable):
@@ -196,11 +259,11 @@ class ReportTable(VersionedTable):
         kept = self._part_rows(current, days)
         if kept is not None:
             rows = rows.unionByName(kept.where(~inside))
-        return self.stage(rows, "restate_window", days)
+        return self.stage(rows, "restate_window", days, current=current)
 
     def restate_window(self, report: DataFrame, start, end, extra_metrics: dict | None = None) -> dict:
         """Replace every row with ``start <= ts <= end`` by ``report``."""
-        return self.commit(self.stage_window(report, start, end), extra_metrics)
+        return self.run(lambda: self.stage_window(report, start, end), lambda: extra_metrics or {})
 
     def delete_window(self, start, end) -> dict:
         """Remove every row with ``start <= ts <= end``."""
@@ -211,11 +274,21 @@ class ReportTable(VersionedTable):
         return self.merge_by_key(report, list(REPORT_KEY), "upsert_by_key")
 
 
-def export_by_day(report: DataFrame, path: str) -> None:
-    """Write ``report`` as Parquet partitioned by UTC ``day``; days present in
-    ``report`` replace their partitions, other days stay as they are."""
-    (report.withColumn("day", F.to_date("ts")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+def export_by_day(report: DataFrame, path: str, window: RunWindow | None = None) -> None:
+    """Write ``report`` as Parquet partitioned by UTC ``day``.
+
+    Days present in ``report`` replace their partitions.  With the window that
+    was recomputed, exported days of it without rows now become empty; all
+    other days stay as they are.
+    """
+    seen = Observation(f"export_{uuid.uuid4().hex[:8]}")
+    days = report.withColumn("day", F.to_date("ts")).observe(seen, F.collect_set(F.col("day").cast("string")).alias("days"))
+    (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    if window is not None:
+        exported = report.sparkSession.read.schema(days.schema).parquet(path).select(F.col("day").cast("string")).distinct()
+        stale = {r.day for r in exported.collect()} & set(_days_between(window.start, window.end)) - set(seen.get["days"])
+        for day in sorted(stale):
+            report.limit(0).write.mode("overwrite").parquet(f"{path}/day={day}")
 
 
 def restatement_diff(published: DataFrame, report: DataFrame, start, end) -> DataFrame:
@@ -256,12 +329,15 @@ def publish_report(table: ReportTable, inputs, window=None) -> dict:
     of its stages are gathered during that write and stored in the commit.
     Running the job again with the same inputs gives the same table.
     """
-    from wattscore.config import DEFAULT_WINDOW
-    from wattscore.plans.report import STAGES, report_stages
+    from wattscore.plans.report import observed_counts, report_stages
 
     window = window or DEFAULT_WINDOW
-    observed: dict = {}
-    stages = report_stages(inputs, window, observe=observed)
-    staged = table.stage_window(stages.report, window.start, window.end)
-    counts = {f"{name}_rows": int(observed[name].get["rows"]) for name in STAGES}
-    return table.commit(staged, counts)
+    last: list = []
+
+    def stage() -> StagedRun:
+        observed: dict = {}
+        stages = report_stages(inputs, window, observe=observed)
+        last[:] = [stages, observed]
+        return table.stage_window(stages.report, window.start, window.end)
+
+    return table.run(stage, lambda: {f"{name}_rows": n for name, n in observed_counts(*last).items()})

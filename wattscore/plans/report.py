@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,18 +81,33 @@ def report_stages(inputs: ReportInputs, window: RunWindow = DEFAULT_WINDOW,
 
     forecasts = watch("forecast", forecast_window(inputs.forecast, window))
     availability = watch("availability", availability_by_horizon(
-        inputs.planned_doc, inputs.availability_event, inputs.series_definition, window))
+        inputs.planned_doc, inputs.availability_event, inputs.series_definition, window.documents))
     adjusted = watch("adjusted", adjust_forecasts(forecasts, availability))
-    capped = watch("capped", cap_forecasts(adjusted, grid_limit(inputs.planned_doc, window)))
+    capped = watch("capped", cap_forecasts(adjusted, grid_limit(inputs.planned_doc, window.documents)))
     errors = forecast_errors(
         capped,
         metered_output(inputs.metered_doc, inputs.meter, window.since),
-        group_capacity(inputs.raw_series_doc, inputs.meter_validity, window),
+        group_capacity(inputs.raw_series_doc, inputs.meter_validity, window.documents),
     )
     report = watch("report", errors.distinct().select(*REPORT_COLUMNS))
     return ReportStages(forecasts, availability, adjusted, capped, errors, report)
 
 
+def observed_counts(stages: ReportStages, observed: dict) -> dict[str, int]:
+    """The row count of every stage after the report was evaluated.
+
+    Spark leaves branches out when the other side of a join is empty; a stage
+    that was left out is counted by itself.
+    """
+    def count(name: str) -> int:
+        try:
+            return int(observed[name].get["rows"])
+        except Py4JJavaError:  # no figures
+            return getattr(stages, name).count()
+
+    return {name: count(name) for name in STAGES}
+
+
 def accuracy_report(inputs: ReportInputs, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Score every group, hour, provider and P50 forecast type of the window
     against metered output; identical rows appear once."""
@@ -104,7 +120,7 @@ def stage_counts(spark: SparkSession, inputs: ReportInputs, window: RunWindow =
     observed: dict = {}
     stages = report_stages(inputs, window, observe=observed)
     stages.report.write.format("noop").mode("overwrite").save()
-    rows = [(name, int(observed[name].get["rows"])) for name in STAGES]
+    rows = list(observed_counts(stages, observed).items())
     return spark.createDataFrame(rows, "stage string, row_count bigint")
 
 

@@ -8,6 +8,9 @@ lines that do not parse to a reject folder instead of failing the job.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,34 +48,36 @@ def _typed(c: Column, t: T.DataType) -> Column:
     return c
 
 
+def _bad_date(c: Column, t: T.DataType) -> Column:
+    """Whether any date inside the value does not parse."""
+    if isinstance(t, T.TimestampNTZType):
+        return c.isNotNull() & date_value(c).isNull()
+    if isinstance(t, T.StructType):
+        return reduce(or_, (F.coalesce(_bad_date(c.getField(f.name), f.dataType), F.lit(False)) for f in t.fields))
+    if isinstance(t, T.ArrayType) and not isinstance(t.elementType, T.AtomicType):
+        return F.coalesce(F.exists(c, lambda x: _bad_date(x, t.elementType)), F.lit(False))
+    return F.lit(False)
+
+
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType = schemas.PLANNED_DOC,
                         reject_path: str | None = None) -> DataFrame:
     """Read JSON-lines day documents into ``schema``.
 
-    Lines that are not valid JSON for the exported shape, or whose dates do
-    not parse, are written (as text) to ``reject_path`` when it is given and
+    Lines that are not valid JSON for the exported shape, or hold a date that
+    does not parse, are written as they are to ``reject_path`` when it is given and
     are never part of the result.
     """
     exported = T.StructType(
         [T.StructField(f.name, _exported(f.dataType)) for f in schema.fields]
         + [T.StructField(CORRUPT, T.StringType())]
     )
-    raw = (spark.read.schema(exported).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).json(path))
-    typed = raw.select(
-        *[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields],
-        F.col(CORRUPT),
-        *[F.col(f"`{f.name}`").alias(f"_raw_{f.name}") for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType)],
-    )
-    bad_date = F.lit(False)
-    for f in schema.fields:
-        if isinstance(f.dataType, T.TimestampNTZType):
-            bad_date = bad_date | (F.col(f"_raw_{f.name}").isNotNull() & F.col(f.name).isNull())
-    rejected = F.col(CORRUPT).isNotNull() | bad_date
+    lines = spark.read.text(path).where("trim(value) != ''")
+    document = F.from_json("value", exported, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = lines.select("value", document.alias("doc"))
+    rejected = F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull() | _bad_date(F.col("doc"), schema)
     if reject_path is not None:
-        typed.where(rejected).select(F.coalesce(F.col(CORRUPT), F.to_json(F.struct(
-            *[F.col(f.name) for f in schema.fields]))).alias("value")).write.mode("overwrite").text(reject_path)
-    return typed.where(~rejected).select(*[f.name for f in schema.fields])
+        parsed.where(rejected).select("value").write.mode("overwrite").text(reject_path)
+    return parsed.where(~rejected).select(*[_typed(F.col(f"doc.`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_json_documents(docs: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from wattscore.config import DEFAULT_WINDOW, RunWindow
 from wattscore.operators.analytics import latest_plan
 from wattscore.operators.assets import active_meter_ids
-from wattscore.operators.quality import document_verdicts
+from wattscore.operators.quality import document_reason
 from wattscore.operators.unpack import unpack_metered_readings
 from wattscore.sources import schemas
 from wattscore.streaming.epochs import epoch_writer, latest_per_key, read_epochs
@@ -25,8 +25,12 @@ METERED_OUTPUT_SCHEMA = "group_id bigint, ts timestamp_ntz, metered double"
 PLAN_SCHEMA = "meter_id bigint, ts timestamp_ntz, value double, event_id bigint, modified timestamp_ntz"
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """New files of a folder; all that have landed form one micro-batch unless their number is limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def run_to_completion(writer) -> None:
@@ -72,12 +76,10 @@ def start_document_validation(docs: DataFrame, source: str, has_step: bool, clea
     """Route a stream of day documents: valid ones to ``clean``, failing ones
     with their reason to ``quarantine`` (one folder per epoch each)."""
     def route(batch: DataFrame, epoch_id: int) -> None:
-        checked = batch.join(
-            document_verdicts(batch, source, has_step).select("doc_id", "valid", "reason"), "doc_id")
-        checked.persist()
-        checked.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(
+        checked = batch.withColumn("reason", document_reason(has_step)).persist()
+        checked.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(
             f"{clean}/epoch={epoch_id}")
-        checked.where("NOT valid").drop("valid").write.mode("overwrite").parquet(
+        checked.where("reason IS NOT NULL").write.mode("overwrite").parquet(
             f"{quarantine}/epoch={epoch_id}")
         checked.unpersist()
 
@@ -130,8 +132,8 @@ def start_report_refresh(stream: DataFrame, kind: str, inputs, table, window: Ru
     ``kind`` names the streamed input (``metered_doc``, ``forecast`` or
     ``availability_event``).  Every micro-batch finds the UTC days it can
     change inside the run window, recomputes the report for that span from
-    all current inputs (every metered document counts, so no group-hour is
-    summed from a partial set) and restates the span in one atomic commit.
+    all inputs as they are then (``inputs`` is a function that reads them, so
+    files that landed since the start count too) and restates the span in one atomic commit.
     Replaying a batch restates the same span with the same rows, so restarts
     are safe; one query per input, each with its own checkpoint.
     """
@@ -147,7 +149,8 @@ def start_report_refresh(stream: DataFrame, kind: str, inputs, table, window: Ru
             return
         lo = max(datetime.combine(span[0], time()), datetime.fromisoformat(start))
         hi = min(datetime.combine(span[1], time()) + timedelta(hours=23), datetime.fromisoformat(end))
-        publish_report(table, inputs, RunWindow(lo.isoformat(sep=" "), hi.isoformat(sep=" "), None))
+        # Documents may start before the hours they cover, so they are read from the whole window.
+        publish_report(table, inputs(), RunWindow(lo.isoformat(sep=" "), hi.isoformat(sep=" "), None, start, end))
 
     return (stream.writeStream.option("checkpointLocation", f"{table.root}/_stream_checkpoint/{kind}")
             .foreachBatch(refresh))
