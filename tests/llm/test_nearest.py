@@ -1,12 +1,17 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from wattscore.llm import nearest
 from wattscore.llm.nearest import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, vector int, rank int"
 
 
-def test_recall_scores_and_order(spark):
+@pytest.mark.parametrize("shard_rows", [nearest.SHARD_ROWS, 700])
+def test_recall_scores_and_order(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", shard_rows // 30)
     pick = np.random.default_rng(3)
     vectors = (pick.normal(size=(3000, 24)) * pick.uniform(0.5, 2, (3000, 1))).astype(np.float32)
     docs = spark.createDataFrame([(k, v.tolist(), 1, 1) for k, v in enumerate(vectors)], SCHEMA)

@@ -49,10 +49,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, trees: in
     usable = usable.where(F.size("vector") == sizes["size"])
     shards, blocks = -(-sizes.n // SHARD_ROWS), max(1, -(-sizes.asking // BLOCK_ROWS))
     version = F.xxhash64("vector")
+    # Both sides need the same types for their keys to meet.
+    part = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    rows = usable.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), every(blocks).alias("block"))
+    rows = usable.select("vec_id", "vector", part(shards).alias("shard"), every(blocks).alias("block"))
     queries = usable.where("asks").select("vec_id", "vector", version.alias("version")).distinct().select(
-        "vec_id", "vector", "version", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), every(shards).alias("shard"))
+        "vec_id", "vector", "version", part(blocks).alias("block"), every(shards).alias("shard"))
     top = float(sizes.norm)
     found = rows.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(
         lambda shard, block: _search(shard, block, k, trees, share, top), FOUND)
