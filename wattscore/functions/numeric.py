@@ -28,3 +28,15 @@ def cap_at(value, limit) -> Column:
 def safe_ratio(num, den) -> Column:
     """``num / den``, null when ``den`` is null or zero."""
     return F.try_divide(_col(num), _col(den))
+
+
+def paired_order(first: Column, second: Column) -> Column:
+    """One number that sorts two ``long`` columns by ``first``, then ``second``.
+
+    A maximum over it is a hash aggregation with map-side combining, where a
+    maximum over a struct sorts and a ranking window holds a whole key in one
+    task.  A null ``second`` comes before all others; ``first`` has at most
+    18 digits.
+    """
+    low = F.coalesce(second, F.lit(-(1 << 63))).cast("decimal(20,0)")
+    return first.cast("decimal(18,0)") * F.lit(str(1 << 64)).cast("decimal(20,0)") + low

@@ -20,6 +20,7 @@ from wattscore.config import (
     TYPE_AVAILABILITY_EVENT,
     RunWindow,
 )
+from wattscore.functions.numeric import paired_order
 from wattscore.functions.time import MICROS_PER_HOUR, epoch_micros, floor_div, ts_literal
 
 INTRADAY = ("i2", "i3", "i4")
@@ -194,15 +195,12 @@ def meter_plan_as_of(availability_event: DataFrame, series_definition: DataFrame
     among revisions covering the hour and changed at or before ``as_of``, the
     latest change wins, ties to the highest event_id (its value, even null).
 
-    Revisions are ranked once by ``(modified, event_id)`` within (meter, hour
-    of change) into a ``long`` order, then exploded into the whole hours they
-    cover inside the window; the pick per meter-hour is a hash aggregation,
-    and a heavily revised series spreads over as many keys as it has hours.
+    Revisions are exploded into the whole hours they cover inside the window.
+    The pick per meter-hour is a hash aggregation, and a heavily revised
+    series spreads over as many keys as it has hours.
     """
     cands = plan_candidates(availability_event, series_definition, as_of, window)
-    change_hour = floor_div(epoch_micros("modified"), MICROS_PER_HOUR)
-    ranked = Window.partitionBy("meter_id", change_hour).orderBy("modified", "event_id")
-    ordered = cands.withColumn("order", change_hour * F.lit(1 << 32) + F.row_number().over(ranked).cast("long"))
+    ordered = cands.withColumn("order", paired_order(epoch_micros("modified"), F.col("event_id")))
     exploded = ordered.select(
         "meter_id", F.explode(F.sequence("first", "last")).alias("hour"), "order", "value", "event_id", "modified")
     return (

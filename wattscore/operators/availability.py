@@ -20,7 +20,7 @@ The as-of views are built in one pass:
 * per meter-hour and mask the latest revision survives, the twelve winners
   are resolved from those few rows, and one aggregation per group-hour
   averages them next to the stored slot values for actual availability; all
-  picks are hash aggregations over a ``long`` revision order.
+  picks are hash aggregations over one number that orders the revisions.
 
 ``match_events`` lists every (spine hour, revision, rule) pair and matches
 on hour buckets instead.
@@ -28,7 +28,7 @@ on hour buckets instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscore.config import (
@@ -41,6 +41,7 @@ from wattscore.config import (
     TYPE_AVAILABILITY_EVENT,
     RunWindow,
 )
+from wattscore.functions.numeric import paired_order
 from wattscore.functions.time import (
     MICROS_PER_HOUR,
     epoch_micros,
@@ -215,25 +216,9 @@ def match_events(planned_doc: DataFrame, availability_event: DataFrame, series_d
 # As-of views
 # --------------------------------------------------------------------------
 
-RANK_BITS = 32
-
-
 def with_revision_order(revisions: DataFrame) -> DataFrame:
-    """Add ``order``, a ``long`` that sorts a meter's revisions by
-    ``(modified second, event_id)``.
-
-    ``order = hour of change * 2^32 + rank within (meter, hour of change)``.
-    The latest revision of any set is then a plain ``max``/``max_by`` over
-    longs, which Spark runs as a hash aggregation; a struct or wide decimal
-    ordering key costs a sort or per-row object comparisons.  The ranking
-    window is partitioned by meter *and* hour, so even a plant revised all
-    day long spreads over many small partitions.  Exact while one meter gets
-    fewer than 2^32 revisions in an hour.
-    """
-    change_hour = floor_div(F.col("mod_sec"), 3600)
-    ranked = Window.partitionBy("meter_id", change_hour).orderBy("mod_sec", "event_id")
-    return revisions.withColumn(
-        "order", change_hour * F.lit(1 << RANK_BITS) + F.row_number().over(ranked).cast("long"))
+    """Add ``order``, a number that sorts revisions by ``(modified second, event_id)``."""
+    return revisions.withColumn("order", paired_order(F.col("mod_sec"), F.col("event_id")))
 
 
 def cutoff_second_columns(day_us: F.Column) -> dict:
