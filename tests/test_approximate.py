@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from tests.factories import T0, forecasts, hours_of, metered, raw, ts, validity
 from wattscore.config import RunWindow
-from wattscore.operators.analytics import approx_error_quantiles, approx_reporting_meters, metered_anomaly_flags
+from wattscore.operators.analytics import approx_error_quantiles, approx_reporting_meters, metered_anomaly_flags, metered_hours
 from wattscore.sources.schemas import REPORT, REPORT_COLUMNS
 
 
@@ -69,7 +69,7 @@ def test_anomaly_flags(spark):
     valid = validity(spark, [(10, ts("2024-01-01 00:00:00"), ts("2024-02-01 00:00:00"))])
     fc = forecasts(spark, [(1, T0 + timedelta(hours=h), h, 1, 3, 6.0, 6.0, 6.0, 6.0, 6.0) for h in range(24)])
     got = {(r["meter_id"], r["ts"].hour): set(r["flags"]) for r in
-           metered_anomaly_flags(docs, caps, valid, fc, window).collect()}
+           metered_anomaly_flags(metered_hours(docs, window), caps, valid, fc, window).collect()}
     assert "negative" in got[(10, 2)]
     assert "not_finite" in got[(10, 3)]
     assert {"above_capacity", "history_outlier", "above_group_forecast"} <= got[(10, 4)]

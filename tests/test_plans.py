@@ -51,3 +51,33 @@ def test_availability_match_join_is_splittable_and_pre_aggregated(spark):
     above = lines[:joins[0]]
     nearest_exchange = max(i for i, line in enumerate(above) if "Exchange" in line)
     assert any("HashAggregate" in line for line in above[nearest_exchange + 1:]), "\n".join(above)
+
+
+def test_hot_meter_day_is_split_and_nothing_is_ranked(spark, data_root):
+    from wattscore import jobs
+
+    small = {"spark.sql.shuffle.partitions": "16",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        df = jobs.availability_by_horizon(spark, f"{data_root}/sf0.001")
+        df.collect()
+        plan = _plan(df)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert "Window" not in plan
+
+
+def test_analyses_evaluate_the_report_once(spark, data_root):
+    from wattscore import jobs
+
+    for job in (jobs.horizon_skill, jobs.forecast_bias_correction):
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        assert sum("FileScan" in line and "forecast.parquet" in line for line in plan.splitlines()) == 1

@@ -4,6 +4,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import diff_rows, spark_rows
 from tests.factories import T0, ts
@@ -83,13 +84,32 @@ def test_restatement_diff(spark):
 def test_event_log_merge_is_idempotent(spark, scratch):
     from tests.factories import events
     rows = [(i, 50, float(i), T0, T0, None, None, None, T0) for i in range(10)]
-    log = EventLog(spark, scratch, buckets=4)
+    log = EventLog(spark, scratch, ids_per_partition=3)
     log.overwrite(events(spark, rows[:6]))
     batch = events(spark, [(i, 50, float(i) + 0.5, T0, T0, None, None, None, T0) for i in range(4, 10)])
     log.merge_batch(batch)
     log.merge_batch(batch)
     got = sorted((r["event_id"], r["value"]) for r in log.read().collect())
     assert got == [(i, float(i)) for i in range(4)] + [(i, float(i) + 0.5) for i in range(4, 10)]
+    # The first range of ids holds none of the batch and keeps its files.
+    parts = log.manifest()["parts"]
+    assert sorted(parts) == ["0", "1", "2", "3"] and parts["0"] != parts["1"]
+
+
+def test_small_partitions_have_one_file(spark, scratch):
+    table = ReportTable(spark, scratch)
+    rows = [(g, T0 + timedelta(days=g % 3), 1, 3, 1.0) for g in range(60)]
+    table.overwrite(report_rows(spark, rows).repartition(6))
+    files = table.read().select(F.input_file_name().alias("f"), F.to_date("ts").alias("day")).distinct()
+    assert files.count() == 3
+
+
+def test_load_stamp_marks_new_rows_only(spark, scratch):
+    ReportTable(spark, scratch).overwrite(report_rows(spark, [(1, T0, 1, 3, 1.0), (2, T0 + timedelta(hours=2), 1, 3, 2.0)]))
+    table = ReportTable(spark, scratch, stamped=True)
+    table.restate_window(report_rows(spark, [(1, T0, 1, 3, 3.0), (4, T0, 1, 3, 4.0)]), T0, T0)
+    got = {r.metered: r.inserted_ts for r in table.read().collect()}
+    assert set(got) == {2.0, 3.0, 4.0} and got[2.0] is None and got[3.0] == got[4.0] is not None
 
 
 def test_commit_survives_a_stop_and_keeps_other_commits(spark, scratch, monkeypatch):

@@ -14,7 +14,7 @@ from wattscore.config import DEFAULT_AS_OF, DEFAULT_WINDOW, RunWindow
 from wattscore.operators import analytics, assets, availability, quality, scoring, unpack
 from wattscore.plans import report as report_plan
 from wattscore.plans.publish import export_by_day, restatement_diff
-from wattscore.session import run_folder
+from wattscore.session import run_folder, stored
 from wattscore.sources.tables import Tables, read_table
 from wattscore.streaming import jobs as streams
 
@@ -321,7 +321,8 @@ def stream_document_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def metered_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return analytics.metered_anomaly_flags(t.values("metered_doc"), t.values("raw_series_doc"), t.meter_validity,
+    readings = stored(analytics.metered_hours(t.values("metered_doc")), "metered-hours")
+    return analytics.metered_anomaly_flags(readings, t.values("raw_series_doc"), t.meter_validity,
                                            t.forecast)
 
 

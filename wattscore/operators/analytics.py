@@ -22,6 +22,7 @@ from wattscore.config import (
 )
 from wattscore.functions.numeric import paired_order
 from wattscore.functions.time import MICROS_PER_HOUR, epoch_micros, floor_div, ts_literal
+from wattscore.operators.unpack import unpack_metered_readings
 
 INTRADAY = ("i2", "i3", "i4")
 
@@ -109,12 +110,16 @@ def accuracy_by_client(report: DataFrame, meter: DataFrame) -> DataFrame:
 
 def horizon_skill(summary: DataFrame) -> DataFrame:
     """Relative MAE improvement of each intraday horizon over day-ahead."""
-    da = summary.where((F.col("horizon") == "da") & (F.col("mae") > 0)).select(
-        "group_id", "provider_id", "forecast_type", F.col("mae").alias("mae_da"))
-    intraday = summary.where(F.col("horizon").isin(*INTRADAY) & F.col("mae").isNotNull())
-    return intraday.join(da, ["group_id", "provider_id", "forecast_type"], "inner").select(
-        "group_id", "provider_id", "forecast_type", "horizon",
-        ((F.col("mae_da") - F.col("mae")) / F.col("mae_da")).alias("skill"),
+    mae = lambda h: F.max(F.when(F.col("horizon") == h, F.col("mae")))
+    wide = summary.groupBy("group_id", "provider_id", "forecast_type").agg(
+        mae("da").alias("mae_da"), F.array(*[F.struct(F.lit(h).alias("horizon"), mae(h).alias("mae")) for h in INTRADAY])
+        .alias("intraday"))
+    return (
+        wide.where((F.col("mae_da") > 0) & F.col("provider_id").isNotNull())
+        .select("group_id", "provider_id", "forecast_type", "mae_da", F.inline("intraday"))
+        .where(F.col("mae").isNotNull())
+        .select("group_id", "provider_id", "forecast_type", "horizon",
+                ((F.col("mae_da") - F.col("mae")) / F.col("mae_da")).alias("skill"))
     )
 
 
@@ -174,7 +179,7 @@ def plan_candidates(availability_event: DataFrame, series_definition: DataFrame,
     defs = series_definition.where(F.col("series_type") == TYPE_AVAILABILITY_EVENT).select("series_id", "meter_id")
     events = availability_event.where(
         F.col("modified").isNotNull() & (F.col("modified") <= ts_literal(as_of))
-        & F.col("valid_to").isNotNull()
+        & F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull()
     ).join(defs, "series_id", "inner").where(F.col("meter_id").isNotNull())
     start_us = epoch_micros(F.greatest(F.col("valid_from"), ts_literal(window.start)))
     end_us = epoch_micros(F.least(F.col("valid_to"), ts_literal(window.end)))
@@ -266,15 +271,20 @@ def approx_reporting_meters(metered_doc: DataFrame, rsd: float = 0.01) -> DataFr
 
 def forecast_bias_correction(report: DataFrame, split="2025-04-01 00:00:00") -> DataFrame:
     """Learn the mean day-ahead error per group, provider, type and UTC hour
-    on rows before ``split`` and remove it from the rows from ``split`` on."""
+    on rows before ``split`` and remove it from the rows from ``split`` on.
+
+    The mean is taken over a window, so the report is evaluated once; a key
+    holds one row per day.
+    """
     ok = F.col("error_da").isNotNull() & ~F.isnan("error_da")
     rows = report.where(ok).select("group_id", "ts", "provider_id", "forecast_type", "metered", "forecast_da",
                                    "error_da", F.hour("ts").alias("hour"))
     key = ["group_id", "provider_id", "forecast_type", "hour"]
-    bias = rows.where(F.col("ts") < ts_literal(split)).groupBy(*key).agg(F.avg("error_da").alias("bias"))
-    test = rows.where(F.col("ts") >= ts_literal(split))
+    before = F.when(F.col("ts") < ts_literal(split), F.col("error_da"))
     return (
-        test.join(bias, key, "inner")
+        rows.where(F.col("provider_id").isNotNull())
+        .withColumn("bias", F.avg(before).over(Window.partitionBy(*key)))
+        .where((F.col("ts") >= ts_literal(split)) & F.col("bias").isNotNull())
         .select("group_id", "ts", "provider_id", "forecast_type", "bias",
                 (F.col("forecast_da") - F.col("bias")).alias("corrected"), "metered")
         .withColumn("error", F.col("corrected") - F.col("metered"))
@@ -306,12 +316,20 @@ def output_regression(report: DataFrame) -> DataFrame:
     )
 
 
-def metered_anomaly_flags(metered_doc: DataFrame, raw_series_doc: DataFrame, meter_validity: DataFrame,
+def metered_hours(metered_doc: DataFrame, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Output per meter and hour of the window, from every document whatever its change time."""
+    in_window = (F.col("ts") >= ts_literal(window.start)) & (F.col("ts") <= ts_literal(window.end))
+    return unpack_metered_readings(metered_doc, None).where(in_window).groupBy("group_id", "meter_id", "ts").agg(
+        F.sum("value").alias("metered"))
+
+
+def metered_anomaly_flags(readings: DataFrame, raw_series_doc: DataFrame, meter_validity: DataFrame,
                           forecast: DataFrame, window: RunWindow = DEFAULT_WINDOW, capacity_margin: float = 0.05,
                           outlier_mads: float = 6.0, forecast_factor: float = 3.0) -> DataFrame:
     """Flag implausible hourly metered readings of each meter.
 
-    Every document counts (no change-time filter).  A meter-hour is flagged
+    ``readings`` is ``metered_hours``; it is read several times, so pass a
+    written table.  A meter-hour is flagged
     when its output is negative or not finite; exceeds the meter's valid
     installed capacity for that hour by more than ``capacity_margin``; has no
     valid capacity at all; lies more than ``outlier_mads`` scaled median
@@ -322,13 +340,8 @@ def metered_anomaly_flags(metered_doc: DataFrame, raw_series_doc: DataFrame, met
     meter with a long history never lands whole in one task.
     """
     from wattscore.operators.assets import meter_capacity_hourly
-    from wattscore.operators.unpack import unpack_metered_readings
 
     in_window = (F.col("ts") >= ts_literal(window.start)) & (F.col("ts") <= ts_literal(window.end))
-    readings = (
-        unpack_metered_readings(metered_doc, None).where(in_window)
-        .groupBy("group_id", "meter_id", "ts").agg(F.sum("value").alias("metered"))
-    )
     valid = meter_validity.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull()).select(
         F.col("meter_id").alias("v_meter"), "valid_from", "valid_to")
     cap = meter_capacity_hourly(raw_series_doc, window)

@@ -29,6 +29,7 @@ from datetime import date, datetime, timedelta, timezone
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattscore.config import DEFAULT_WINDOW, RunWindow
 from wattscore.functions.time import ts_literal
@@ -83,6 +84,10 @@ class VersionedTable:
     def partition_value(self) -> F.Column:
         raise NotImplementedError
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns of the table, in its order."""
+        return rows.select(*self.schema.names)
+
     def partition_text(self) -> F.Column:
         return F.coalesce(self.partition_value().cast("string"), F.lit(NULL_DAY))
 
@@ -148,9 +153,9 @@ class VersionedTable:
         """
         run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
-        names = [f.name for f in self.schema.fields]
-        out = rows.select(*names).withColumn(self.partition, self.partition_value()).observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self.partition_text()).alias("parts"))
+        # One file for a small partition and several for a large one, however many tasks computed the rows.
+        placed = self.prepared(rows).withColumn(self.partition, self.partition_value()).hint("rebalance", self.partition)
+        out = placed.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self.partition_text()).alias("parts"))
         out.write.mode("errorifexists").partitionBy(self.partition).parquet(f"{self.root}/data/{run}")
         seen = obs.get
         known = (current or {}).get("parts", {})
@@ -220,10 +225,9 @@ class VersionedTable:
 
     def _stage_merge(self, rows: DataFrame, key: list[str], operation: str) -> StagedRun:
         current = self.manifest()
-        names = [f.name for f in self.schema.fields]
         # The incoming rows are computed once; finding their partitions and merging read the written copy.
         fresh = f"{self.root}/data/incoming-{uuid.uuid4().hex}"
-        rows.select(*names).write.parquet(fresh)
+        self.prepared(rows).write.parquet(fresh)
         new = self.spark.read.schema(self.schema).parquet(fresh)
         parts = [r[0] for r in new.select(self.partition_text()).distinct().collect()]
         merged = new
@@ -246,6 +250,17 @@ class ReportTable(VersionedTable):
     schema = REPORT
     partition = "day"
 
+    def __init__(self, spark: SparkSession, root: str, stamped: bool = False):
+        """With ``stamped``, new rows carry the time of their load in ``inserted_ts``; rows stored without it have null there."""
+        super().__init__(spark, root)
+        if stamped:
+            self.schema = T.StructType([*REPORT.fields, T.StructField("inserted_ts", T.TimestampNTZType())])
+
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        if "inserted_ts" in self.schema.names and "inserted_ts" not in rows.columns:
+            rows = rows.withColumn("inserted_ts", ts_literal(datetime.now(timezone.utc)))
+        return super().prepared(rows)
+
     def partition_value(self) -> F.Column:
         return F.to_date("ts")
 
@@ -255,7 +270,7 @@ class ReportTable(VersionedTable):
         current = self.manifest()
         days = _days_between(start, end)
         inside = (F.col("ts") >= ts_literal(start)) & (F.col("ts") <= ts_literal(end))
-        rows = report.select(*REPORT_COLUMNS)
+        rows = self.prepared(report)
         kept = self._part_rows(current, days)
         if kept is not None:
             rows = rows.unionByName(kept.where(~inside))
@@ -282,7 +297,8 @@ def export_by_day(report: DataFrame, path: str, window: RunWindow | None = None)
     other days stay as they are.
     """
     seen = Observation(f"export_{uuid.uuid4().hex[:8]}")
-    days = report.withColumn("day", F.to_date("ts")).observe(seen, F.collect_set(F.col("day").cast("string")).alias("days"))
+    placed = report.withColumn("day", F.to_date("ts")).hint("rebalance", "day")
+    days = placed.observe(seen, F.collect_set(F.col("day").cast("string")).alias("days"))
     (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     if window is not None:
         exported = report.sparkSession.read.schema(days.schema).parquet(path).select(F.col("day").cast("string")).distinct()
