@@ -52,5 +52,5 @@ def test_matches_brute_force(spark, monkeypatch, limit):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
-    assert [tuple(r) for r in find_contamination(docs, items).collect()] == [(1, 2, 0, [], False)]
+    assert [tuple(r) for r in find_contamination(docs, items).drop("version").collect()] == [(1, 2, 0, [], False)]
     assert find_contamination(docs.limit(0), items).collect() == []

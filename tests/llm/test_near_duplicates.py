@@ -48,7 +48,7 @@ def test_matches_brute_force(spark):
             first[least[p]] = min(doc, first.get(least[p], doc))
     want = sorted(((d, f"{p:016x}", first.get(least[p])) for (d, _), p in zip(rows, prints)), key=repr)
     docs = spark.createDataFrame([(d, t, "x", 0) for d, t in rows], "doc_id long, text string, bits string, root int")
-    assert sorted((tuple(r) for r in nd.near_duplicates(docs.repartition(3)).collect()), key=repr) == want
+    assert sorted((tuple(r) for r in nd.near_duplicates(docs.repartition(3)).select("doc_id", "fingerprint", "component_id").collect()), key=repr) == want
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7])

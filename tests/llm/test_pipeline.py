@@ -13,6 +13,19 @@ def prose(pick, words):
     return " ".join("".join(pick.choice("ka lo mi ne ru ti so".split()) for _ in range(3)) for _ in range(words))
 
 
+def test_documents_without_an_id_or_with_a_shared_one_are_judged_by_their_text(spark, scratch):
+    pick = random.Random(5)
+    one, two, three, leaked = (prose(pick, 60) for _ in range(4))
+    rows = [(None, one), (None, one), (None, two), (1, three), (2, three), (2, leaked), (None, leaked), (2, prose(pick, 70))]
+    docs = spark.createDataFrame([(k, t, "aa", "s", len(t)) for k, t in rows], SCHEMA)
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    texts = sorted((r.doc_id or 0, r.text) for r in single.collect())
+    assert texts == sorted([(0, one), (0, two), (1, three), (2, leaked), (2, rows[-1][1])])
+    clean = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted((k or 0, t) for k, t in rows if leaked not in t)
+
+
 def test_every_stage_takes_effect(spark, scratch):
     pick = random.Random(12)
     texts = {k: prose(pick, 80) for k in range(20)}

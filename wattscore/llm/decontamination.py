@@ -31,7 +31,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     case.  A passage is ``window`` consecutive words of an item, or all words
     of a shorter item.  Returns ``doc_id``, ``n_words``, ``n_hit`` (words
     inside any passage found), ``items`` (sorted ids, as text, of the items
-    with passages in the document) and ``contaminated``.
+    with passages in the document), ``contaminated`` and ``version``, a hash
+    that tells apart texts with the same id.
 
     Null, empty and blank texts have no words and hit nothing, on either
     side.  Repeated rows and rows that share an id are judged one by one.
@@ -62,7 +63,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     hits = found.select("id", "version", covered.alias("n_hit"), "items")
     return known.select("doc_id", "id", "version", "n_words").join(hits, ["id", "version"], "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"), "version")
 
 
 def _words(text: str) -> Column:

@@ -96,7 +96,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and the component of every document."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

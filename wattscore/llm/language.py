@@ -73,16 +73,17 @@ def train(labelled: DataFrame) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.1) -> DataFrame:
-    """The language of every text: ``doc_id``, ``lang_pred``, ``score`` and ``ambiguous``.
+    """The language of every text: ``doc_id``, ``lang_pred``, ``score``, ``ambiguous`` and ``version``.
 
+    ``version`` is a hash that tells apart texts with the same id.
     ``score`` runs from 0 to 1.  ``ambiguous`` marks texts whose two best
     languages have scores within ``margin``.  A text that is null, empty or
     without letters is ``und`` with score 0, and so is every text if nothing
     was learned.  Ties go to the language that sorts first.
     """
     told = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _identify(batches, told.value, margin), "doc_id long, lang_pred string, score double, ambiguous boolean")
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        lambda batches: _identify(batches, told.value, margin), "doc_id long, lang_pred string, score double, ambiguous boolean, version long")
 
 
 def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -143,4 +144,4 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, margin: f
             scores = np.where(lettered, order[-1], 0.0)
             close = lettered & (order[-1] - order[-2] < margin)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "lang_pred": pa.array(names[best], pa.string()), "score": scores, "ambiguous": close})
+            "doc_id": batch["doc_id"], "lang_pred": pa.array(names[best], pa.string()), "score": scores, "ambiguous": close, "version": batch["version"]})

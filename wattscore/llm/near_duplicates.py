@@ -37,21 +37,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     """The fingerprint and the component of every document.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``fingerprint`` (16 hex
-    digits) and ``component_id``, the smallest id that links reach.  A to Z
+    digits), ``component_id``, the smallest id that links reach, ``version``, a
+    hash that tells apart texts with the same id, and ``component``, a number
+    that is the component's own even if no document in it has an id.  A to Z
     count as lower case.  A text of fewer than ``shingle`` words is hashed as
     a whole; null, empty and blank texts have fingerprint zero and are linked
     like any other.  Rows without an id have a component too, null if no
     linked document has an id.  Repeated rows come back as often as they are.
     """
-    marked = stored(docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _fingerprints(batches, shingle), "doc_id long, bits long"), "fingerprints")
+    marked = stored(docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        lambda batches: _fingerprints(batches, shingle), "doc_id long, version long, bits long"), "fingerprints")
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("least"))
     roots = component_roots(close_pairs(nodes.select("bits"), radius))
     placed = nodes.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
     names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = placed.join(names, "root").select("bits", "component_id")
+    members = placed.join(names, "root").select("bits", "component_id", F.col("root").alias("component"))
     return marked.join(members, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "version", "component")
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -65,7 +67,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
         stop = np.minimum(start + shingle, np.repeat(last, runs))
         text, digest = data.tobytes(), xxhash.xxh64_intdigest
         hashes = np.fromiter((digest(text[a:b], 42) for a, b in zip(places[start].tolist(), (places[stop] - 1).tolist())), np.uint64, len(start))
-        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "bits": _majority(hashes, ends).view(np.int64)})
+        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "version": batch["version"], "bits": _majority(hashes, ends).view(np.int64)})
 
 
 def _majority(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
