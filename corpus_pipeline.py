@@ -19,27 +19,39 @@ from wattscore.llm.storage import stored
 from wattscore.session import run_folder
 
 
-def _verdicts(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+#: Stands for a missing id in joins.
+NO_ID = -(1 << 63)
+
+
+def _judged(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and text are in ``verdicts`` (``left_semi``) or not (``left_anti``).
+
+    The text counts too, as documents may share an id or have none.
+    """
+    named = verdicts.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("judged_id"), F.col("version").alias("judged_version")).distinct()
+    same = (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("judged_id")) & (F.xxhash64("text") == F.col("judged_version"))
+    return docs.join(named.hint("shuffle_hash"), same, how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told; the model learns from the labelled documents."""
     model = train(docs.where(F.col("doc_id").isNotNull() & ~held_out()))
-    return _verdicts(docs, identify(docs, model).where(F.col("lang_pred") == UNDETERMINED))
+    return _judged(docs, identify(docs, model).where(F.col("lang_pred") == UNDETERMINED), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, that with the smallest id; those without an id come last."""
     found = stored(near_duplicates(docs, shingle=4, radius=4), "near-duplicates")
-    return _verdicts(docs, found.where("doc_id != component_id")).dropDuplicates(["doc_id"])
+    first = found.groupBy("component").agg(F.min_by(F.struct("doc_id", "version"), F.struct(F.isnull("doc_id"), "doc_id", "version")).alias("kept"))
+    kept = _judged(docs, first.select("kept.*"), "left_semi")
+    # What is still repeated are rows with the same id and text.
+    return kept.withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "version"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _verdicts(docs, found.where("contaminated"))
+    return _judged(docs, found.where("contaminated"), "left_anti")
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
