@@ -62,6 +62,18 @@ def test_bit_sliced_comparison_finds_every_close_pair(radius):
     assert roots.tolist() == [want[k] for k in range(len(bits))]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_shuffled_chains_stay_whole_across_machine_words(seed):
+    pick = np.random.default_rng(seed)
+    starts = pick.integers(0, 1 << 63, 4, dtype=np.uint64)
+    steps = np.array([(1 << k) - 1 for k in range(61)], np.uint64)
+    bits, chain = (starts[:, None] ^ steps).ravel(), np.repeat(np.arange(4), 61)
+    order = pick.permutation(len(bits))
+    roots = nd._spanned(bits[order], np.full(len(bits), len(bits)), 1)
+    first = [int(np.flatnonzero(chain[order] == k)[0]) for k in range(4)]
+    assert roots.tolist() == [first[k] for k in chain[order]]
+
+
 def test_any_close_pair_shares_a_bucket_for_every_corpus_size():
     pick = random.Random(1)
     for count in (10, 10**6, 10**9, 10**12):

@@ -153,16 +153,14 @@ def _spanned(bits: np.ndarray, ends: np.ndarray, radius: int) -> np.ndarray:
         for part in np.array_split(rows, -(-len(rows) // TILE)):
             a, b = _within(bits, planes, part, part // 64 + shift, ends[part], radius)
             while len(a):
-                low = np.minimum(roots[a], roots[b])
-                np.minimum.at(roots, roots[a], low)
-                np.minimum.at(roots, roots[b], low)
-                roots = roots[roots]
+                # Only roots get a new pointer: that of any other row is its one link to the rows merged before.
+                np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
                 open_ = roots[a] != roots[b]
                 a, b = a[open_], b[open_]
         shift += 1
         rows = rows[(rows // 64 + shift) * 64 < ends[rows]]
-    while (roots[roots] != roots).any():
-        roots = roots[roots]
     return roots
 
 
