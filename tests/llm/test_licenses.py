@@ -17,6 +17,21 @@ def test_finds_whole_and_changed_notices_only(spark):
     assert exact[8].first_word == 0 and exact[8].last_word == 4
 
 
+def test_finds_the_usual_wordings_of_common_licenses(spark):
+    told = {
+        "Licensed under the MIT License.": "MIT (named)", "It is available under the terms of the MIT license": "MIT (named)",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0 (named)", "Distributed under the BSD 3-Clause License.": "BSD-3-Clause (named)",
+        "Released under CC BY-SA 4.0.": "CC-BY-SA-4.0 (named)", "Licensed under the GNU GPL v2": "GPL-2.0 (named)",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0 (named)",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 (named)",
+        "Published under version 2.1 of the GNU Lesser General Public License": "LGPL-2.1 (named)",
+        "Released under the Apache License, Version 2.0": "Apache-2.0 (named)", "(c) The authors. All rights reserved.": "All rights reserved",
+        NOTICES["BSD-2-Clause"]: "BSD-2-Clause", NOTICES["BSD-3-Clause"]: "BSD-3-Clause", NOTICES["MPL-2.0"]: "MPL-2.0",
+        "They work under a professor of MIT and have rights.": None}
+    docs = spark.createDataFrame(list(enumerate(told)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(k, name) for k, name in enumerate(told.values()) if name]
+
+
 def test_alignment_keeps_order():
     assert align([1, 2, 3, 4, 5], [9, 2, 1, 3, 5, 4]) in ([(1, 1), (2, 3), (3, 5)], [(0, 2), (2, 3), (3, 5)], [(0, 2), (2, 3), (4, 4)], [(1, 1), (2, 3), (4, 4)])
     assert align([1, 2], []) == [] and align([7], [7]) == [(0, 0)]

@@ -19,32 +19,99 @@ from pyspark.sql import DataFrame
 
 from wattscore.llm.text_arrays import Words, chunks, lower_ascii
 
-#: Notices by SPDX identifier.
-NOTICES = {
+#: Whole notices by SPDX identifier.
+_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
         persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
         this permission notice shall be included in all copies or substantial portions of the Software.""",
-    "MIT (named)": "Released under the MIT License.",
+    "MIT-0": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
         with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
-    "Apache-2.0 (named)": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-        License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-        version.""",
-    "GPL-3.0 (named)": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-4.0 (named)": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0 (named)": "Licensed under CC BY-NC 4.0.",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+        accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and
+        transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software
+        is furnished to do so.""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+        it and redistribute it freely, subject to the following restrictions.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+        use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+        commercial or non-commercial, and by any means.""",
+}
+_TEXTS["BSD-3-Clause"] = _TEXTS["BSD-2-Clause"] + """ Neither the name of the copyright holder nor the names of its contributors may be
+    used to endorse or promote products derived from this software without specific prior written permission."""
+#: What short notices call a license.  A name without a version stands for any; where one with a version fits too, that one has more words.
+_NAMES = {
+    "MIT": ["MIT", "MIT License", "Expat License"],
+    "MIT-0": ["MIT-0", "MIT No Attribution License"],
+    "ISC": ["ISC", "ISC License"],
+    "0BSD": ["0BSD", "Zero-Clause BSD License"],
+    "BSD": ["BSD", "BSD License", "BSD-style License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD License", "New BSD License", "Modified BSD License", "Revised BSD License"],
+    "BSL-1.0": ["Boost License", "Boost Software License", "Boost Software License 1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "Creative Commons Zero"],
+    "OFL-1.1": ["SIL Open Font License", "SIL Open Font License 1.1"],
+    "Artistic-2.0": ["Artistic License 2.0"],
 }
+for _license, _versions, *_names in [
+        ("Apache", ["1.0", "1.1", "2.0"], "Apache", "Apache License", "Apache Software License"),
+        ("MPL", ["1.0", "1.1", "2.0"], "MPL", "Mozilla Public License"), ("EPL", ["1.0", "2.0"], "EPL", "Eclipse Public License"),
+        ("GPL", ["1.0", "2.0", "3.0"], "GPL", "GNU General Public License"), ("AGPL", ["3.0"], "AGPL", "GNU Affero General Public License"),
+        ("LGPL", ["2.0", "2.1", "3.0"], "LGPL", "GNU Lesser General Public License", "GNU Library General Public License")]:
+    _NAMES[_license] = _names
+    for _version in _versions:
+        _forms = dict.fromkeys([_version, _version.removesuffix(".0")])
+        _NAMES[f"{_license}-{_version}"] = [f"{n} {mark}{v}" for n in _names for v in _forms for mark in ("", "v")] + [
+            f"{_license}v{v}" for v in _forms] + [f"version {v} of the {n}" for n in _names for v in _forms]
+for _terms, _words in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version in ("", "1.0", "2.0", "2.5", "3.0", "4.0"):
+        _NAMES[f"CC-{_terms}-{_version}".strip("-")] = [f"CC {_terms} {_version}", f"Creative Commons {_words} {_version}"]
+for _license, _name, _version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                                  ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
+    _TEXTS[_license] = f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public
+        License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any
+        later version."""
+
+
+def _wordings(license: str, names: list[str]) -> tuple[str, ...]:
+    """The usual short notices; articles and "version" may stand between their words.
+
+    A lone word such as MIT names a license only where a verb says so.
+    """
+    verbs = ("", "licensed", "released", "distributed", "published", "available", "provided", "this work is licensed")
+    links = ("under", "under the terms of the")
+    return (f"SPDX-License-Identifier: {license}", *(f"{v} {link} {n}" for n in names for v in verbs for link in links if v or " " in n))
+
+
+#: One wording or several for each SPDX identifier; "(named)" marks notices that only name the license.
+NOTICES: dict[str, str | tuple[str, ...]] = {
+    **_TEXTS, **{f"{license} (named)": _wordings(license, names) for license, names in _NAMES.items()}, "All rights reserved": "All rights reserved."}
 #: Every byte but digits, ASCII letters and those of other characters parts words.
 _PARTS = np.array([not (b >= 0x80 or chr(b).isalnum()) for b in range(256)])
+#: Documents that are matched with all notices at once.
+_DOCS = 1000
 FOUND = "doc_id long, license string, coverage double, first_word long, last_word long"
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: float = 0.9) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTICES, least: float = 0.9) -> DataFrame:
     """A row for each document and notice with a coverage of at least ``least``.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``license``,
@@ -59,11 +126,12 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, least: flo
     return docs.select("doc_id", "text").mapInArrow(lambda batches: _scan(batches, notices, least), FOUND)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str], least: float) -> Iterator[pa.RecordBatch]:
-    told = Words(lower_ascii(pa.array(list(notices.values()), pa.string())), _PARTS)
+def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str | tuple[str, ...]], least: float) -> Iterator[pa.RecordBatch]:
+    wordings = [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    told = Words(lower_ascii(pa.array([text for _, text in wordings], pa.string())), _PARTS)
     vocabulary, numbers = np.unique(told.hashes(), return_inverse=True)
     lists = [numbers[a:b].tolist() for a, b in zip(told.first, told.first[1:])]
-    shares = np.array([np.bincount(words, minlength=len(vocabulary)) / max(1, len(words)) for words in lists])
+    shares = np.array([np.bincount(words, minlength=len(vocabulary)) / max(1, len(words)) for words in lists], np.float32)
     for batch in (part for whole in batches for part in chunks(whole)):
         words = Words(lower_ascii(batch["text"]), _PARTS)
         hashes = words.hashes()
@@ -74,7 +142,8 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str], least: flo
         present[words.text[known], number[known]] = True
         found: dict[int, list[tuple]] = {}
         # No alignment covers more of a notice than the words that the document has at all.
-        for doc, notice in np.argwhere(present @ shares.T >= least - 1e-9):
+        held = (np.argwhere(present[k:k + _DOCS] @ shares.T >= least - 1e-4) + [k, 0] for k in range(0, len(batch), _DOCS))
+        for doc, notice in (pair for part in held for pair in part):
             text = number[words.first[doc]:words.first[doc + 1]].tolist()
             pairs = best_alignment(lists[notice], text)
             if len(pairs) >= least * len(lists[notice]):
@@ -85,7 +154,7 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str], least: flo
             for place in sorted(places, reverse=True):
                 if all(place[4] < other[3] or other[4] < place[3] for other in kept):
                     kept.append(place)
-            rows += [(doc, list(notices)[-notice], coverage, first, last) for _, coverage, notice, first, last in kept]
+            rows += [(doc, wordings[-notice][0], coverage, first, last) for _, coverage, notice, first, last in kept]
         docs, names, coverage, first, last = zip(*rows) if rows else ((),) * 5
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"].take(pa.array(docs, pa.int64())), "license": pa.array(names, pa.string()),
@@ -101,10 +170,12 @@ def best_alignment(notice: list[int], text: list[int]) -> list[tuple[int, int]]:
     counts = Counter(text)
     rarest = min((w for w in notice if w in counts), key=lambda w: (counts[w], notice.count(w)))
     at, size = notice.index(rarest), len(notice)
+    # Room for words put in between, but not for a whole notice before this one.
+    room = min(size - 1, size // 4 + 2)
     best: list[tuple[int, int]] = []
     for place in (k for k, w in enumerate(text) if w == rarest):
-        low = max(0, place - at - size // 4)
-        part = text[low:place - at + size + size // 4]
+        low = max(0, place - at - room)
+        part = text[low:place - at + size + room]
         pairs = align(notice, part)
         if len(pairs) > len(best):
             best = [(a, b + low) for a, b in pairs]
