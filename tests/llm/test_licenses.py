@@ -32,6 +32,16 @@ def test_finds_the_usual_wordings_of_common_licenses(spark):
     assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(k, name) for k, name in enumerate(told.values()) if name]
 
 
+def test_finds_a_notice_without_one_of_its_words_that_stands_elsewhere(spark):
+    lacking = NOTICES["MIT"].replace("hereby ", "")
+    prose = "the work is in the park and under the tree this is general " * 30
+    words = [w for w in dict.fromkeys(NOTICES["MIT"].split()) if NOTICES["MIT"].split().count(w) == 1]
+    rows = [(0, f"We hereby begin. {prose} {lacking} {prose} {lacking[:200]}")]
+    rows += [(k, f"{w} {prose} {' '.join(v for v in NOTICES['MIT'].split() if v != w)}") for k, w in enumerate(words, 1)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, "MIT") for k in range(len(rows))]
+
+
 def test_alignment_keeps_order():
     assert align([1, 2, 3, 4, 5], [9, 2, 1, 3, 5, 4]) in ([(1, 1), (2, 3), (3, 5)], [(0, 2), (2, 3), (3, 5)], [(0, 2), (2, 3), (4, 4)], [(1, 1), (2, 3), (4, 4)])
     assert align([1, 2], []) == [] and align([7], [7]) == [(0, 0)]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -145,7 +146,7 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str | tuple[str,
         held = (np.argwhere(present[k:k + _DOCS] @ shares.T >= least - 1e-4) + [k, 0] for k in range(0, len(batch), _DOCS))
         for doc, notice in (pair for part in held for pair in part):
             text = number[words.first[doc]:words.first[doc + 1]].tolist()
-            pairs = best_alignment(lists[notice], text)
+            pairs = best_alignment(lists[notice], text, least)
             if len(pairs) >= least * len(lists[notice]):
                 found.setdefault(doc, []).append((len(pairs), len(pairs) / len(lists[notice]), -notice, pairs[0][1], pairs[-1][1]))
         rows = []
@@ -161,29 +162,42 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str | tuple[str,
             "coverage": pa.array(coverage, pa.float64()), "first_word": pa.array(first, pa.int64()), "last_word": pa.array(last, pa.int64())})
 
 
-def best_alignment(notice: list[int], text: list[int]) -> list[tuple[int, int]]:
-    """The alignment with the most pairs over the stretches of ``text`` that may hold the notice.
-
-    A word that the whole text repeats can still be unique near the notice, so
-    each stretch around the notice's rarest word is aligned by itself.
-    """
-    counts = Counter(text)
-    rarest = min((w for w in notice if w in counts), key=lambda w: (counts[w], notice.count(w)))
-    at, size = notice.index(rarest), len(notice)
-    # Room for words put in between, but not for a whole notice before this one.
-    room = min(size - 1, size // 4 + 2)
+def best_alignment(notice: list[int], text: list[int], least: float) -> list[tuple[int, int]]:
+    """The alignment with the most pairs over the stretches of ``text`` that may hold the notice."""
     best: list[tuple[int, int]] = []
-    for place in (k for k, w in enumerate(text) if w == rarest):
-        low = max(0, place - at - room)
-        part = text[low:place - at + size + room]
-        pairs = align(notice, part)
+    for low, high in _stretches(notice, np.array(text), least):
+        pairs = align(notice, text[low:high])
         if len(pairs) > len(best):
             best = [(a, b + low) for a, b in pairs]
-        if len(best) == size:
+        if len(best) == len(notice):
             break
     return best
 
 
+def _stretches(notice: list[int], text: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Where ``text`` may hold the notice.
+
+    A word that the whole text repeats can still be unique near the notice, so
+    each stretch is to be aligned by itself.  Stretches lie around the notice's
+    rarest words, so many of them that the least coverage cannot do without all.
+    """
+    size, counts, own = len(notice), np.bincount(text[text >= 0], minlength=max(notice) + 1), Counter(notice)
+    needed = max(1, ceil(least * size - 1e-9))
+    starts, spare = [], size - needed
+    for word in sorted(own, key=lambda w: counts[w]):
+        starts += [np.flatnonzero(text == word) - k for k, w in enumerate(notice) if w == word]
+        spare -= own[word]
+        if spare < 0:
+            break
+    start = np.unique(np.concatenate(starts))
+    # Room for words put in between, but not for a whole notice before this one.
+    room = min(size - 1, size // 4 + 2)
+    low, high = np.maximum(start - room, 0), np.minimum(start + size + room, len(text))
+    known = np.r_[0, np.cumsum(np.isin(text, notice))]
+    able = known[np.maximum(high, low)] - known[low] >= needed
+    return list(zip(low[able].tolist(), high[able].tolist()))
+
+
 def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Pairs of positions with equal words, rising in both lists; stretches still to align wait on a stack."""
     pairs, waiting = [], [(0, len(a), 0, len(b))]
