@@ -10,11 +10,11 @@ def test_finds_whole_and_changed_notices_only(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, license string")
     found = find_licenses(docs).collect()
     assert sorted(((r.doc_id, r.license) for r in found), key=repr) == sorted([
-        (1, "MIT"), (2, "MIT"), (8, "MIT (named)"), (9, "GPL-3.0 (named)"), (None, "ISC"), (9, "CC-BY-4.0 (named)")], key=repr)
+        (1, "MIT"), (2, "MIT"), *[(8, "MIT (named)")] * 3, (9, "GPL-3.0 (named)"), (None, "ISC"), (9, "CC-BY-4.0 (named)")], key=repr)
     exact = {r.doc_id: r for r in found}
     words = len(prose.split())
     assert exact[1].coverage == 1 and exact[1].first_word == words and 0.9 < exact[2].coverage < 1
-    assert exact[8].first_word == 0 and exact[8].last_word == 4
+    assert sorted((r.first_word, r.last_word) for r in found if r.doc_id == 8) == [(0, 4), (5, 9), (10, 14)]
 
 
 def test_finds_the_usual_wordings_of_common_licenses(spark):
@@ -42,6 +42,16 @@ def test_finds_a_notice_without_one_of_its_words_that_stands_elsewhere(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(k, "MIT") for k in range(len(rows))]
 
 
+def test_gives_every_place_of_every_notice(spark):
+    prose = " the work is in the park and under the tree this is general " * 3
+    texts = ["Licensed under CC BY-NC 4.0." + prose + "Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0.",
+             (NOTICES["MIT"] + " ") * 3 + prose + NOTICES["ISC"] + NOTICES["MIT"], "All rights reserved. " * 4]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[r.license for r in sorted(found, key=lambda r: r.first_word) if r.doc_id == k] for k in range(4)] == [
+        ["CC-BY-NC-4.0 (named)", "CC-BY-4.0 (named)"], ["CC-BY-NC-4.0 (named)", "CC-BY-4.0 (named)"],
+        ["MIT", "MIT", "MIT", "ISC", "MIT"], ["All rights reserved"] * 4]
+
+
 def test_alignment_keeps_order():
     assert align([1, 2, 3, 4, 5], [9, 2, 1, 3, 5, 4]) in ([(1, 1), (2, 3), (3, 5)], [(0, 2), (2, 3), (3, 5)], [(0, 2), (2, 3), (4, 4)], [(1, 1), (2, 3), (4, 4)])
     assert align([1, 2], []) == [] and align([7], [7]) == [(0, 0)]

@@ -113,13 +113,12 @@ FOUND = "doc_id long, license string, coverage double, first_word long, last_wor
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTICES, least: float = 0.9) -> DataFrame:
-    """A row for each document and notice with a coverage of at least ``least``.
+    """A row for each place in a document where a notice has a coverage of at least ``least``.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``license``,
     ``coverage``, and the positions of the first and last aligned word.
-    Case and punctuation do not count.  Where a document repeats a notice, the
-    place with the best coverage is given, the first of equal ones.  Of notices
-    that overlap, only the one with the most aligned words is given.
+    Case and punctuation do not count.  Of places that overlap, only the one
+    with the most aligned words is given.
 
     Null, empty and blank texts have no notices.  Repeated rows and rows
     without an id are scanned like others.
@@ -141,61 +140,99 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str | tuple[str,
         present = np.zeros((len(batch), len(vocabulary)), bool)
         known = number >= 0
         present[words.text[known], number[known]] = True
-        found: dict[int, list[tuple]] = {}
         # No alignment covers more of a notice than the words that the document has at all.
         held = (np.argwhere(present[k:k + _DOCS] @ shares.T >= least - 1e-4) + [k, 0] for k in range(0, len(batch), _DOCS))
-        for doc, notice in (pair for part in held for pair in part):
-            text = number[words.first[doc]:words.first[doc + 1]].tolist()
-            pairs = best_alignment(lists[notice], text, least)
-            if len(pairs) >= least * len(lists[notice]):
-                found.setdefault(doc, []).append((len(pairs), len(pairs) / len(lists[notice]), -notice, pairs[0][1], pairs[-1][1]))
+        able: dict[int, list[int]] = {}
+        for doc, notice in (pair for part in held for pair in part.tolist()):
+            able.setdefault(doc, []).append(notice)
         rows = []
-        for doc, places in found.items():
-            kept = []
-            for place in sorted(places, reverse=True):
-                if all(place[4] < other[3] or other[4] < place[3] for other in kept):
-                    kept.append(place)
-            rows += [(doc, wordings[-notice][0], coverage, first, last) for _, coverage, notice, first, last in kept]
+        for doc, some in able.items():
+            text = number[words.first[doc]:words.first[doc + 1]].tolist()
+            spots: dict[int, list[int]] = {}
+            for k, word in enumerate(text):
+                if word >= 0:
+                    spots.setdefault(word, []).append(k)
+            places = {(-count, -count / len(lists[k]), last - first, first, k) for k in some for count, first, last in find_places(lists[k], text, spots, least)}
+            rows += [(doc, wordings[k][0], -coverage, first, first + length) for _, coverage, length, first, k in _apart(places, len(text))]
         docs, names, coverage, first, last = zip(*rows) if rows else ((),) * 5
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"].take(pa.array(docs, pa.int64())), "license": pa.array(names, pa.string()),
             "coverage": pa.array(coverage, pa.float64()), "first_word": pa.array(first, pa.int64()), "last_word": pa.array(last, pa.int64())})
 
 
-def best_alignment(notice: list[int], text: list[int], least: float) -> list[tuple[int, int]]:
-    """The alignment with the most pairs over the stretches of ``text`` that may hold the notice."""
-    best: list[tuple[int, int]] = []
-    for low, high in _stretches(notice, np.array(text), least):
-        pairs = align(notice, text[low:high])
-        if len(pairs) > len(best):
-            best = [(a, b + low) for a, b in pairs]
-        if len(best) == len(notice):
-            break
-    return best
+def _apart(places: set[tuple], size: int) -> list[tuple]:
+    """The places that overlap none before them in sorted order, by where they begin."""
+    taken, kept = bytearray(size), []
+    for place in sorted(places):
+        first, end = place[3], place[3] + place[2] + 1
+        if taken.find(1, first, end) < 0:
+            taken[first:end] = b"\1" * (end - first)
+            kept.append(place)
+    return sorted(kept, key=lambda place: place[3])
 
 
-def _stretches(notice: list[int], text: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Where ``text`` may hold the notice.
+def find_places(notice: list[int], text: list[int], spots: dict[int, list[int]], least: float) -> Iterator[tuple[int, int, int]]:
+    """Every place with the least coverage: how many words are aligned, and where the first and the last are.
 
     A word that the whole text repeats can still be unique near the notice, so
-    each stretch is to be aligned by itself.  Stretches lie around the notice's
-    rarest words, so many of them that the least coverage cannot do without all.
+    each stretch that may hold the notice is aligned by itself.  Stretches lie
+    around the notice's rarest words, so many of them that the least coverage
+    cannot do without all.  Where every word is there in order, the nearest ones
+    are taken, which also parts copies that follow each other.  ``spots`` has
+    the positions of each word in ``text``.
     """
-    size, counts, own = len(notice), np.bincount(text[text >= 0], minlength=max(notice) + 1), Counter(notice)
+    size, own = len(notice), Counter(notice)
     needed = max(1, ceil(least * size - 1e-9))
-    starts, spare = [], size - needed
-    for word in sorted(own, key=lambda w: counts[w]):
-        starts += [np.flatnonzero(text == word) - k for k, w in enumerate(notice) if w == word]
+    anchors, spare, aligned = set(), size - needed, set()
+    for word in sorted(own, key=lambda w: len(spots.get(w, ()))):
+        anchors.update((at - k, k) for k, w in enumerate(notice) if w == word for at in spots.get(word, ()))
         spare -= own[word]
         if spare < 0:
             break
-    start = np.unique(np.concatenate(starts))
-    # Room for words put in between, but not for a whole notice before this one.
-    room = min(size - 1, size // 4 + 2)
-    low, high = np.maximum(start - room, 0), np.minimum(start + size + room, len(text))
-    known = np.r_[0, np.cumsum(np.isin(text, notice))]
-    able = known[np.maximum(high, low)] - known[low] >= needed
-    return list(zip(low[able].tolist(), high[able].tolist()))
+    room = size // 4 + 2  # for words put in between
+    for start, k in anchors:
+        low, high = max(0, start - room), min(len(text), max(0, start + size + room))
+        whole = _whole(notice, text, k, start + k, low, high)
+        if whole:
+            yield size, *whole
+        elif needed < size and start not in aligned:
+            aligned.add(start)
+            part = text[low:high]
+            pairs = align(notice, part) if sum(map(own.__contains__, part)) >= needed else []
+            if len(pairs) >= needed:
+                first, last = _tight([notice[k] for k, _ in pairs], part)
+                yield len(pairs), low + first, low + last
+
+
+def _whole(notice: list[int], text: list[int], k: int, at: int, low: int, high: int) -> tuple[int, int] | None:
+    """The first and the last place of all words of the notice, in order and next to its word ``k`` at ``at``."""
+    first = last = at
+    for word in notice[k + 1:]:
+        last += 1
+        while last < high and text[last] != word:
+            last += 1
+        if last >= high:
+            return None
+    for word in reversed(notice[:k]):
+        first -= 1
+        while first >= low and text[first] != word:
+            first -= 1
+        if first < low:
+            return None
+    return first, last
+
+
+def _tight(run: list[int], part: list[int]) -> tuple[int, int]:
+    """Where the run of words ends first in ``part``, and the last place where it can begin for that end."""
+    end = 0
+    for word in run:
+        end = part.index(word, end) + 1
+    first = end
+    for word in reversed(run):
+        first -= 1
+        while part[first] != word:
+            first -= 1
+    return first, end - 1
 
 
 def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
