@@ -30,6 +30,14 @@ def test_round_trip(spark, scratch):
     assert sorted(map(tuple, slim.collect()), key=repr) == sorted(((w[0], w[5]) for w in want), key=repr)
 
 
+def test_long_ids_stay_exact_next_to_nulls(spark, scratch):
+    first, text = (1 << 60) + 1, "x" * 2000
+    rows = [(first, "u", text), (first + 2, "u", text), (None, "u", text), (5, "u", "alone")]
+    files = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), "file://" + scratch)
+    found = {(r.page_id, r.refers_to) for r in warc.read_archives(files).collect()}
+    assert found == {(first, first + 2), (first + 2, None), (None, first + 2), (5, None)}
+
+
 def test_empty_table(spark, scratch):
     files = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), "file://" + scratch)
     assert warc.read_archives(files).collect() == []

@@ -15,11 +15,12 @@ import hashlib
 import re
 import uuid
 import zlib
+from collections import namedtuple
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, file_
     last = F.greatest(F.ceil(F.char_length("html") / CHUNK) - 1, F.lit(0)).cast("int")
     chunks = records.select("*", F.explode(F.sequence(F.lit(0), last)).alias("chunk")).select(
         "page_id", "url", "digest", "bytes", "refers_to", "chunk", F.substring("html", F.col("chunk") * CHUNK + 1, F.lit(CHUNK)).alias("text"))
-    return stored(chunks.mapInPandas(lambda batches: _write(batches, folder, file_bytes), MANIFEST), "archives")
+    return stored(chunks.mapInArrow(lambda batches: _write(batches, folder, file_bytes), MANIFEST), "archives")
 
 
 def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
@@ -68,21 +69,22 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     without data.
     """
     spread = files.select("file").repartition(max(1, files.count()), "file")
-    return spread.mapInPandas(lambda batches: _read(batches, payloads), CHUNKS)
+    return spread.mapInArrow(lambda batches: _read(batches, payloads), CHUNKS)
 
 
-def _write(batches: Iterator[pd.DataFrame], folder: str, file_bytes: int) -> Iterator[pd.DataFrame]:
+def _write(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
     store, root = fs.FileSystem.from_uri(folder)
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     out, name, records, packer = None, "", 0, None
     for batch in batches:
-        for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
+        kind = namedtuple("Chunk", batch.schema.names)
+        for row in (kind(*(value.as_py() for value in values)) for values in zip(*batch.columns)):
             if row.chunk == 0:
                 if packer:
                     out.write(packer.compress(b"\r\n\r\n") + packer.flush())
                 if out and out.tell() >= file_bytes:
                     out.close()
-                    yield pd.DataFrame({"file": [name], "records": [records]})
+                    yield _table([(name, records)], MANIFEST)
                     out = None
                 if not out:
                     store.create_dir(root, recursive=True)
@@ -96,7 +98,7 @@ def _write(batches: Iterator[pd.DataFrame], folder: str, file_bytes: int) -> Ite
     if out:
         out.write(packer.compress(b"\r\n\r\n") + packer.flush())
         out.close()
-        yield pd.DataFrame({"file": [name], "records": [records]})
+        yield _table([(name, records)], MANIFEST)
 
 
 def _header(row, now: str) -> bytes:
@@ -113,9 +115,8 @@ def _header(row, now: str) -> bytes:
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None) + "\r\n").encode() + HTTP
 
 
-def _read(batches: Iterator[pd.DataFrame], payloads: bool) -> Iterator[pd.DataFrame]:
-    columns = [part.split(" ")[0] for part in CHUNKS.split(", ")]
-    for name in (name for batch in batches for name in batch["file"]):
+def _read(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
         store, path = fs.FileSystem.from_uri(name)
         rows, held = [], 0
         with store.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as archive:
@@ -123,13 +124,16 @@ def _read(batches: Iterator[pd.DataFrame], payloads: bool) -> Iterator[pd.DataFr
                 rows.append(row)
                 held += len(row[-1] or b"") + 200
                 if held > 8 << 20:
-                    yield _table(rows, columns)
+                    yield _table(rows, CHUNKS)
                     rows, held = [], 0
-        yield _table(rows, columns)
+        yield _table(rows, CHUNKS)
 
 
-def _table(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+def _table(rows: list[tuple], columns: str) -> pa.RecordBatch:
+    """The rows with the types that ``columns`` names, so that long ids stay exact next to nulls."""
+    types = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}
+    schema = pa.schema([(name, types[kind]) for name, kind in (part.split(" ") for part in columns.split(", "))])
+    return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], field.type) for k, field in enumerate(schema)], schema=schema)
 
 
 def _records(archive: gzip.GzipFile, payloads: bool) -> Iterator[tuple]:
