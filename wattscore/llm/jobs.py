@@ -21,6 +21,7 @@ from wattscore.llm.packing import pack
 from wattscore.llm.repeats import remove_repeats
 from wattscore.llm.secret_scan import scan_documents
 from wattscore.llm.storage import stored
+from wattscore.llm.turn_repair import repair_turns
 from wattscore.llm.warc import read_archives, write_archives
 from wattscore.session import run_folder
 
@@ -76,6 +77,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                        F.char_length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars")
 
 
+def repaired_conversation_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired turns of all ``conversations``."""
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit(":"), t.text)), "\n")
+    return repair_turns(turns, conversations).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", F.sha2(told, 256).alias("repaired_sha256"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of at most 4096 tokens."""
     return pack(_table(spark, folder, "documents"), word_vocabulary())
