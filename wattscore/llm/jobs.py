@@ -18,6 +18,7 @@ from wattscore.llm.licenses import find_licenses
 from wattscore.llm.near_duplicates import near_duplicates
 from wattscore.llm.nearest import nearest_vectors
 from wattscore.llm.packing import pack
+from wattscore.llm.ranking import rank_documents
 from wattscore.llm.repeats import remove_repeats
 from wattscore.llm.secret_scan import scan_documents
 from wattscore.llm.storage import stored
@@ -107,6 +108,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
+def documents_for_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by its words."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in every document."""
     return find_licenses(_table(spark, folder, "documents"))
