@@ -15,9 +15,11 @@ from wattscore.llm.chat import format_conversations, read_conversations
 from wattscore.llm.decontamination import find_contamination
 from wattscore.llm.language import identify, train
 from wattscore.llm.licenses import find_licenses
+from wattscore.llm.main_text import extract_main_text, train as train_main_text
 from wattscore.llm.near_duplicates import near_duplicates
 from wattscore.llm.nearest import nearest_vectors
 from wattscore.llm.packing import pack
+from wattscore.llm.page_examples import example_pages
 from wattscore.llm.ranking import rank_documents
 from wattscore.llm.repeats import remove_repeats
 from wattscore.llm.secret_scan import scan_documents
@@ -67,6 +69,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(files, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, as learned from marked example pages."""
+    texts = extract_main_text(_table(spark, folder, "pages"), train_main_text(example_pages()))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Conversations formatted for training, written, read back and summed up in digests."""
     formatted = stored(format_conversations(turns), "conversations")
