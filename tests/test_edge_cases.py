@@ -14,7 +14,7 @@ DAY_WINDOW = RunWindow("2024-01-10 00:00:00", "2024-01-10 23:00:00", "2024-01-01
 
 
 def test_metered_slots_step_one_hour(spark):
-    # Q1: slot k of hour h lands at day + (h + k) hours.
+    # Slot k of hour h lands at day + (h + k) hours.
     docs = metered(spark, [(1, 1, 5, T0, T0, hours_of(lambda h: [1.0, 2.0, 3.0, 4.0] if h == 0 else [], 2))])
     got = sorted((r["ts"], r["value"]) for r in unpack.unpack_metered_readings(docs, None).collect())
     assert got == [(T0 + timedelta(hours=k), float(k + 1)) for k in range(4)]
@@ -29,7 +29,7 @@ def test_metered_since_excludes_null_change_time(spark):
 
 
 def test_hour_label_and_null_step(spark):
-    # Q2: 60-minute documents label 23:00 as hour 0; a null step gives a null label.
+    # 60-minute documents label 23:00 as hour 0; a null step gives a null label.
     docs = planned(spark, [(1, 1, 5, 9, T0, 60, 0, 0, hours_of(lambda h: [100.0])),
                            (2, 1, 6, 9, T0, None, 0, 0, hours_of(lambda h: [100.0]))])
     rows = {(r["meter_id"], r["ts"]): r["hour"] for r in availability.cutoff_calendar(docs, DAY_WINDOW).collect()}
@@ -52,6 +52,19 @@ def _one_meter(spark, event_rows, offset=0, lat=0):
     return docs, events(spark, event_rows), definitions(spark, [(50, 5, 11)])
 
 
+def test_tie_between_documents_of_one_hour(spark):
+    """The same revision wins in both documents; the higher offset counts, then the higher hour label."""
+    at = ts("2024-01-10 05:00:00")
+    revision = [(1, 50, 40.0, T0, ts("2024-01-10 23:00:00"), None, None, None, ts("2024-01-01 00:00:00"))]
+    row = lambda doc, step, offset: (doc, 1, 5, 9, T0, step, 0, offset, hours_of(lambda h: [100.0]))
+    for first, second, wanted in (
+            ((60, 0), (60, 3_600_000), (1.0, 6)), ((15, 3_600_000), (60, 0), (1.0, 5)), ((15, 0), (60, 0), (0.0, 6)), ((None, 0), (15, 0), (0.0, 5))):
+        for order in ((first, second), (second, first)):
+            docs = planned(spark, [row(k, *spine) for k, spine in enumerate(order)])
+            found = availability.availability_as_of(docs, events(spark, revision), definitions(spark, [(50, 5, 11)]), "da", 1, DAY_WINDOW)
+            assert [(r.value, r.offset_h, r.hour) for r in found.where(found.ts == at).collect()] == [(40.0, *wanted)]
+
+
 def test_interval_rule_boundaries(spark):
     # Lead-in is closed-open, tail open-closed, body closed on both ends; gaps match nothing.
     ref_from, ref_to = ts("2024-01-10 02:00:00"), ts("2024-01-10 20:00:00")
@@ -75,7 +88,7 @@ def test_interval_rule_boundaries(spark):
 
 
 def test_envelope_ignores_null_reference(spark):
-    # Q4: an event without a reference interval gets no envelope but still has its body.
+    # An event without a reference interval gets no envelope but still has its body.
     rows = [(1, 50, 10.0, ts("2024-01-10 05:00:00"), ts("2024-01-10 06:00:00"), None, ts("2024-01-10 20:00:00"),
              None, T0)]
     docs, ev, defs = _one_meter(spark, rows)
@@ -86,8 +99,8 @@ def test_envelope_ignores_null_reference(spark):
 
 
 def test_as_of_seconds_ties_and_null_value(spark):
-    # Q5: revisions are compared in whole seconds and ties go to the highest
-    # event id; Q6: a winning null value does not fall back to an older one.
+    # Revisions are compared in whole seconds and ties go to the highest
+    # event id; a winning null value does not fall back to an older one.
     vf, vt = ts("2024-01-09 00:00:00"), ts("2024-01-11 00:00:00")
     cut = ts("2024-01-09 00:00:00")  # da_1 with lat = offset = 0
     rows = [
@@ -107,7 +120,7 @@ def test_as_of_seconds_ties_and_null_value(spark):
 
 
 def test_bands_and_anchor(spark):
-    # Q7/Q8: local hours outside both bands have no anchor, so no availability row.
+    # Local hours outside both bands have no anchor, so no availability row.
     rows = [(1, 50, 30.0, ts("2024-01-09 00:00:00"), ts("2024-01-12 00:00:00"), None, None, None,
              ts("2024-01-01 00:00:00"))]
     docs, ev, defs = _one_meter(spark, rows, offset=-3 * 3_600_000)
@@ -117,14 +130,14 @@ def test_bands_and_anchor(spark):
 
 
 def test_grid_limit_all_null_hour_is_zero(spark):
-    # Q9: null slots are skipped and an all-null hour sums to 0, capping at 0.
+    # Null slots are skipped and an all-null hour sums to 0, capping at 0.
     docs = planned(spark, [(1, 1, 5, 10, T0, 60, 0, 0, hours_of(lambda h: [None, None] if h == 3 else [2.0, 3.0]))])
     got = {r["ts"].hour: r["grid_limit"] for r in assets.grid_limit(docs, DAY_WINDOW).collect()}
     assert got[3] == 0.0 and got[4] == 5.0
 
 
 def test_cap_keeps_null_and_caps_nan(spark):
-    # Q10: a null forecast stays null; NaN counts as larger than any limit.
+    # A null forecast stays null; NaN counts as larger than any limit.
     adjusted = spark.createDataFrame(
         [(1, T0, 1, 3, 1.0, None, float("nan"), 70.0, 30.0, 100.0, 100.0, 100.0, 100.0, 100.0)],
         "group_id bigint, ts timestamp_ntz, provider_id int, forecast_type int, forecast_baf double, "
@@ -140,7 +153,7 @@ def test_cap_keeps_null_and_caps_nan(spark):
 
 
 def test_capacity_counts_overlaps_twice_and_skips_open_end(spark):
-    # Q11: overlapping validity counts twice; an open end never matches.
+    # Overlapping validity counts twice; an open end never matches.
     docs = raw(spark, [(1, 1, 5, 16, T0, 60, hours_of(lambda h: [10.0])),
                        (2, 1, 6, 16, T0, 60, hours_of(lambda h: [7.0]))])
     v = validity(spark, [(5, ts("2024-01-01 00:00:00"), ts("2024-02-01 00:00:00")),
@@ -168,7 +181,7 @@ def scoring_schema():
 
 
 def test_duplicate_forecasts_collapse_in_report(spark):
-    # Q13: identical forecast rows give one report row; conflicting ones stay.
+    # Identical forecast rows give one report row; conflicting ones stay.
     inp = worked_example(spark)
     at = ts("2024-01-10 17:00:00")
     dup = forecasts(spark, [(1, at, 17, 1, 3, 55.0, 100.0, 90.0, 80.0, 70.0)] * 2
@@ -179,7 +192,7 @@ def test_duplicate_forecasts_collapse_in_report(spark):
 
 
 def test_virtual_meters_count_only_in_actual(spark):
-    # Q17: actual availability reads every meter id, the spine only real ones.
+    # Actual availability reads every meter id, the spine only real ones.
     docs = planned(spark, [(1, 1, -7, 9, T0, 60, 0, 0, hours_of(lambda h: [40.0])),
                            (2, 1, 5, 9, T0, 60, 0, 0, hours_of(lambda h: [80.0]))])
     got = {r["ts"].hour: r["value"] for r in availability.actual_availability(docs, DAY_WINDOW).collect()}
@@ -188,7 +201,7 @@ def test_virtual_meters_count_only_in_actual(spark):
 
 
 def test_window_is_closed_on_document_day(spark):
-    # Q18: a window starting mid-day drops that whole document day.
+    # A window starting mid-day drops that whole document day.
     docs = planned(spark, [(1, 1, 5, 9, T0, 60, 0, 0, hours_of(lambda h: [80.0]))])
     late = RunWindow("2024-01-10 06:00:00", "2024-01-11 00:00:00", None)
     assert availability.actual_availability(docs, late).count() == 0

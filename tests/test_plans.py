@@ -1,5 +1,7 @@
 """Plan shape of the report: no Python, no cartesian products, scans pruned."""
 
+import re
+
 from tests.factories import worked_example
 from tests.test_worked_example import WINDOW
 from wattscore.plans.report import accuracy_report
@@ -72,7 +74,9 @@ def test_hot_meter_day_is_split_and_nothing_is_ranked(spark, data_root):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert "SortMergeJoin(skew=true)" in plan
-    assert "Window" not in plan
+    # Windows look at the few document hours of one meter-hour, never at the changes of a series.
+    specs = re.findall(r"windowspecdefinition\(([^)]*)", plan)
+    assert all(re.match(r"group_id#\d+L?, meter_id#\d+L?, ts#\d+, specified", spec) for spec in specs), specs
 
 
 def test_analyses_evaluate_the_report_once(spark, data_root):

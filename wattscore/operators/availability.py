@@ -28,7 +28,7 @@ on hour buckets instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattscore.config import (
@@ -321,7 +321,7 @@ def _hour_span() -> tuple[F.Column, F.Column]:
 
 def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
                        window: RunWindow) -> DataFrame:
-    """Per meter-hour and visibility mask, the latest matching revision.
+    """Per spine hour and visibility mask, the latest matching revisions of each hour span.
 
     Revisions meet whole documents, not hours: both sides are exploded into
     the UTC days they reach (a few rows each) and joined on
@@ -369,12 +369,7 @@ def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, se
         "meter_id", "group_id", "mask", "order", "value", "offset_ms", ts.alias("ts"),
         F.hour(F.timestamp_add("MINUTE", F.col("slot_minutes"), ts)).alias("hour"),
     )
-    return hours.groupBy("meter_id", "ts", "group_id", "mask").agg(
-        F.max("order").alias("order"),
-        F.max_by("value", "order").alias("value"),
-        F.max_by("offset_ms", "order").alias("offset_ms"),
-        F.max_by("hour", "order").alias("hour"),
-    )
+    return hours
 
 
 def _actual_partials(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
@@ -383,31 +378,53 @@ def _actual_partials(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
         "group_id", "ts", F.col("act.s").alias("act_sum"), F.col("act.n").alias("act_cnt"))
 
 
+def _spine_rank() -> F.Column:
+    """A number that sorts the spine rows of one meter-hour by offset, then hour label, null lowest."""
+    offset = F.coalesce(F.col("offset_ms").cast("long"), F.lit(-(1 << 40)))
+    return offset * F.lit(32) + F.coalesce("hour", F.lit(-1))
+
+
+def _meter_views(revisions: DataFrame) -> DataFrame:
+    """The revision each meter-hour has in each of the twelve views.
+
+    One row per spine row, as ``order``, which is null unless this spine row
+    has the winning revision, and ``value``.  A meter-hour has several spine
+    rows if documents overlap; a revision that wins in several of them counts
+    in the one with the highest offset, then the highest hour label.
+    """
+    seen = {v: F.when(F.col("mask").bitwiseAND(F.lit(1 << i)) != 0, F.col("order")) for i, v in enumerate(VIEWS)}
+    # Dealt by meter-hour once: the aggregation and both windows keep to it.
+    rows = revisions.repartition("group_id", "meter_id", "ts").groupBy("group_id", "meter_id", "ts", "offset_ms", "hour").agg(
+        *[F.max(key).alias(f"key_{v}") for v, key in seen.items()],
+        *[F.max_by("value", key).alias(f"val_{v}") for v, key in seen.items()],
+    )
+    meter_hour = Window.partitionBy("group_id", "meter_id", "ts")
+    latest = rows.withColumns({f"top_{v}": F.max(f"key_{v}").over(meter_hour) for v in VIEWS})
+    wins = {v: F.when(F.col(f"key_{v}") == F.col(f"top_{v}"), _spine_rank()) for v in VIEWS}
+    ranked = latest.withColumns({f"top_{v}": F.max(rank).over(meter_hour) for v, rank in wins.items()})
+    return ranked.select(
+        "group_id", "ts", "offset_ms", "hour",
+        *[F.when(F.col(f"key_{v}").isNotNull(), F.col(f"top_{v}") == _spine_rank()).alias(f"won_{v}") for v in VIEWS],
+        *[f"val_{v}" for v in VIEWS],
+    )
+
+
 def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
                  window: RunWindow) -> DataFrame:
     """One row per (group_id, ts) with, for each of the twelve views, the mean
     winner value, the maximum offset and hour label of the winners and the
     number of meters with a winner; plus the slot sum and count behind the
     actual availability."""
-    per_mask = _visible_revisions(planned_doc, availability_event, series_definition, window)
-    aggs = []
-    for i, v in enumerate(VIEWS):
-        key = F.when((F.col("mask").bitwiseAND(F.lit(1 << i))) != 0, F.col("order"))
-        aggs += [
-            F.max(key).alias(f"key_{v}"),
-            F.max_by("value", key).alias(f"val_{v}"),
-            F.max_by("offset_ms", key).alias(f"off_{v}"),
-            F.max_by("hour", key).alias(f"hr_{v}"),
-        ]
-    per_meter = per_mask.groupBy("meter_id", "ts", "group_id").agg(*aggs).drop("meter_id")
+    per_meter = _meter_views(_visible_revisions(planned_doc, availability_event, series_definition, window))
     rows = per_meter.unionByName(_actual_partials(planned_doc, window), allowMissingColumns=True)
     aggs = [F.sum("act_sum").alias("act_sum"), F.sum("act_cnt").alias("act_cnt")]
     for v in VIEWS:
+        won = F.col(f"won_{v}")
         aggs += [
-            F.avg(f"val_{v}").alias(f"v_{v}"),
-            (F.max(f"off_{v}") / F.lit(float(MS_PER_HOUR))).alias(f"o_{v}"),
-            F.max(f"hr_{v}").alias(f"h_{v}"),
-            F.count(f"key_{v}").alias(f"n_{v}"),
+            F.avg(F.when(won, F.col(f"val_{v}"))).alias(f"v_{v}"),
+            (F.max(F.when(won, F.col("offset_ms"))) / F.lit(float(MS_PER_HOUR))).alias(f"o_{v}"),
+            F.max(F.when(won, F.col("hour"))).alias(f"h_{v}"),
+            F.count(F.when(won, F.lit(1))).alias(f"n_{v}"),
         ]
     return rows.groupBy("group_id", "ts").agg(*aggs)
 

@@ -55,7 +55,7 @@ SELECT group_id, ts, avg(value) AS value, max(offset_ms) / 3600000.0 AS offset_h
 FROM (
   SELECT *, row_number() OVER (PARTITION BY group_id, meter_id, ts
                                ORDER BY epoch_us(modified) // 1000000 DESC, event_id DESC,
-                                        hour DESC NULLS LAST, offset_ms DESC NULLS LAST) AS rn
+                                        offset_ms DESC NULLS LAST, hour DESC NULLS LAST) AS rn
   FROM matches
   WHERE modified IS NOT NULL AND epoch_us(modified) // 1000000 <= epoch_us({view}) // 1000000
 ) WHERE rn = 1
