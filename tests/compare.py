@@ -9,7 +9,7 @@ import duckdb
 
 PROJECT_TABLES = (
     "meter", "meter_validity", "series_definition", "availability_event", "planned_doc",
-    "raw_series_doc", "metered_doc", "forecast", "accuracy_published",
+    "raw_series_doc", "metered_doc", "forecast", "forecast_delivery", "accuracy_published",
 )
 
 

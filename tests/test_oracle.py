@@ -4,13 +4,26 @@ import pytest
 
 from tests.compare import diff_rows, duck_rows, spark_rows
 from wattscore import jobs
-from wattscore.operators import analytics_sql, assets_sql, availability_sql, quality_sql, scoring_sql, unpack_sql
+from wattscore.operators import (
+    analytics_sql, assets_sql, availability_sql, completeness_sql, deliveries_sql, plan_log_sql, quality_sql, scoring_sql,
+    skill_sql, unpack_sql,
+)
 from wattscore.plans import report_sql
 
 CASES = {
     "accuracy_report": scoring_sql.ACCURACY_REPORT_SQL,
     "forecast_errors": scoring_sql.FORECAST_ERRORS_SQL,
     "accuracy_report_full_refresh": scoring_sql.ACCURACY_REPORT_FULL_REFRESH_SQL,
+    "forecast_as_known": deliveries_sql.FORECAST_AS_KNOWN_SQL,
+    "accuracy_as_known": scoring_sql.ACCURACY_AS_KNOWN_SQL,
+    "plan_history": plan_log_sql.PLAN_HISTORY_SQL,
+    "outage_compliance": plan_log_sql.OUTAGE_COMPLIANCE_SQL,
+    "metered_completeness": completeness_sql.METERED_COMPLETENESS_SQL,
+    "metered_settlement": completeness_sql.METERED_SETTLEMENT_SQL,
+    "error_attribution": skill_sql.ERROR_ATTRIBUTION_SQL,
+    "persistence_skill": skill_sql.PERSISTENCE_SKILL_SQL,
+    "forecast_bands": skill_sql.FORECAST_BANDS_SQL,
+    "portfolio_netting": skill_sql.PORTFOLIO_NETTING_SQL,
     "forecast_window": scoring_sql.FORECAST_WINDOW_SQL,
     "adjust_forecasts": scoring_sql.ADJUST_FORECASTS_SQL,
     "cap_forecasts": scoring_sql.CAP_FORECASTS_SQL,
@@ -41,7 +54,8 @@ CASES = {
 # The dirty copy exercises the null, repeat and tie rules on the core chain.
 ODD_CASES = ("accuracy_report", "availability_by_horizon", "match_events", "group_capacity", "grid_limit",
              "metered_output", "validate_day_documents", "duplicate_forecasts", "event_quality_issues",
-             "meter_validity_intervals", "overlapping_validity")
+             "meter_validity_intervals", "overlapping_validity", "forecast_as_known", "accuracy_as_known", "plan_history",
+             "outage_compliance", "metered_completeness", "metered_settlement")
 
 
 def _check(spark, folder, name):

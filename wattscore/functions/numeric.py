@@ -25,6 +25,12 @@ def cap_at(value, limit) -> Column:
     return F.when(value > limit, limit).otherwise(value)
 
 
+def finite(c) -> Column:
+    """Whether a double is a number, so neither null nor NaN nor infinite."""
+    c = _col(c)
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+
+
 def safe_ratio(num, den) -> Column:
     """``num / den``, null when ``den`` is null or zero."""
     return F.try_divide(_col(num), _col(den))

@@ -8,10 +8,12 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattscore.config import DEFAULT_AS_OF, DEFAULT_WINDOW, RunWindow
-from wattscore.operators import analytics, assets, availability, quality, scoring, unpack
+from wattscore.config import ADJUSTED_HORIZONS, DEFAULT_AS_OF, DEFAULT_WINDOW, RunWindow
+from wattscore.operators import analytics, assets, availability, completeness, deliveries, plan_log, quality, scoring, skill, unpack
 from wattscore.plans import report as report_plan
 from wattscore.plans.publish import export_by_day, restatement_diff
 from wattscore.session import run_folder, stored
@@ -36,6 +38,18 @@ def accuracy_report_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root, DEFAULT_WINDOW.with_since(None))
 
 
+def forecast_as_known(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return deliveries.forecast_as_known(t.forecast_delivery, t.values("planned_doc"))
+
+
+def accuracy_as_known(spark: SparkSession, root: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The report with each forecast as it was known at its horizon's cutoff."""
+    t = Tables(spark, root)
+    known = deliveries.known_forecasts(t.forecast_delivery, t.values("planned_doc"), window)
+    return report_plan.accuracy_report(replace(_inputs(spark, root), forecast=known), window)
+
+
 def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
     return report_plan.report_stages(_inputs(spark, root)).errors
 
@@ -121,6 +135,17 @@ def meter_plan_as_of(spark: SparkSession, root: str) -> DataFrame:
     return analytics.meter_plan_as_of(t.availability_event, t.series_definition, DEFAULT_AS_OF)
 
 
+def plan_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return plan_log.plan_history(t.availability_event, t.series_definition)
+
+
+def outage_compliance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    plan = analytics.meter_plan_as_of(t.availability_event, t.series_definition, "9999-12-31 23:59:59")
+    return plan_log.outage_compliance(plan, t.values("metered_doc"), t.values("raw_series_doc"))
+
+
 def planned_unavailability(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     plan = analytics.meter_plan_as_of(t.availability_event, t.series_definition, DEFAULT_AS_OF)
@@ -163,6 +188,16 @@ def meter_hourly_output(spark: SparkSession, root: str) -> DataFrame:
     return assets.meter_hourly_output(t.values("metered_doc"), t.meter)
 
 
+def metered_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return completeness.metered_completeness(t.values("metered_doc"), t.meter, t.meter_validity, t.values("raw_series_doc"))
+
+
+def metered_settlement(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return completeness.metered_settlement(t.values("metered_doc"), t.meter)
+
+
 def capacity_factor_hourly(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return analytics.capacity_factor_hourly(
@@ -287,6 +322,32 @@ def output_regression(spark: SparkSession, root: str) -> DataFrame:
     return analytics.output_regression(_report(spark, root))
 
 
+def error_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    docs = t.values("planned_doc")
+    plan = availability.availability_by_horizon(docs, t.availability_event, t.series_definition)
+    adjusted = scoring.adjust_forecasts(scoring.forecast_window(t.forecast), plan, keep=ADJUSTED_HORIZONS)
+    return skill.error_attribution(adjusted, assets.grid_limit(docs), assets.metered_output(t.values("metered_doc"), t.meter))
+
+
+def persistence_skill(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    report = accuracy_as_known(spark, root, DEFAULT_WINDOW.with_since(None))
+    return skill.persistence_skill(report, assets.metered_output(t.values("metered_doc"), t.meter, None))
+
+
+def forecast_combination(spark: SparkSession, root: str) -> DataFrame:
+    return skill.forecast_combination(accuracy_as_known(spark, root))
+
+
+def forecast_bands(spark: SparkSession, root: str) -> DataFrame:
+    return skill.forecast_bands(accuracy_report_full_refresh(spark, root))
+
+
+def portfolio_netting(spark: SparkSession, root: str) -> DataFrame:
+    return skill.portfolio_netting(accuracy_report_full_refresh(spark, root), Tables(spark, root).meter)
+
+
 # --------------------------------------------------------------- streaming
 def stream_metered_output(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)

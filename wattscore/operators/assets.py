@@ -56,43 +56,53 @@ def meter_capacity_hourly(raw_series_doc: DataFrame, window: RunWindow = DEFAULT
         "group_id", "meter_id", "series_type", "ts").agg(F.max("value").alias("value"))
 
 
-def _meter_capacity(raw_series_doc: DataFrame, window: RunWindow) -> DataFrame:
+def _meter_capacity(raw_series_doc: DataFrame, window: RunWindow, *keep: str) -> DataFrame:
     docs = docs_in_window(raw_series_doc, window, TYPE_CAPACITY_DOC, real_meters=True)
-    hours = explode_hours(docs, "group_id", "meter_id", "series_type", "slot_minutes")
+    hours = explode_hours(docs, "group_id", "meter_id", "series_type", "slot_minutes", *keep)
     return hours.where(
         F.col("slot_minutes").isNotNull() & (F.size("slots") > 0)
     ).select(
-        "group_id", "meter_id", "series_type",
+        "group_id", "meter_id", "series_type", *keep,
         F.col("hour_ts").alias("ts"),
         F.array_max("slots.value").alias("value"),
     )
 
 
+def validity_steps(meter_validity: DataFrame) -> DataFrame:
+    """One row per meter with the times at which its number of valid rows changes.
+
+    ``steps`` lists each time and the change.  Rows with a null bound or
+    without any duration count nowhere.  However far an interval reaches it
+    has two ends, and a join on the meter replaces one on ranges.
+    """
+    ends = F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("rows")), F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("rows")))
+    return (
+        meter_validity.where(F.col("valid_from") < F.col("valid_to")).select("meter_id", F.inline(ends))
+        .groupBy("meter_id", "at").agg(F.sum("rows").alias("rows")).where(F.col("rows") != 0)
+        .groupBy("meter_id").agg(F.collect_list(F.struct("at", "rows")).alias("steps"))
+    )
+
+
+def valid_rows(ts) -> F.Column:
+    """How many validity rows cover ``ts``, from the ``steps`` of its meter."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.aggregate("steps", F.lit(0).cast("long"), lambda rows, step: rows + F.when(step["at"] <= ts, step["rows"]).otherwise(0))
+
+
 def group_capacity(raw_series_doc: DataFrame, meter_validity: DataFrame,
                    window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Installed capacity per group and hour, counting each meter once per
     validity row with ``valid_from <= ts < valid_to`` (open ends never match).
 
-    The per-meter maximum and the group sum share one shuffle: rows are
-    hash-partitioned on the group-hour, which also clusters every meter-hour.
+    Documents meet the validity of their meter before they are spread over
+    hours, and hours without validity go no further.
     """
+    docs = raw_series_doc.join(validity_steps(meter_validity), "meter_id", "inner")
     per_meter = (
-        _meter_capacity(raw_series_doc, window)
-        .repartition("group_id", "ts")
-        .groupBy("group_id", "ts", "meter_id", "series_type")
-        .agg(F.max("value").alias("value"))
-    )
-    validity = meter_validity.where(
-        F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull()
-    ).select(F.col("meter_id").alias("v_meter_id"), "valid_from", "valid_to")
-    paired = per_meter.join(
-        validity,
-        (per_meter["meter_id"] == validity["v_meter_id"])
-        & (per_meter["ts"] >= validity["valid_from"])
-        & (per_meter["ts"] < validity["valid_to"]),
-        "inner",
+        _meter_capacity(docs, window, "steps").withColumn("rows", valid_rows("ts")).where(F.col("rows") > 0)
+        .groupBy("group_id", "ts", "meter_id", "series_type").agg(F.max("value").alias("value"), F.max("rows").alias("rows"))
     )
-    return paired.groupBy("group_id", "ts").agg(F.sum("value").alias("capacity"))
+    return per_meter.groupBy("group_id", "ts").agg(F.sum(F.col("value") * F.col("rows")).alias("capacity"))
 
 
 def grid_limit(planned_doc: DataFrame, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -31,13 +31,14 @@ def forecast_window(forecast: DataFrame, window: RunWindow = DEFAULT_WINDOW) ->
     ).select(*FORECAST_COLUMNS)
 
 
-def adjust_forecasts(forecasts: DataFrame, availability: DataFrame) -> DataFrame:
+def adjust_forecasts(forecasts: DataFrame, availability: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scale P50 forecasts (type 3) by the availability known at each horizon
     and pass already-adjusted P50 forecasts (type 6) through.
 
     ``availability`` is ``availability_by_horizon``; missing or NaN
     availability counts as 100 %.  A null scaled value falls back to the raw
-    forecast.  Other forecast types are dropped.
+    forecast.  Other forecast types are dropped.  ``keep`` names columns of
+    ``forecasts`` that stay as they are, such as the raw values.
     """
     rows = forecasts.where(F.col("forecast_type").isin(FORECAST_P50, FORECAST_P50_ADJUSTED)).join(
         availability, ["group_id", "ts"], "left_outer")
@@ -56,6 +57,7 @@ def adjust_forecasts(forecasts: DataFrame, availability: DataFrame) -> DataFrame
         F.col("baf").alias("forecast_baf"),
         *out,
         *AVAILABILITY_COLUMNS,
+        *keep,
     )
 
 

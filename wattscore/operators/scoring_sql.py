@@ -8,6 +8,7 @@ from wattscore.operators.assets_sql import (
     METERED_CTES,
 )
 from wattscore.operators.availability_sql import AVAILABILITY_CTES
+from wattscore.operators.deliveries_sql import KNOWN_CTE, KNOWN_FORECAST_CTE
 from wattscore.operators.unpack_sql import CAPACITY_SLOTS_CTE, GRID_SLOTS_CTE
 
 FORECAST_WINDOW_CTE = ("forecast_window", """
@@ -80,9 +81,14 @@ CAP_FORECASTS_SQL = with_ctes(
 FORECAST_ERRORS_SQL = with_ctes(SCORING_CTES, "SELECT * FROM errors")
 ACCURACY_REPORT_SQL = with_ctes(REPORT_CTES, "SELECT * FROM report")
 
-# A full refresh counts every metered document, whatever its change time.
-_ALL_METERED = [
-    (name, body.replace("d.last_modified >= {since} AND ", "")) if name == "metered_readings" else (name, body)
-    for name, body in REPORT_CTES
-]
-ACCURACY_REPORT_FULL_REFRESH_SQL = with_ctes(_ALL_METERED, "SELECT * FROM report")
+
+def all_metered(ctes: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The statement with every metered document counted, whatever its change time."""
+    return [(name, body.replace("d.last_modified >= {since} AND ", "") if name == "metered_readings" else body) for name, body in ctes]
+
+
+ACCURACY_REPORT_FULL_REFRESH_SQL = with_ctes(all_metered(REPORT_CTES), "SELECT * FROM report")
+
+# The report over the forecasts as known at each cutoff.
+AS_KNOWN_CTES = [KNOWN_CTE, KNOWN_FORECAST_CTE, *REPORT_CTES]
+ACCURACY_AS_KNOWN_SQL = with_ctes(AS_KNOWN_CTES, "SELECT * FROM report")

@@ -67,6 +67,16 @@ FORECAST = T.StructType([
     T.StructField("i4", T.DoubleType()),
 ])
 
+FORECAST_DELIVERY = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("group_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("provider_id", T.IntegerType()),
+    T.StructField("forecast_type", T.IntegerType()),
+    T.StructField("delivered", T.TimestampNTZType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 METER = T.StructType([
     T.StructField("meter_id", T.LongType()),
     T.StructField("group_id", T.LongType()),
@@ -119,6 +129,7 @@ TABLES = {
     "raw_series_doc": RAW_SERIES_DOC,
     "metered_doc": METERED_DOC,
     "forecast": FORECAST,
+    "forecast_delivery": FORECAST_DELIVERY,
     "accuracy_published": REPORT,
 }
 

@@ -13,6 +13,7 @@ TABLE_NAMES = (
     "raw_series_doc",
     "metered_doc",
     "forecast",
+    "forecast_delivery",
     "accuracy_published",
 )
 
