@@ -102,55 +102,30 @@ DOCUMENT_SOURCES = {
 }
 
 
-def _touched_span(batch: DataFrame, kind: str, start: str, end: str):
-    """First and last UTC day a micro-batch of one input touches inside the
-    run window, or None.  Only two dates reach the driver."""
-    from wattscore.functions.time import ts_literal
-
-    if kind == "metered_doc":
-        hours = unpack_metered_readings(batch, None).select(F.col("ts").alias("lo"), F.col("ts").alias("hi"))
-    elif kind == "forecast":
-        hours = batch.select(F.col("ts").alias("lo"), F.col("ts").alias("hi"))
-    elif kind == "availability_event":
-        # A revision can change every hour of its reference interval.
-        hours = batch.select(F.least("valid_from", "ref_from").alias("lo"),
-                             F.greatest("valid_to", "ref_to").alias("hi"))
-    else:
-        raise ValueError(f"no refresh rule for {kind!r}")
-    bounds = hours.where(F.col("hi") >= ts_literal(start)).where(F.col("lo") <= ts_literal(end)).agg(
-        F.min(F.to_date(F.greatest("lo", ts_literal(start)))).alias("lo"),
-        F.max(F.to_date(F.least("hi", ts_literal(end)))).alias("hi"),
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return None
-    return bounds["lo"], bounds["hi"]
-
-
 def start_report_refresh(stream: DataFrame, kind: str, inputs, table, window: RunWindow = DEFAULT_WINDOW):
     """Keep the published report current as one input streams in.
 
     ``kind`` names the streamed input (``metered_doc``, ``forecast`` or
-    ``availability_event``).  Every micro-batch finds the UTC days it can
-    change inside the run window, recomputes the report for that span from
+    ``availability_event``).  Every micro-batch finds the groups and days it
+    can change inside the run window, recomputes the report for these from
     all inputs as they are then (``inputs`` is a function that reads them, so
-    files that landed since the start count too) and restates the span in one atomic commit.
-    Replaying a batch restates the same span with the same rows, so restarts
+    files that landed since the start count too) and replaces them in one atomic commit.
+    Replaying a batch restates the same days with the same rows, so restarts
     are safe; one query per input, each with its own checkpoint.
     """
-    from datetime import datetime, time, timedelta
-
-    from wattscore.plans.publish import publish_report
-
-    start, end = str(window.start), str(window.end)
+    from wattscore.plans import changed_days
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        span = _touched_span(batch, kind, start, end)
-        if span is None:
-            return
-        lo = max(datetime.combine(span[0], time()), datetime.fromisoformat(start))
-        hi = min(datetime.combine(span[1], time()) + timedelta(hours=23), datetime.fromisoformat(end))
-        # Documents may start before the hours they cover, so they are read from the whole window.
-        publish_report(table, inputs(), RunWindow(lo.isoformat(sep=" "), hi.isoformat(sep=" "), None, start, end))
-
+        now = inputs()
+        if kind == "metered_doc":
+            days = changed_days.days_of_documents(batch, now.meter)
+        elif kind == "forecast":
+            days = changed_days.days_of_forecasts(batch)
+        else:
+            days = changed_days.days_of_revisions(batch, now.series_definition, now.planned_doc, window)
+        changed_days.restate_days(table, now, days, window)
+
+    if kind not in ("metered_doc", "forecast", "availability_event"):
+        raise ValueError(f"no refresh rule for {kind!r}")
     return (stream.writeStream.option("checkpointLocation", f"{table.root}/_stream_checkpoint/{kind}")
             .foreachBatch(refresh))
