@@ -4,8 +4,9 @@ import json
 from dataclasses import replace
 from datetime import timedelta
 
-from tests.factories import T0, forecasts, hours_of, metered, planned, worked_example
+from tests.factories import T0, forecasts, hours_of, metered, planned, ts, validity, worked_example
 from wattscore.config import RunWindow
+from wattscore.operators import quality
 from wattscore.operators.analytics import forecast_coverage
 from wattscore.plans.publish import ReportTable, publish_report
 from wattscore.plans.report import report_stages, stage_counts
@@ -41,3 +42,11 @@ def test_documents_with_bad_dates_are_rejected_as_they_are(spark, scratch):
     read = read_json_documents(spark, scratch + "/in", reject_path=scratch + "/rejected")
     assert [r.doc_id for r in read.collect()] == [1]
     assert {r.value for r in spark.read.text(scratch + "/rejected").collect()} == {lines[0], "{"}
+
+
+def test_far_ends_of_validity_cost_no_rows(spark):
+    """An end in the year 9999 is no longer to list than the starts of its meter reach."""
+    rows = validity(spark, [(1, ts("2024-01-01 00:00:00"), ts("9999-12-31 00:00:00")), (1, ts("2024-03-01 00:00:00"), ts("2024-04-01 00:00:00")),
+                            (2, ts("1900-01-01 00:00:00"), ts("9999-12-31 00:00:00")), (2, None, ts("9999-12-31 00:00:00"))])
+    pairs = quality.overlapping_validity(rows, bucket_days=1)
+    assert [tuple(r) for r in pairs.collect()] == [(1, ts("2024-03-01 00:00:00"), ts("2024-04-01 00:00:00"))]

@@ -13,7 +13,7 @@ import json
 from wattscore import jobs
 from wattscore.config import DEFAULT_WINDOW, RunWindow
 from wattscore.plans.publish import ReportTable, publish_report
-from wattscore.plans.report import ReportInputs
+from wattscore.plans.report import ReportInputs, observed_counts, report_stages
 from wattscore.session import build_session
 
 
@@ -34,7 +34,12 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
-    if args.command == "run":
+    if args.command == "run" and args.job == "accuracy_report":
+        inputs, observed = ReportInputs.from_folder(spark, args.tables), {}
+        stages = report_stages(inputs, observe=observed)
+        stages.report.write.mode("overwrite").parquet(args.out)
+        print(json.dumps({"stage_rows": observed_counts(stages, observed)}))
+    elif args.command == "run":
         getattr(jobs, args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
     else:
         window = RunWindow(args.start, args.end, args.since)

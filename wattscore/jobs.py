@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattscore.config import ADJUSTED_HORIZONS, DEFAULT_AS_OF, DEFAULT_WINDOW, RunWindow
 from wattscore.operators import analytics, assets, availability, completeness, deliveries, plan_log, quality, scoring, skill, unpack
@@ -30,8 +31,13 @@ def _report(spark: SparkSession, root: str, window: RunWindow = DEFAULT_WINDOW)
 
 
 # ------------------------------------------------------------------ report
-def accuracy_report(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root)
+def accuracy_report(spark: SparkSession, root: str, observed: dict | None = None) -> DataFrame:
+    """The report of the default window.
+
+    Its evaluation also counts the rows of every stage; ``observed`` takes
+    the counters, by stage.
+    """
+    return report_plan.report_stages(_inputs(spark, root), observe={} if observed is None else observed).report
 
 
 def accuracy_report_full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -212,19 +218,16 @@ def grid_cap_loss(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- quality
 def validate_day_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Verdicts of every document; valid documents are written to a clean
-    table, failing ones with their reason to a quarantine table, and the
-    counts per source and reason next to them."""
+    """Verdicts of every document; the documents are written apart by their
+    outcome, failing ones with their reason, and the counts per source and
+    reason next to them."""
     t = Tables(spark, root)
     base = run_folder(spark, "validate_day_documents")
-    counts = None
-    for source, has_step in (("planned_doc", True), ("raw_series_doc", True), ("metered_doc", False)):
-        docs = getattr(t, source)
-        per_reason = quality.route_documents(
-            docs, source, has_step, f"{base}/clean/{source}", f"{base}/quarantine/{source}")
-        counts = per_reason if counts is None else counts.unionByName(per_reason)
-    counts.write.mode("overwrite").parquet(f"{base}/counts")
-    return quality.validate_day_documents(t.values("planned_doc"), t.values("raw_series_doc"), t.values("metered_doc"))
+    verdicts = [quality.route_documents(getattr(t, source), source, has_step, f"{base}/{source}")
+                for source, has_step in (("planned_doc", True), ("raw_series_doc", True), ("metered_doc", False))]
+    every = verdicts[0].unionByName(verdicts[1]).unionByName(verdicts[2])
+    every.groupBy("source", "reason").agg(F.count("*").alias("documents")).write.parquet(f"{base}/counts")
+    return every
 
 
 def latest_document_per_key(spark: SparkSession, root: str) -> DataFrame:

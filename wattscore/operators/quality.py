@@ -67,13 +67,18 @@ def validate_day_documents(planned_doc: DataFrame, raw_series_doc: DataFrame,
     )
 
 
-def route_documents(docs: DataFrame, source: str, has_step: bool, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid documents of one table to ``clean_path`` and failing ones,
-    with their reason, to ``quarantine_path``; return counts per reason."""
-    tagged = docs.withColumn("reason", document_reason(has_step))
-    tagged.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(clean_path)
-    tagged.where("reason IS NOT NULL").write.mode("overwrite").parquet(quarantine_path)
-    return document_verdicts(docs, source, has_step).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("documents"))
+def route_documents(docs: DataFrame, source: str, has_step: bool, path: str) -> DataFrame:
+    """Write the documents of one table below ``path``, apart by ``outcome``:
+    ``clean``, or ``quarantine`` with the reason.  Return their verdicts.
+
+    The nested documents are read once; the verdicts come from what was written.
+    """
+    reason = F.col("reason")
+    tagged = docs.withColumn("reason", document_reason(has_step)).withColumn(
+        "outcome", F.when(reason.isNull(), "clean").otherwise("quarantine"))
+    tagged.write.partitionBy("outcome").parquet(path)
+    written = docs.sparkSession.read.schema("doc_id long, reason string, outcome string").parquet(path)
+    return written.select(F.lit(source).alias("source"), "doc_id", reason.isNull().alias("valid"), "reason")
 
 
 def _latest_slot_modified() -> F.Column:
@@ -170,9 +175,10 @@ def overlapping_validity(meter_validity: DataFrame, bucket_days: int = OVERLAP_B
     Identical rows are first counted, so repeats cost nothing extra: two
     copies of a row give one pair, and two distinct rows with ``a`` and ``b``
     copies give ``a * b`` pairs.  Distinct rows are paired through a
-    time-bucketed equi-join: each range is listed in every bucket it spans,
-    and meets the ranges starting in that bucket, so only ranges sharing a
-    bucket are ever compared.
+    time-bucketed equi-join: each range is listed in every bucket it spans
+    until the last start of its meter, and meets the ranges starting in that
+    bucket, so only ranges sharing a bucket are ever compared and an end in
+    the far future costs nothing.
     """
     bucket_us = bucket_days * 24 * MICROS_PER_HOUR
     rows = (
@@ -181,10 +187,11 @@ def overlapping_validity(meter_validity: DataFrame, bucket_days: int = OVERLAP_B
         .groupBy("meter_id", "valid_from", "valid_to").agg(F.count(F.lit(1)).alias("copies"))
     )
     first = F.floor(epoch_micros("valid_from") / F.lit(bucket_us)).cast("long")
-    last = F.floor((epoch_micros("valid_to") - F.lit(1)) / F.lit(bucket_us)).cast("long")
-    spans = rows.select(
+    last = F.floor((F.least(epoch_micros("valid_to") - F.lit(1), epoch_micros("last_start"))) / F.lit(bucket_us)).cast("long")
+    last_starts = rows.groupBy("meter_id").agg(F.max("valid_from").alias("last_start"))
+    spans = rows.join(last_starts, "meter_id").select(
         "meter_id", F.col("valid_from").alias("a_from"), F.col("valid_to").alias("a_to"),
-        F.col("copies").alias("a_copies"), F.explode(F.sequence(first, last)).alias("bucket"))
+        F.col("copies").alias("a_copies"), F.explode(F.sequence(first, F.greatest(first, last))).alias("bucket"))
     starts = rows.select(
         "meter_id", F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to"),
         F.col("copies").alias("b_copies"), first.alias("bucket"))

@@ -12,6 +12,8 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Documents written apart by outcome need no sort first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.ui.enabled": "false",
 }
 
