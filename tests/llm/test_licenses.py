@@ -59,3 +59,13 @@ def test_alignment_keeps_order():
 
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_other_words_may_stand_in_between(spark):
+    words = NOTICES["MIT"].split()
+    padded = " ".join(w + " indeed" * (k % 2) for k, w in enumerate(words))
+    far = "Licensed under " + "this and that " * 40 + "the terms of the MIT License."
+    rows = [(1, "Licensed under the permissive and very widely used terms of the MIT License."), (2, padded), (3, far)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.license, r.coverage) for r in find_licenses(docs).collect()) == [(1, "MIT (named)", 1.0), (2, "MIT", 1.0)]
+    assert {r.doc_id for r in find_licenses(docs, spread=None).collect()} == {1, 2, 3}

@@ -112,7 +112,7 @@ _DOCS = 1000
 FOUND = "doc_id long, license string, coverage double, first_word long, last_word long"
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTICES, least: float = 0.9) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTICES, least: float = 0.9, spread: float | None = 1.0) -> DataFrame:
     """A row for each place in a document where a notice has a coverage of at least ``least``.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``license``,
@@ -120,13 +120,17 @@ def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] = N
     Case and punctuation do not count.  Of places that overlap, only the one
     with the most aligned words is given.
 
+    Other words may stand between those of a notice: up to ``spread`` times
+    its length, and two more, on either side of each aligned word.  Without a
+    limit, None, words of short notices are also found pages apart.
+
     Null, empty and blank texts have no notices.  Repeated rows and rows
     without an id are scanned like others.
     """
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: _scan(batches, notices, least), FOUND)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _scan(batches, notices, least, spread), FOUND)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str | tuple[str, ...]], least: float) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str | tuple[str, ...]], least: float, spread: float | None) -> Iterator[pa.RecordBatch]:
     wordings = [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
     told = Words(lower_ascii(pa.array([text for _, text in wordings], pa.string())), _PARTS)
     vocabulary, numbers = np.unique(told.hashes(), return_inverse=True)
@@ -152,7 +156,7 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str | tuple[str,
             for k, word in enumerate(text):
                 if word >= 0:
                     spots.setdefault(word, []).append(k)
-            places = {(-count, -count / len(lists[k]), last - first, first, k) for k in some for count, first, last in find_places(lists[k], text, spots, least)}
+            places = {(-count, -count / len(lists[k]), last - first, first, k) for k in some for count, first, last in find_places(lists[k], text, spots, least, spread)}
             rows += [(doc, wordings[k][0], -coverage, first, first + length) for _, coverage, length, first, k in _apart(places, len(text))]
         docs, names, coverage, first, last = zip(*rows) if rows else ((),) * 5
         yield pa.RecordBatch.from_pydict({
@@ -171,7 +175,7 @@ def _apart(places: set[tuple], size: int) -> list[tuple]:
     return sorted(kept, key=lambda place: place[3])
 
 
-def find_places(notice: list[int], text: list[int], spots: dict[int, list[int]], least: float) -> Iterator[tuple[int, int, int]]:
+def find_places(notice: list[int], text: list[int], spots: dict[int, list[int]], least: float, spread: float | None) -> Iterator[tuple[int, int, int]]:
     """Every place with the least coverage: how many words are aligned, and where the first and the last are.
 
     A word that the whole text repeats can still be unique near the notice, so
@@ -189,7 +193,7 @@ def find_places(notice: list[int], text: list[int], spots: dict[int, list[int]],
         spare -= own[word]
         if spare < 0:
             break
-    room = size // 4 + 2  # for words put in between
+    room = len(text) if spread is None else int(size * spread) + 2  # for words put in between
     for start, k in anchors:
         low, high = max(0, start - room), min(len(text), max(0, start + size + room))
         whole = _whole(notice, text, k, start + k, low, high)
