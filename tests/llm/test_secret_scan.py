@@ -24,7 +24,7 @@ def test_matches_plain_search_and_masks(spark, scratch):
     pick = random.Random(2)
     rows = [(k, "".join(pick.choice(PARTS) for _ in range(pick.randrange(25)))) for k in range(250)]
     rows += [rows[3], (400, rows[4][1]), (None, rows[5][1]), (None, None), (401, None), (402, ""), (403, "x " * 50000 + "secret=abcdefghijklmnop")]
-    docs = spark.createDataFrame([(d, t, "b", 1) for d, t in rows], "doc_id long, text string, blob string, spans int")
+    docs = spark.createDataFrame([(d, t, "b", 1) for d, t in rows], "doc_id long, text string, blob string, spans int").withColumn("masked", F.lit(2)).withColumn("doc", F.lit(3))
     got = sorted(((r.doc_id, [tuple(s) for s in r.spans]) for r in scan_documents(docs, scratch + "/a").collect()), key=repr)
     assert got == sorted(((d, expected(t)) for d, t in rows), key=repr)
     masked = {(r.doc_id, r.text) for r in mask_secrets(docs, scratch + "/b").collect()}
@@ -49,5 +49,12 @@ def test_second_run_scans_only_new_texts_and_rules(spark, scratch):
     assert {tuple(r.rules) for r in added.collect()} == {(rules[-1].version,)} and added.count() == 3
 
 
+def test_texts_that_stand_twice_in_the_ledger(spark, scratch):
+    docs = spark.createDataFrame([(1, "secret=aaaaaaaaaaaaaaa"), (2, "nothing")], "doc_id long, text string")
+    once = scan_documents(docs, scratch).collect()
+    spark.createDataFrame(spark.read.parquet(scratch).collect(), secret_scan.LEDGER).write.mode("append").parquet(scratch)
+    assert sorted(scan_documents(docs, scratch).collect()) == sorted(once)
+
+
 def test_empty_table(spark, scratch):
     assert scan_documents(spark.createDataFrame([], "doc_id long, text string"), scratch).collect() == []

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,8 @@ def scan_documents(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
 
     A null text counts as empty.  Repeated rows, ids that are null or shared,
     and texts without findings all come back, with an empty list if nothing
-    was found.
+    was found.  An empty table gives no rows.  A text that stands in the
+    ledger twice, as two runs at once may leave it, has each span once.
     """
     spark = docs.sparkSession
     named = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", F.unhex(F.sha2("text", 256)))
@@ -72,7 +74,7 @@ def scan_documents(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
     found.dropDuplicates(["blob"]).write.mode("append").parquet(ledger)
     order = F.create_map(*(F.lit(x) for k, r in enumerate(rules) for x in (r.version, k)))
     kinds = F.create_map(*(F.lit(x) for r in rules for x in (r.version, r.kind)))
-    current = F.filter(F.flatten(F.collect_list("spans")), lambda s: F.array_contains(versions, s.rule))
+    current = F.filter(F.array_distinct(F.flatten(F.collect_list("spans"))), lambda s: F.array_contains(versions, s.rule))
     sorted_ = F.array_sort(F.transform(current, lambda s: F.struct(s.start.alias("start"), order[s.rule].alias("order"), s.end.alias("end"), kinds[s.rule].alias("rule"))))
     spans = F.transform(sorted_, lambda s: F.struct(s.start.alias("start"), s.rule.alias("rule"), s.end.alias("end")))
     findings = _read(spark, ledger).where(F.size("spans") > 0).groupBy("blob").agg(spans.alias("spans"))
@@ -81,20 +83,33 @@ def scan_documents(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
 
 
 def mask_secrets(docs: DataFrame, ledger: str, mask: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; rows and columns stay as they are."""
+    """``docs`` with every secret in ``text`` replaced by ``mask``.
+
+    Takes ``doc_id``, ``text`` and any other columns.  Of overlapping secrets
+    the first has the mask and the rest goes with it.  All rows and other
+    columns stay as they are, null and empty texts too; an empty table stays empty.
+    """
     found = scan_documents(docs, ledger, rules).where(F.size("spans") > 0).select(F.col("blob").alias("found_blob"), "spans").dropDuplicates(["found_blob"])
-    blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    marked = docs.select(F.struct("*").alias("doc"), "text").join(found.hint("shuffle_hash"), blob == F.col("found_blob"), "left")
-    # Overlapping spans are cut where the one before them ends.
-    pieces = F.aggregate(
-        "spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")),
-        lambda done, s: F.struct(
-            F.greatest(done.at, s.end).alias("at"),
-            F.when(s.start < done.at, done.text).otherwise(
-                F.concat(done.text, F.substring(F.col("text"), (done.at + 1).cast("int"), (s.start - done.at).cast("int")), F.lit(mask))).alias("text")),
-        lambda done: F.concat(done.text, F.substring(F.col("text"), (done.at + 1).cast("int"), F.char_length("text"))))
-    return marked.select("doc.*", F.when(F.col("spans").isNull(), F.col("text")).otherwise(pieces).alias("masked")).select(
-        *(F.col("masked").alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    marked = docs.select(F.struct("*").alias("doc"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("doc_blob")).join(
+        found.hint("shuffle_hash"), F.col("doc_blob") == F.col("found_blob"), "left")
+
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None else _masked(text, a, b, mask) for text, a, b in zip(texts, starts, ends)], dtype=object)
+
+    # Only texts with secrets go to Python.
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(
+        masked(F.when(F.col("spans").isNotNull(), F.col("doc.text")), "spans.start", "spans.end"))
+    return marked.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+
+
+def _masked(text: str, starts: Iterable[int], ends: Iterable[int], mask: str) -> str:
+    pieces, at = [], 0
+    for start, end in zip(starts, ends):
+        if start >= at:
+            pieces += text[at:start], mask
+        at = max(at, end)
+    return "".join(pieces) + text[at:]
 
 
 def _read(spark: SparkSession, ledger: str) -> DataFrame:
