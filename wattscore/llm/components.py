@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattscore.llm.storage import stored
+from wattscore.session import stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _least(links: DataFrame) -> DataFrame:
-    """The smallest node among each node and its neighbours."""
-    return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    """The smallest node among each node and its neighbours, dealt out so that a join with a hub can be split."""
+    return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")).repartition("a")
 
 
 def _signature(links: DataFrame) -> tuple:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscore.llm.components import component_roots
-from wattscore.llm.storage import stored
+from wattscore.session import stored
 from wattscore.llm.text_arrays import Words, chunks, lower_ascii
 
 #: Fingerprints of one bucket that one task compares; larger buckets are dealt out as pairs of tiles.
@@ -50,7 +50,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("least"))
     roots = component_roots(close_pairs(nodes.select("bits"), radius))
     placed = nodes.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
-    names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
+    # Dealt out again after the sum, so that Spark can split a component with very many fingerprints in the join.
+    names = placed.groupBy("root").agg(F.min("least").alias("component_id")).repartition("root")
     members = placed.join(names, "root").select("bits", "component_id", F.col("root").alias("component"))
     return marked.join(members, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "version", "component")
