@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattscore.llm.storage import stored
+from wattscore.session import stored
 
 #: Characters in a chunk on its way to an archive, and bytes in one that is read.
 CHUNK = 1 << 16
@@ -53,9 +53,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, file_
     revisit = F.col("origin").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("origin"))
     records = named.join(origins, "digest", "left").select(
         "page_id", "url", "digest", "bytes", F.when(revisit, F.col("origin")).alias("refers_to"), F.when(revisit, "").otherwise(F.col("html")).alias("html"))
-    last = F.greatest(F.ceil(F.char_length("html") / CHUNK) - 1, F.lit(0)).cast("int")
+    last = F.greatest(F.ceil(F.octet_length("html") / CHUNK) - 1, F.lit(0)).cast("int")
     chunks = records.select("*", F.explode(F.sequence(F.lit(0), last)).alias("chunk")).select(
-        "page_id", "url", "digest", "bytes", "refers_to", "chunk", F.substring("html", F.col("chunk") * CHUNK + 1, F.lit(CHUNK)).alias("text"))
+        "page_id", "url", "digest", "bytes", "refers_to", "chunk", F.substring(F.col("html").cast("binary"), F.col("chunk") * CHUNK + 1, F.lit(CHUNK)).alias("data"))
     return stored(chunks.mapInArrow(lambda batches: _write(batches, folder, file_bytes), MANIFEST), "archives")
 
 
@@ -94,7 +94,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int) -> I
                 records += 1
                 packer = zlib.compressobj(1, zlib.DEFLATED, 31)
                 out.write(packer.compress(_header(row, now)))
-            out.write(packer.compress(row.text.encode()))
+            out.write(packer.compress(row.data))
     if out:
         out.write(packer.compress(b"\r\n\r\n") + packer.flush())
         out.close()
