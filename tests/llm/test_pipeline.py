@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wattscore.llm.storage import stored
+from wattscore.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -45,3 +45,22 @@ def test_every_stage_takes_effect(spark, scratch):
     assert docs.where("doc_id != 24").where(F.col("n_chars") != F.length("text")).count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), scratch).collect() == []
+
+
+def test_other_columns_stay_whatever_their_names(spark, scratch):
+    pick = random.Random(9)
+    spark.createDataFrame([(1, prose(pick, 12))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(k, prose(pick, 50), None if k % 2 else "aa", k, f"m{k}", [k], -k, "d") for k in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, version long, masked string, spans array<long>, id long, doc string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, scratch), "tests")
+        assert sorted(docs.collect()) == sorted((*r[:2], "aa", *r[3:]) for r in rows)
+
+
+def test_language_stage_stores_what_it_finds(spark, scratch):
+    pick = random.Random(3)
+    other = lambda n: " ".join(pick.choice(["schung", "eitver", "unger"]) for _ in range(n))
+    rows = [(k, (prose if k % 2 else lambda _, n: other(n))(pick, 40), "aa" if k % 2 else "bb", "s", 1) for k in range(60)]
+    rows += [(100, prose(pick, 40), "bb", "s", 1), (101, other(40), None, "s", 1), (102, "12", "aa", "s", 1), (103, None, "aa", "s", 1)]
+    found = {r.doc_id: r.lang for r in corpus_pipeline.store_languages(spark, spark.createDataFrame(rows, SCHEMA), scratch).collect()}
+    assert found == {k: lang for k, _, lang, *_ in rows[:60]} | {100: "aa", 101: "bb"}

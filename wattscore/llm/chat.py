@@ -63,15 +63,18 @@ def format_conversations(turns: DataFrame, trained: str = "assistant") -> DataFr
     return laid.select("conv_id", F.array_join("pieces.text", "").alias("formatted"), mask.alias("loss_mask"))
 
 
-def read_conversations(formatted: DataFrame) -> DataFrame:
-    """Turns and trained texts back from formatted text: ``conv_id``, ``turns`` (role and text) and ``trained``, texts."""
+def read_conversations(formatted: DataFrame, *keep: str) -> DataFrame:
+    """Turns and trained texts back from formatted text: ``conv_id``, ``turns`` (role and text) and ``trained``, texts.
+
+    ``keep`` names further columns to return.  A null text gives null turns; an empty table gives no rows.
+    """
     blocks = F.slice(F.split("formatted", r"<\|start\|>"), 2, F.length("formatted"))
     turns = F.flatten(F.transform(blocks, lambda b: F.transform(
         F.split(F.element_at(F.split(F.regexp_replace(b, r"<\|end\|>$", ""), r"<\|message\|>"), 2), r"<\|next\|>"),
         lambda text: F.struct(unescape(F.element_at(F.split(b, r"<\|message\|>"), 1)).alias("role"), unescape(text).alias("text")))))
     whole = F.col("formatted").cast("binary")
     trained = F.transform("loss_mask", lambda m: unescape(F.substring(whole, (m.start + 1).cast("int"), m.length.cast("int")).cast("string")))
-    return formatted.select("conv_id", turns.alias("turns"), trained.alias("trained"))
+    return formatted.select("conv_id", turns.alias("turns"), trained.alias("trained"), *keep)
 
 
 def _piece(text: Column, loss: Column) -> Column:

@@ -23,10 +23,9 @@ from wattscore.llm.page_examples import example_pages
 from wattscore.llm.ranking import rank_documents
 from wattscore.llm.repeats import remove_repeats
 from wattscore.llm.secret_scan import scan_documents
-from wattscore.llm.storage import stored
 from wattscore.llm.turn_repair import repair_turns
 from wattscore.llm.warc import read_archives, write_archives
-from wattscore.session import run_folder
+from wattscore.session import run_folder, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,9 +42,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts, places and a digest of the secrets in every document."""
-    found = scan_documents(_table(spark, folder, "documents"), run_folder(spark, "secret-ledger"))
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Counts, places and a digest of the secrets in every document.
+
+    Runs that name the same ``ledger`` folder scan only what is new; without one all texts are scanned.
+    """
+    found = scan_documents(_table(spark, folder, "documents"), ledger or run_folder(spark, "secret-ledger"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s.rule == kind)).cast("long").alias(f"n_{kind}")
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s.rule, s.start, s.end)), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
@@ -77,9 +79,8 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Conversations formatted for training, written, read back and summed up in digests."""
-    formatted = stored(format_conversations(turns), "conversations")
-    read = read_conversations(formatted.select("conv_id", "formatted", "loss_mask")).join(
-        formatted.select(F.col("conv_id").alias("conv"), F.char_length("formatted").cast("long").alias("formatted_chars")), F.col("conv_id").eqNullSafe(F.col("conv")))
+    formatted = stored(format_conversations(turns), "conversations").withColumn("formatted_chars", F.char_length("formatted").cast("long"))
+    read = read_conversations(formatted, "formatted_chars")
     told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     trained = F.array_join("trained", "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),

@@ -86,6 +86,16 @@ def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.1) -> Data
         lambda batches: _identify(batches, told.value, margin), "doc_id long, lang_pred string, score double, ambiguous boolean, version long")
 
 
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with the language found in ``text`` as ``lang``, in place of the given one; all other columns stay."""
+    told = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(F.struct("*").alias("doc"), F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("version"), "text")
+    found = rows.mapInArrow(
+        lambda batches: _identify(batches, told.value, 0.0, "doc"),
+        f"doc_id long, lang_pred string, score double, ambiguous boolean, version long, doc {docs.schema.simpleString()}")
+    return found.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
+
+
 def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of 3-gram buckets and the text each comes from."""
     data, bounds = utf8(lower_ascii(column))
@@ -121,7 +131,7 @@ def _rows(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(gram), pa.string()), "gram": gram.astype(np.int32), "n": row[gram]})
 
 
-def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, margin: float) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, margin: float, *keep: str) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in chunks(whole)):
         count = len(batch)
         sums, grams = np.zeros((len(model.weights), count)), np.zeros(count)
@@ -144,4 +154,5 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, margin: f
             scores = np.where(lettered, order[-1], 0.0)
             close = lettered & (order[-1] - order[-2] < margin)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "lang_pred": pa.array(names[best], pa.string()), "score": scores, "ambiguous": close, "version": batch["version"]})
+            "doc_id": batch["doc_id"], "lang_pred": pa.array(names[best], pa.string()), "score": scores, "ambiguous": close, "version": batch["version"],
+            **{name: batch[name] for name in keep}})
