@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattscore.session import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -77,8 +79,8 @@ def scan_documents(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
     current = F.filter(F.array_distinct(F.flatten(F.collect_list("spans"))), lambda s: F.array_contains(versions, s.rule))
     sorted_ = F.array_sort(F.transform(current, lambda s: F.struct(s.start.alias("start"), order[s.rule].alias("order"), s.end.alias("end"), kinds[s.rule].alias("rule"))))
     spans = F.transform(sorted_, lambda s: F.struct(s.start.alias("start"), s.rule.alias("rule"), s.end.alias("end")))
-    # Dealt out again, so that Spark can split the join where very many documents share a text.
-    findings = _read(spark, ledger).where(F.size("spans") > 0).groupBy("blob").agg(spans.alias("spans")).repartition("blob")
+    # Written first: Spark splits a join where very many documents share a text only if no sum is part of it.
+    findings = stored(_read(spark, ledger).where(F.size("spans") > 0).groupBy("blob").agg(spans.alias("spans")), "findings")
     return named.select("doc_id", "blob").join(findings, "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
 
