@@ -31,7 +31,9 @@ from wattscore.llm.text_arrays import Words, chunks, mix, text_column
 #: Difference covers by period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 NO_ID = -(1 << 63)
-_BLOCKS = pa.schema([("bucket", pa.int64()), ("told", pa.bool_()), ("docs", pa.binary()), ("keys", pa.binary())])
+#: Bytes of text whose keys one task holds.
+BUCKET_BYTES = 128 << 20
+_BLOCKS = pa.schema([("bucket", pa.int32()), ("told", pa.bool_()), ("docs", pa.binary()), ("keys", pa.binary())])
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -48,10 +50,12 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     are compared by 64-bit hashes.
     """
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
-    near = _keys_of_several(texts.select("key", "text"), lambda words, hashes, _: _anchors(words, hashes, window), later=False)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    near = _keys_of_several(texts.select("key", "text"), lambda words, hashes, _: _anchors(words, hashes, window), buckets, later=False)
     # Both joins read the same columns of the texts, so Spark shuffles them once for both.
     around = texts.join(near.hint("shuffle_hash"), "key").select("doc_id", "key", "text", "known")
-    repeated = _keys_of_several(around, lambda words, hashes, batch: _extended(words, hashes, batch, window), later=True)
+    repeated = _keys_of_several(around, lambda words, hashes, batch: _extended(words, hashes, batch, window), buckets, later=True)
     return texts.join(repeated.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "known").mapInArrow(
         lambda batches: _without_repeats(batches, window),
         "doc_id long, n_words long, n_removed long, text string")
@@ -85,12 +89,12 @@ def _known(text: np.ndarray, keys: np.ndarray, batch: pa.RecordBatch) -> np.ndar
     return np.isin(keys ^ mix(text.astype(np.uint64)), told ^ mix(owners.astype(np.uint64)))
 
 
-def _keys_of_several(texts: DataFrame, extract, later: bool) -> DataFrame:
+def _keys_of_several(texts: DataFrame, extract, buckets: int, later: bool) -> DataFrame:
     """For each document the keys that other documents have too: ``key``, ``known`` array.
 
-    With ``later`` the document with the smallest id is not told of its keys.
+    Each of the ``buckets`` is a task of its own.  With ``later`` the document
+    with the smallest id is not told of its keys.
     """
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in chunks(whole)):
@@ -120,9 +124,9 @@ def _keys_of_several(texts: DataFrame, extract, later: bool) -> DataFrame:
         return pa.table({"key": docs[first], "known": pa.ListArray.from_arrays(pa.array(np.r_[first, len(docs)], pa.int32()), pa.array(keys))})
 
     # Keys travel in blocks, to a bucket of keys and then to one of documents, not as a row for each.
-    columns = "bucket long, told boolean, docs binary, keys binary"
-    asked = texts.mapInArrow(blocks, columns)
-    return asked.groupBy("bucket").applyInArrow(answers, columns).groupBy("bucket").applyInArrow(lists, "key long, known array<long>")
+    columns = "bucket int, told boolean, docs binary, keys binary"
+    dealt = lambda rows: rows.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+    return dealt(dealt(texts.mapInArrow(blocks, columns)).applyInArrow(answers, columns)).applyInArrow(lists, "key long, known array<long>")
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -151,7 +155,7 @@ def _by_bucket(docs: np.ndarray, keys: np.ndarray, bucket: np.ndarray, told: boo
     cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
     pieces = list(zip(cuts[:-1], cuts[1:]))
     yield pa.RecordBatch.from_pydict({
-        "bucket": bucket[cuts[:-1]], "told": np.full(len(pieces), told),
+        "bucket": bucket[cuts[:-1]].astype(np.int32), "told": np.full(len(pieces), told),
         "docs": pa.array([docs[a:b].tobytes() for a, b in pieces], pa.binary()),
         "keys": pa.array([keys[a:b].tobytes() for a, b in pieces], pa.binary())})
 
