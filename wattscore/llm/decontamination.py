@@ -43,7 +43,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     short = sorted(r.n for r in items.select(F.size("words").alias("n")).where(F.col("n") < window).distinct().collect())
     marks = stored(_hashed(items).select(F.explode(_fingerprints(window, short)).alias("mark")).distinct(), "marks")
     passages = items.select("item_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0))), lambda k: _passage(k, F.lit(window)))).alias("passage")).distinct()
+        F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0))), lambda k: _passage(k, F.lit(window)))).alias("passage"))
+    # Passages of the same items carry one number for all of these, so a common passage costs one row a place.
+    owned = passages.groupBy("passage").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    owned = stored(owned.withColumn("owners", F.xxhash64("items")), "passages")
 
     named = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("version"), "text")
     read = _hashed(named.select("doc_id", "id", "version", _words("text").alias("words")))
@@ -56,11 +59,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     near = _hashed(near.select("id", "version", "shared", _words("text").alias("words")))
     candidates = near.select("id", "version", F.explode(_around(window, short)).alias("c")).select(
         "id", "version", "c.start", "c.length", "c.passage")
-    found = candidates.join(passages, "passage").groupBy("id", "version").agg(
-        F.collect_set(F.struct("start", "length")).alias("places"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    found = stored(candidates.join(owned.select("passage", "owners"), "passage").groupBy("id", "version").agg(
+        F.collect_set(F.struct("start", "length")).alias("places"), F.collect_set("owners").alias("owners")), "places")
+    listed = (found.select("id", "version", F.explode("owners").alias("owners"))
+              .join(owned.select("owners", "items").dropDuplicates(["owners"]), "owners")
+              .groupBy("id", "version").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p.start, p.start + p.length - 1)))))
-    hits = found.select("id", "version", covered.alias("n_hit"), "items")
+    hits = found.select("id", "version", covered.alias("n_hit")).join(listed, ["id", "version"])
     return known.select("doc_id", "id", "version", "n_words").join(hits, ["id", "version"], "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"), "version")
