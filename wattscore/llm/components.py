@@ -23,7 +23,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         before = now
         both = links.union(links.select("b", "a"))
         larger = both.join(_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.where("a != b").distinct()
+        larger = stored(larger.where("a != b").distinct(), "links")
         least = _least(larger)
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
         links = stored(smaller.where("a != b").distinct(), "links")
@@ -31,8 +31,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _least(links: DataFrame) -> DataFrame:
-    """The smallest node among each node and its neighbours."""
-    return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    """The smallest node among each node and its neighbours, written so that Spark can split a join with a hub."""
+    return stored(links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least-nodes")
 
 
 def _signature(links: DataFrame) -> tuple:

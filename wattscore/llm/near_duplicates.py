@@ -49,8 +49,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         lambda batches: _fingerprints(batches, shingle), "doc_id long, version long, bits long"), "fingerprints")
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("least"))
     roots = component_roots(close_pairs(nodes.select("bits"), radius))
-    placed = nodes.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "least", F.coalesce("root", "bits").alias("root"))
-    names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
+    placed = stored(nodes.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "least", F.coalesce("root", "bits").alias("root")), "placed")
+    # Written before the join, so that Spark can split a component with very many fingerprints.
+    names = stored(placed.groupBy("root").agg(F.min("least").alias("component_id")), "components")
     members = placed.join(names, "root").select("bits", "component_id", F.col("root").alias("component"))
     return marked.join(members, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "version", "component")
