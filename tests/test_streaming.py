@@ -8,6 +8,7 @@ from wattscore.operators.analytics import meter_plan_as_of
 from wattscore.operators.assets import metered_output
 from wattscore.sources import schemas
 from wattscore.streaming import jobs as streams
+from wattscore.streaming.epochs import latest_per_key
 
 
 def _write_batches(spark, frames, folder):
@@ -54,3 +55,13 @@ def test_latest_plan_stream_ignores_older_late_revision(spark, scratch):
     assert got == [(0, 70.0), (1, 70.0), (2, 70.0)]
     batch = meter_plan_as_of(events(spark, [newer, older]), defs, "9999-12-31 00:00:00")
     assert sorted((r["ts"].hour, r["value"]) for r in batch.collect()) == got
+
+
+def test_latest_row_of_a_key_may_hold_a_null(spark):
+    rows = spark.createDataFrame(
+        [(1, 5.0, "a", 0), (1, None, "b", 12), (1, 7.0, None, 3), (None, 2.0, "c", 1), (None, 3.0, "d", 2)],
+        "id long, value double, note string, epoch long")
+    got = latest_per_key(rows.repartition(3), ["id"])
+    assert got.columns == ["id", "value", "note"]
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == [(1, None, "b"), (None, 3.0, "d")]
+    assert latest_per_key(rows.limit(0), ["id"]).collect() == []

@@ -8,7 +8,7 @@ it changes, so the current value of a key is its row from the latest epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,11 @@ def read_epochs(spark: SparkSession, root: str, schema) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The row of the latest epoch for every key."""
-    last = Window.partitionBy(*key).orderBy(F.col("epoch").desc())
-    return rows.withColumn("_rank", F.row_number().over(last)).where("_rank = 1").drop("_rank", "epoch")
+    """The row of the latest epoch for every key; an epoch holds a key once.
+
+    The pick is an aggregate, so each task sends on one row a key, however
+    many epochs have been written.
+    """
+    columns = [c for c in rows.columns if c != "epoch"]
+    newest = rows.groupBy(*key).agg(*(F.max_by(c, "epoch").alias(c) for c in columns if c not in key))
+    return newest.select(*columns)
