@@ -147,6 +147,7 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, margin: f
         if model.languages and count:
             outputs = sums / np.maximum(grams, 1)
             losses = np.einsum("lb,lbn->ln", model.worth, np.logaddexp(0, -3 * model.codes[:, :, None] * outputs))
+            losses = losses.round(12)  # Equal losses may differ in their last digits.
             fit = np.exp(-4 * (losses - losses.min(axis=0)))
             fit /= fit.sum(axis=0)
             order = np.sort(np.r_[fit, np.zeros((1, count))], axis=0)
