@@ -1,6 +1,7 @@
 """Forecast comparisons on made-up reports."""
 
 import itertools
+import sys
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -62,6 +63,21 @@ def test_combination_learns_from_early_hours_only(spark):
     assert found[1].rmse == pytest.approx(6) and found[2].rmse == pytest.approx(3) and found[1].combined_rmse == pytest.approx(4)
 
 
+def test_combination_with_missing_forecasts(spark):
+    """A missing forecast is capped at the largest number: its provider gets no weight, unless all miss the hour."""
+    start, largest = datetime(2025, 3, 31), sys.float_info.max
+    rows = []
+    for h in range(48):
+        at, train = start + timedelta(hours=h), h < 24
+        for provider, error in ((1, 2.0 if train else 6.0), (2, -1.0 if train else 3.0), (3, 0.0)):
+            missing = h == 5 or (h in (7, 30) and provider == 3)
+            rows.append((1, at, provider, 3, 10.0, largest if missing else 10.0 + error))
+    found = {r.provider_id: r for r in forecast_combination(report(spark, rows)).collect()}
+    assert {(r.train_hours, r.test_hours) for r in found.values()} == {(24, 24)}
+    assert [found[p].weight for p in (1, 2, 3)] == pytest.approx([1 / 3, 2 / 3, 0])
+    assert [found[p].rmse for p in (1, 2, 3)] == pytest.approx([6, 3, largest / 24 ** 0.5]) and found[1].combined_rmse == pytest.approx(4)
+
+
 def test_persistence_compares_the_same_hours(spark):
     at = datetime(2025, 3, 10)
     rows = report(spark, [(1, at, 1, 3, 10.0, 12.0), (1, at + timedelta(hours=1), 1, 3, 10.0, 11.0), (1, at, 2, 3, 10.0, None)])

@@ -16,6 +16,9 @@ from wattscore.operators.analytics import client_key, horizon_rows
 
 #: Errors from here on come from missing forecasts that were capped at the largest number.
 HUGE_ERROR = 1e300
+#: Products of smaller errors can be summed as they are.
+_SQUARABLE = 1e140
+_SUMS = ("train_sum", "train_huge", "test_sum", "test_huge")
 _DAY = 24 * MICROS_PER_HOUR
 
 
@@ -65,23 +68,30 @@ def forecast_combination(report: DataFrame, split="2025-04-01 00:00:00") -> Data
     count, and groups without such hours on both sides are left out.
 
     As the weights sum to 1, the combined error is the weighted sum of the
-    providers' errors.  So sums of error products, one small matrix for each
-    group, are all that the weights and the errors are computed from.
+    providers' errors.  So sums of error products, small matrices for each
+    group, are all that the weights and the errors are computed from.  A
+    missing forecast that was capped at the largest number is a forecast too;
+    products of such errors are summed apart, in a unit that can hold them.
     """
+    # A power of two keeps the mean exact and its sum in range.
+    mean = F.avg(F.col("forecast_da") * F.lit(2.0 ** -64)) * F.lit(2.0 ** 64)
+    error = F.greatest(F.least(mean - F.max("metered"), F.lit(NO_LIMIT)), F.lit(-NO_LIMIT))
     rows = report.where((F.col("forecast_type") == FORECAST_P50) & F.col("provider_id").isNotNull() & finite("forecast_da")).groupBy(
-        "group_id", "ts", "provider_id").agg((F.avg("forecast_da") - F.max("metered")).alias("error"))
+        "group_id", "ts", "provider_id").agg(error.alias("error"))
     hours = rows.groupBy("group_id", "ts").agg(F.sort_array(F.collect_list(F.struct("provider_id", "error"))).alias("errors"))
     providers = hours.groupBy("group_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("errors.provider_id")))).alias("providers"))
     whole = hours.join(providers, "group_id").where(F.size("errors") == F.size("providers"))
+    usual = lambda x: F.when(F.abs(x["error"]) < _SQUARABLE, x["error"]).otherwise(0.0)
+    huge = lambda x: F.when(F.abs(x["error"]) < _SQUARABLE, 0.0).otherwise(x["error"] / HUGE_ERROR)
     products = F.flatten(F.transform("errors", lambda a, i: F.transform("errors", lambda b, j: F.struct(
-        i.alias("i"), j.alias("j"), (a["error"] * b["error"]).alias("product")))))
+        i.alias("i"), j.alias("j"), (usual(a) * usual(b)).alias("product"), (huge(a) * huge(b)).alias("huge")))))
     early = F.col("ts") < ts_literal(split)
     sums = whole.select("group_id", "providers", early.alias("early"), F.inline(products)).groupBy("group_id", "providers", "i", "j").agg(
-        *[f(F.when(side, F.col("product"))).alias(f"{name}_{what}") for name, side in (("train", F.col("early")), ("test", ~F.col("early")))
-          for what, f in (("sum", F.sum), ("hours", F.count))])
+        *[f(F.when(side, F.col(column))).alias(f"{name}_{what}") for name, side in (("train", F.col("early")), ("test", ~F.col("early")))
+          for what, f, column in (("sum", F.sum, "product"), ("huge", F.sum, "huge"), ("hours", F.count, "product"))])
     matrices = sums.where("train_hours > 0 and test_hours > 0").groupBy("group_id", "providers", "train_hours", "test_hours").agg(
-        F.sort_array(F.collect_list(F.struct("i", "j", "train_sum", "test_sum"))).alias("cells"))
-    return matrices.select("group_id", "providers", "train_hours", "test_hours", "cells.train_sum", "cells.test_sum").mapInPandas(
+        F.sort_array(F.collect_list(F.struct("i", "j", *_SUMS))).alias("cells"))
+    return matrices.select("group_id", "providers", "train_hours", "test_hours", *[f"cells.{name}" for name in _SUMS]).mapInPandas(
         _weigh, "group_id long, provider_id int, train_hours long, test_hours long, weight double, rmse double, combined_rmse double")
 
 
@@ -118,16 +128,31 @@ def least_squares_weights(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
+def combination_weights(usual: np.ndarray, huge: np.ndarray) -> np.ndarray:
+    """The weights when some errors are so large that no other counts beside them.
+
+    Such an error makes no difference in an hour where all providers have it.
+    Those without any other share the weight, by their usual errors.
+    """
+    spared = np.isclose(np.diag(huge), huge.min(), rtol=1e-9)
+    if not spared.any():
+        return least_squares_weights(huge)
+    weights = np.zeros(len(usual))
+    weights[spared] = least_squares_weights(usual[np.ix_(spared, spared)])
+    return weights
+
+
 def _weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for groups in batches:
         for group in groups.itertuples():
             count = len(group.providers)
-            train, test = (np.reshape(np.asarray(cells, float), (count, count)) for cells in (group.train_sum, group.test_sum))
-            weights = least_squares_weights(train)
+            train, train_huge, test, test_huge = (np.reshape(np.asarray(getattr(group, name), float), (count, count)) for name in _SUMS)
+            weights = combination_weights(train, train_huge)
+            root = lambda usual, huge: np.hypot(np.sqrt(np.maximum(usual, 0) / group.test_hours), HUGE_ERROR * np.sqrt(np.maximum(huge, 0) / group.test_hours))
             yield pd.DataFrame({
                 "group_id": group.group_id, "provider_id": group.providers, "train_hours": group.train_hours, "test_hours": group.test_hours,
-                "weight": weights, "rmse": np.sqrt(np.diag(test) / group.test_hours),
-                "combined_rmse": np.sqrt(max(weights @ test @ weights, 0.0) / group.test_hours)})
+                "weight": weights, "rmse": root(np.diag(test), np.diag(test_huge)),
+                "combined_rmse": root(weights @ test @ weights, weights @ test_huge @ weights)})
 
 
 def forecast_bands(report: DataFrame, least: int = 10) -> DataFrame:
