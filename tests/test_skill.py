@@ -1,13 +1,14 @@
 """Forecast comparisons on made-up reports."""
 
 import itertools
+import re
 import sys
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
-from wattscore.operators.skill import forecast_bands, forecast_combination, least_squares_weights, persistence_skill
+from wattscore.operators.skill import forecast_bands, forecast_combination, least_squares_weights, persistence_skill, portfolio_netting
 from wattscore.sources.schemas import REPORT, REPORT_COLUMNS
 
 
@@ -93,3 +94,14 @@ def test_bands_know_earlier_errors_only(spark):
     changed = rows[:10] + [(*rows[10][:5], 500.0), rows[11], (1, start + timedelta(days=12), 1, 3, 100.0, -900.0)]
     after = forecast_bands(report(spark, changed)).collect()
     assert [r for r in after if r.ts.day == 12] == before
+
+
+def test_netting_moves_an_hour_once_for_all_portfolios(spark):
+    at = datetime(2025, 3, 10)
+    rows = report(spark, [(1, at, 1, 3, 10.0, 14.0), (2, at, 1, 3, 10.0, 7.0), (2, at + timedelta(hours=1), 1, 3, 10.0, sys.float_info.max)])
+    meter = spark.createDataFrame([(1, 1, 1, "ES", " Sol"), (2, 2, 1, "es ", "")], "meter_id long, group_id long, status int, country string, client string")
+    netted = portfolio_netting(rows, meter)
+    assert {(r.level, r.portfolio, r.horizon): (r.hours, r.gross, r.net) for r in netted.collect()} == {
+        ("all", "all", "da"): (1, 7.0, 1.0), ("country", "es", "da"): (1, 7.0, 1.0), ("client", "sol", "da"): (1, 4.0, 4.0)}
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", netted._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not any("portfolio#" in keys and "ts#" in keys for keys in dealt)

@@ -188,14 +188,19 @@ def portfolio_netting(report: DataFrame, meter: DataFrame) -> DataFrame:
     labels = active.select("group_id", F.inline(F.array(*[
         F.struct(F.lit(level).alias("level"), client_key(level).alias("portfolio")) for level in ("country", "client")]))).where(
         F.col("portfolio").isNotNull() & (F.col("portfolio") != "")).distinct()
-    errors = horizon_rows(report, "group_id", "ts", "provider_id", "forecast_type").where(F.abs("error") < HUGE_ERROR).groupBy(
-        "group_id", "ts", "provider_id", "forecast_type", "horizon").agg(F.avg("error").alias("error"))
-    portfolios = labels.groupBy("group_id").agg(F.collect_list(F.struct("level", "portfolio")).alias("portfolios"))
+    names = labels.groupBy("group_id").agg(F.collect_list(F.struct("level", "portfolio")).alias("portfolios"))
+    # One row holds all horizons, and the rows of an hour meet before they are spread over portfolios.
+    errors = report.groupBy("group_id", "ts", "provider_id", "forecast_type").agg(
+        *[F.avg(F.when(F.abs(f"error_{h}") < HUGE_ERROR, F.col(f"error_{h}"))).alias(h) for h in HORIZONS]).repartition("ts")
     every = F.array(F.struct(F.lit("all").alias("level"), F.lit("all").alias("portfolio")))
-    placed = errors.join(portfolios, "group_id", "left").select(
-        "ts", "provider_id", "forecast_type", "horizon", "error", F.inline(F.concat(every, F.coalesce("portfolios", F.array().cast(
+    # A row per group is little beside its hours.
+    placed = errors.join(F.broadcast(names), "group_id", "left").select(
+        "ts", "provider_id", "forecast_type", *HORIZONS, F.inline(F.concat(every, F.coalesce("portfolios", F.array().cast(
             "array<struct<level:string,portfolio:string>>")))))
-    key = ["level", "portfolio", "provider_id", "forecast_type", "horizon"]
-    hours = placed.groupBy(*key, "ts").agg(F.sum(F.abs("error")).alias("gross"), F.abs(F.sum("error")).alias("net"))
-    return hours.groupBy(*key).agg(F.count("*").alias("hours"), F.sum("gross").alias("gross"), F.sum("net").alias("net")).withColumn(
-        "net_share", F.try_divide("net", "gross"))
+    key = ["level", "portfolio", "provider_id", "forecast_type"]
+    hours = placed.groupBy(*key, "ts").agg(*[
+        F.struct(F.sum(F.abs(h)).alias("gross"), F.abs(F.sum(h)).alias("net")).alias(h) for h in HORIZONS])
+    sums = hours.groupBy(*key).agg(*[F.struct(
+        F.lit(h).alias("horizon"), F.count(f"{h}.gross").alias("hours"), F.sum(f"{h}.gross").alias("gross"), F.sum(f"{h}.net").alias("net")).alias(h)
+        for h in HORIZONS])
+    return sums.select(*key, F.inline(F.array(*HORIZONS))).where("hours > 0").withColumn("net_share", F.try_divide("net", "gross"))
