@@ -1,6 +1,6 @@
 """Streaming jobs: arrival order, late documents and restarts."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from tests.compare import diff_rows, spark_rows
 from tests.factories import T0, definitions, events, hours_of, meters, metered, ts
@@ -65,3 +65,13 @@ def test_latest_row_of_a_key_may_hold_a_null(spark):
     assert got.columns == ["id", "value", "note"]
     assert sorted((tuple(r) for r in got.collect()), key=repr) == [(1, None, "b"), (None, 3.0, "d")]
     assert latest_per_key(rows.limit(0), ["id"]).collect() == []
+
+
+def test_validated_documents_are_not_kept(spark, scratch, monkeypatch):
+    day = datetime(2025, 3, 10)
+    spark.createDataFrame([(1, 1, 1, day, day, None), (2, 1, 1, day, day, [])], schemas.METERED_DOC).write.parquet(f"{scratch}/in")
+    monkeypatch.setattr(type(spark.range(1)), "persist", None)
+    docs = streams.file_stream(spark, f"{scratch}/in", schemas.METERED_DOC)
+    streams.run_to_completion(streams.start_document_validation(docs, "metered_doc", False, f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/checkpoint"))
+    verdicts = streams.read_document_verdicts(spark, "metered_doc", f"{scratch}/clean", f"{scratch}/bad", schemas.METERED_DOC).collect()
+    assert sorted(r.doc_id for r in verdicts) == [1, 2] and all(r.valid == (r.reason is None) for r in verdicts)

@@ -74,14 +74,17 @@ def read_latest_plan(spark: SparkSession, sink: str) -> DataFrame:
 def start_document_validation(docs: DataFrame, source: str, has_step: bool, clean: str, quarantine: str,
                               checkpoint: str):
     """Route a stream of day documents: valid ones to ``clean``, failing ones
-    with their reason to ``quarantine`` (one folder per epoch each)."""
+    with their reason to ``quarantine`` (one folder per epoch each).
+
+    Each outcome reads the new files by itself: unpacked documents take many
+    times the room of their files, too much to keep a batch of them.
+    """
     def route(batch: DataFrame, epoch_id: int) -> None:
-        checked = batch.withColumn("reason", document_reason(has_step)).persist()
+        checked = batch.withColumn("reason", document_reason(has_step))
         checked.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(
             f"{clean}/epoch={epoch_id}")
         checked.where("reason IS NOT NULL").write.mode("overwrite").parquet(
             f"{quarantine}/epoch={epoch_id}")
-        checked.unpersist()
 
     return docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
 
