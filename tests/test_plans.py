@@ -85,3 +85,11 @@ def test_analyses_evaluate_the_report_once(spark, data_root):
     for job in (jobs.horizon_skill, jobs.forecast_bias_correction):
         plan = _plan(job(spark, f"{data_root}/sf0.001"))
         assert sum("FileScan" in line and "forecast.parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_each_revision_is_weighed_once_for_all_views(spark):
+    from wattscore.operators.availability import _meter_views, _visible_revisions
+
+    inp = worked_example(spark)
+    plan = _plan(_meter_views(_visible_revisions(inp.planned_doc, inp.availability_event, inp.series_definition, WINDOW)))
+    assert "Window" not in plan and all(line.count("max_by(") <= 1 for line in plan.splitlines())

@@ -378,35 +378,26 @@ def _actual_partials(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
         "group_id", "ts", F.col("act.s").alias("act_sum"), F.col("act.n").alias("act_cnt"))
 
 
-def _spine_rank() -> F.Column:
-    """A number that sorts the spine rows of one meter-hour by offset, then hour label, null lowest."""
-    offset = F.coalesce(F.col("offset_ms").cast("long"), F.lit(-(1 << 40)))
-    return offset * F.lit(32) + F.coalesce("hour", F.lit(-1))
-
-
 def _meter_views(revisions: DataFrame) -> DataFrame:
     """The revision each meter-hour has in each of the twelve views.
 
-    One row per spine row, as ``order``, which is null unless this spine row
-    has the winning revision, and ``value``.  A meter-hour has several spine
-    rows if documents overlap; a revision that wins in several of them counts
-    in the one with the highest offset, then the highest hour label.
+    One row per winning revision, with the views it wins as the bits of
+    ``won``.  Going through the revisions of a meter-hour from the latest on,
+    each wins the views it is visible in and no later one was.  A meter-hour
+    has several spine rows if documents overlap; a revision that wins in
+    several of them counts in the one with the highest offset, then the
+    highest hour label.
     """
-    seen = {v: F.when(F.col("mask").bitwiseAND(F.lit(1 << i)) != 0, F.col("order")) for i, v in enumerate(VIEWS)}
-    # Dealt by meter-hour once: the aggregation and both windows keep to it.
-    rows = revisions.repartition("group_id", "meter_id", "ts").groupBy("group_id", "meter_id", "ts", "offset_ms", "hour").agg(
-        *[F.max(key).alias(f"key_{v}") for v, key in seen.items()],
-        *[F.max_by("value", key).alias(f"val_{v}") for v, key in seen.items()],
-    )
-    meter_hour = Window.partitionBy("group_id", "meter_id", "ts")
-    latest = rows.withColumns({f"top_{v}": F.max(f"key_{v}").over(meter_hour) for v in VIEWS})
-    wins = {v: F.when(F.col(f"key_{v}") == F.col(f"top_{v}"), _spine_rank()) for v in VIEWS}
-    ranked = latest.withColumns({f"top_{v}": F.max(rank).over(meter_hour) for v, rank in wins.items()})
-    return ranked.select(
-        "group_id", "ts", "offset_ms", "hour",
-        *[F.when(F.col(f"key_{v}").isNotNull(), F.col(f"top_{v}") == _spine_rank()).alias(f"won_{v}") for v in VIEWS],
-        *[f"val_{v}" for v in VIEWS],
-    )
+    # Dealt by meter-hour once: both aggregations keep to it.  The first leaves one row per mask, so the lists of the second are short.
+    latest = revisions.repartition("group_id", "meter_id", "ts").groupBy("group_id", "meter_id", "ts", "offset_ms", "hour", "mask").agg(
+        F.max("order").alias("order"), F.max_by("value", "order").alias("value"))
+    seen = latest.groupBy("group_id", "meter_id", "ts").agg(
+        F.sort_array(F.collect_list(F.struct("order", "offset_ms", "hour", "mask", "value")), asc=False).alias("seen"))
+    later = lambda k: F.aggregate(F.slice("seen", 1, k), F.lit(0), lambda taken, row: taken.bitwiseOR(row["mask"]))
+    wins = F.transform("seen", lambda row, k: F.struct(
+        row["offset_ms"].alias("offset_ms"), row["hour"].alias("hour"), row["value"].alias("value"),
+        row["mask"].bitwiseAND(F.bitwise_not(later(k))).alias("won")))
+    return seen.select("group_id", "ts", F.inline(wins)).where("won != 0")
 
 
 def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
@@ -418,10 +409,10 @@ def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_d
     per_meter = _meter_views(_visible_revisions(planned_doc, availability_event, series_definition, window))
     rows = per_meter.unionByName(_actual_partials(planned_doc, window), allowMissingColumns=True)
     aggs = [F.sum("act_sum").alias("act_sum"), F.sum("act_cnt").alias("act_cnt")]
-    for v in VIEWS:
-        won = F.col(f"won_{v}")
+    for i, v in enumerate(VIEWS):
+        won = F.col("won").bitwiseAND(F.lit(1 << i)) != 0
         aggs += [
-            F.avg(F.when(won, F.col(f"val_{v}"))).alias(f"v_{v}"),
+            F.avg(F.when(won, F.col("value"))).alias(f"v_{v}"),
             (F.max(F.when(won, F.col("offset_ms"))) / F.lit(float(MS_PER_HOUR))).alias(f"o_{v}"),
             F.max(F.when(won, F.col("hour"))).alias(f"h_{v}"),
             F.count(F.when(won, F.lit(1))).alias(f"n_{v}"),
