@@ -93,3 +93,11 @@ def test_each_revision_is_weighed_once_for_all_views(spark):
     inp = worked_example(spark)
     plan = _plan(_meter_views(_visible_revisions(inp.planned_doc, inp.availability_event, inp.series_definition, WINDOW)))
     assert "Window" not in plan and all(line.count("max_by(") <= 1 for line in plan.splitlines())
+
+
+def test_plan_history_sorts_without_aggregating(spark):
+    from wattscore.operators.plan_log import plan_history
+
+    inp = worked_example(spark)
+    plan = _plan(plan_history(inp.availability_event, inp.series_definition, WINDOW))
+    assert "Window" in plan and "Aggregate" not in plan

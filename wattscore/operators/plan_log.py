@@ -27,12 +27,11 @@ def plan_history(availability_event: DataFrame, series_definition: DataFrame, wi
     """
     covered = plan_candidates(availability_event, series_definition, _EVER, window).select(
         "meter_id", F.explode(F.sequence("first", "last")).alias("hour"), "modified", "event_id", "value")
-    # One exchange serves the choice between changes at one time and the order of changes.
-    changes = covered.repartition("meter_id", "hour").groupBy("meter_id", "hour", "modified").agg(
-        F.max("event_id").alias("event_id"), F.max_by("value", "event_id").alias("value"))
-    following = F.lead("modified").over(Window.partitionBy("meter_id", "hour").orderBy("modified"))
+    # One sort serves the choice between changes at one time and the order of changes.
+    following = F.lead("modified").over(Window.partitionBy("meter_id", "hour").orderBy("modified", "event_id"))
+    changes = covered.withColumn("known_to", following).where(F.col("known_to").isNull() | (F.col("known_to") > F.col("modified")))
     return changes.select("meter_id", hour_bucket_start("hour").alias("ts"), F.col("modified").alias("known_from"),
-                          following.alias("known_to"), "value", "event_id")
+                          "known_to", "value", "event_id")
 
 
 def _measured(value: Column) -> Column:
