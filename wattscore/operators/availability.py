@@ -19,8 +19,8 @@ The as-of views are built in one pass:
   collapses to a few rows per document;
 * per meter-hour and mask the latest revision survives, the twelve winners
   are resolved from those few rows, and one aggregation per group-hour
-  averages them next to the stored slot values for actual availability; all
-  picks are hash aggregations over one number that orders the revisions.
+  averages them next to the stored slot values for actual availability; one
+  number orders the revisions in all picks.
 
 ``match_events`` lists every (spine hour, revision, rule) pair and matches
 on hour buckets instead.
