@@ -101,3 +101,13 @@ def test_plan_history_sorts_without_aggregating(spark):
     inp = worked_example(spark)
     plan = _plan(plan_history(inp.availability_event, inp.series_definition, WINDOW))
     assert "Window" in plan and "Aggregate" not in plan
+
+
+def test_only_the_latest_revisions_are_spread_over_hours(spark):
+    from wattscore.operators.availability import _meter_views, _visible_revisions
+
+    inp = worked_example(spark)
+    revisions = _visible_revisions(inp.planned_doc, inp.availability_event, inp.series_definition, WINDOW)
+    # Five revisions of one day, each with a lead-in, a body and a tail.
+    assert revisions.count() <= 5 * 3
+    assert _meter_views(revisions).select("group_id", "ts").distinct().count() == 24

@@ -17,10 +17,10 @@ The as-of views are built in one pass:
   is kept before anything is spread over hours; revisions of one reference
   interval share their lead-in and tail spans, so a heavily re-planned plant
   collapses to a few rows per document;
-* per meter-hour and mask the latest revision survives, the twelve winners
-  are resolved from those few rows, and one aggregation per group-hour
-  averages them next to the stored slot values for actual availability; one
-  number orders the revisions in all picks.
+* the spans of a meter meet by UTC day; the twelve winners are the same
+  between two ends of spans, so they are resolved once per such stretch and
+  only they are spread over hours, where one aggregation per group-hour
+  averages them; one number orders the revisions in all picks.
 
 ``match_events`` lists every (spine hour, revision, rule) pair and matches
 on hour buckets instead.
@@ -232,34 +232,6 @@ def cutoff_second_columns(day_us: F.Column) -> dict:
     return {name: floor_div(day_us + shift * F.lit(1000), 1_000_000) for name, shift in shifts.items()}
 
 
-def _availability_hours(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
-    """Availability document hours (all meter ids) with their hour bucket,
-    label, offsets and the slot sum/count behind actual availability."""
-    docs = docs_in_window(planned_doc, window, TYPE_AVAILABILITY_DOC).select(
-        "group_id", "meter_id", "slot_minutes", "day",
-        F.col("day_ahead_ms").alias("lat_ms"), F.col("utc_offset_ms").alias("offset_ms"),
-        epoch_micros("day").alias("day_us"),
-        F.posexplode("hours").alias("h", "hour_el"),
-    )
-    # Actual availability partials: sum and count of non-null slot values.
-    partial = F.aggregate(
-        F.coalesce(F.col("hour_el.slots.value"), F.array().cast("array<double>")),
-        F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")),
-        lambda acc, value: F.when(value.isNull(), acc).otherwise(
-            F.struct((acc["s"] + value).alias("s"), (acc["n"] + 1).alias("n"))),
-    )
-    ts = F.timestamp_add("HOUR", F.col("h"), F.col("day"))
-    ts_us = F.col("day_us") + F.col("h").cast("long") * F.lit(MICROS_PER_HOUR)
-    spine = docs.select(
-        "group_id", "meter_id", "lat_ms", "offset_ms", "day_us",
-        ts.alias("ts"),
-        F.hour(F.timestamp_add("MINUTE", F.col("slot_minutes"), ts)).alias("hour"),
-        partial.alias("act"),
-        floor_div(ts_us, MICROS_PER_HOUR).alias("bucket"),
-    )
-    return spine
-
-
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
@@ -321,13 +293,13 @@ def _hour_span() -> tuple[F.Column, F.Column]:
 
 def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
                        window: RunWindow) -> DataFrame:
-    """Per spine hour and visibility mask, the latest matching revisions of each hour span.
+    """Per meter, UTC day, hour span and visibility mask, the latest matching revision.
 
     Revisions meet whole documents, not hours: both sides are exploded into
     the UTC days they reach (a few rows each) and joined on
     ``(meter_id, day)``.  The visibility mask depends only on the document's
     cutoffs, so per (document, hour span, mask) only the latest revision is
-    kept before anything is spread over hours.  All revisions of a reference
+    kept.  All revisions of a reference
     interval share their lead-in and tail spans, so a plant re-planned many
     times costs a handful of rows per document instead of one per revision
     and hour.
@@ -361,25 +333,23 @@ def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, se
     latest = spans.groupBy(
         "doc", "group_id", "day", "slot_minutes", "offset_ms", "h_min", "h_max", "mask",
     ).agg(F.max("order").alias("order"), F.max_by("value", "order").alias("value"))
-    ts = F.timestamp_add("HOUR", F.col("h"), F.col("day"))
-    hours = latest.select(
-        "doc.meter_id", "group_id", "mask", "order", "value", "offset_ms", "slot_minutes", "day",
-        F.explode(F.sequence("h_min", "h_max")).alias("h"),
-    ).select(
-        "meter_id", "group_id", "mask", "order", "value", "offset_ms", ts.alias("ts"),
-        F.hour(F.timestamp_add("MINUTE", F.col("slot_minutes"), ts)).alias("hour"),
+    # Spans are counted in hours after the start of their UTC day, where spans of all documents of a meter meet.
+    before = floor_div(F.pmod(epoch_micros("day"), F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR)
+    placed = latest.select(
+        "doc.meter_id", "group_id", "mask", "order", "value", "offset_ms", "slot_minutes", "day", before.alias("before"),
+        (F.col("h_min") + before).alias("first"), (F.col("h_max") + before).alias("last"),
+    ).select("*", F.explode(F.sequence(floor_div(F.col("first"), 24), floor_div(F.col("last"), 24))).alias("later"))
+    midnight = F.col("later") * 24
+    return placed.withColumn("start", F.timestamp_add("HOUR", midnight - F.col("before"), F.col("day"))).select(
+        "meter_id", "group_id", "mask", "order", "value", F.col("offset_ms").cast("long").alias("offset_ms"), "start",
+        F.hour(F.timestamp_add("MINUTE", F.col("slot_minutes"), F.col("start"))).alias("label"),
+        F.greatest(F.col("first") - midnight, F.lit(0)).cast("int").alias("first"),
+        F.least(F.col("last") - midnight, F.lit(23)).cast("int").alias("last"),
     )
-    return hours
-
-
-def _actual_partials(planned_doc: DataFrame, window: RunWindow) -> DataFrame:
-    """Sum and count of non-null slot values per group-hour (all meter ids)."""
-    return _availability_hours(planned_doc, window).select(
-        "group_id", "ts", F.col("act.s").alias("act_sum"), F.col("act.n").alias("act_cnt"))
 
 
 def _meter_views(revisions: DataFrame) -> DataFrame:
-    """The revision each meter-hour has in each of the twelve views.
+    """The revision each meter-hour has in each of the twelve views, from ``_visible_revisions``.
 
     One row per winning revision, with the views it wins as the bits of
     ``won``.  Going through the revisions of a meter-hour from the latest on,
@@ -388,27 +358,42 @@ def _meter_views(revisions: DataFrame) -> DataFrame:
     several of them counts in the one with the highest offset, then the
     highest hour label.
     """
-    # Dealt by meter-hour once: both aggregations keep to it.  The first leaves one row per mask, so the lists of the second are short.
-    latest = revisions.repartition("group_id", "meter_id", "ts").groupBy("group_id", "meter_id", "ts", "offset_ms", "hour", "mask").agg(
-        F.max("order").alias("order"), F.max_by("value", "order").alias("value"))
-    seen = latest.groupBy("group_id", "meter_id", "ts").agg(
-        F.sort_array(F.collect_list(F.struct("order", "offset_ms", "hour", "mask", "value")), asc=False).alias("seen"))
-    later = lambda k: F.aggregate(F.slice("seen", 1, k), F.lit(0), lambda taken, row: taken.bitwiseOR(row["mask"]))
-    wins = F.transform("seen", lambda row, k: F.struct(
-        row["offset_ms"].alias("offset_ms"), row["hour"].alias("hour"), row["value"].alias("value"),
-        row["mask"].bitwiseAND(F.bitwise_not(later(k))).alias("won")))
-    return seen.select("group_id", "ts", F.inline(wins)).where("won != 0")
+    days = revisions.groupBy("group_id", "meter_id", "start").agg(
+        F.collect_list(F.struct("order", "offset_ms", "label", "mask", "value", "first", "last")).alias("seen"))
+    # Where a span begins or ends or an hour label starts again at 0, another revision can be first; nowhere else.
+    cuts = F.flatten(F.transform("seen", lambda row: F.array(row["first"], row["last"] + 1, 24 - F.coalesce(row["label"], F.lit(0)))))
+    stretches = (
+        days.withColumn("cuts", F.array_sort(F.array_distinct(cuts)))
+        .select("group_id", "start", "seen", "cuts", F.posexplode("cuts").alias("i", "first"))
+        .select("group_id", "start", "seen", "first", (F.get("cuts", F.col("i") + 1) - 1).alias("last"))
+    )
+    covering = F.filter("seen", lambda row: (row["first"] <= F.col("first")) & (F.col("first") <= row["last"]))
+    latest_first = F.sort_array(F.transform(covering, lambda row: F.struct(
+        row["order"].alias("order"), row["offset_ms"].alias("offset_ms"), ((row["label"] + F.col("first")) % 24).alias("label"),
+        row["mask"].alias("mask"), row["value"].alias("value"))), asc=False)
+    none = F.struct(F.lit(0).alias("taken"), F.array().cast("array<struct<offset_ms:bigint,label:int,value:double,won:int>>").alias("wins"))
+
+    def take(so_far, row):
+        won = row["mask"].bitwiseAND(F.bitwise_not(so_far["taken"]))
+        win = F.struct(row["offset_ms"].alias("offset_ms"), row["label"].alias("label"), row["value"].alias("value"), won.alias("won"))
+        return F.when(won == 0, so_far).otherwise(F.struct(
+            so_far["taken"].bitwiseOR(won).alias("taken"), F.concat(so_far["wins"], F.array(win)).alias("wins")))
+
+    winners = stretches.select("group_id", "start", "first", "last", F.inline(F.aggregate(latest_first, none, take, lambda end: end["wins"])))
+    return winners.select("*", F.explode(F.sequence("first", "last")).alias("h")).select(
+        "group_id", F.timestamp_add("HOUR", F.col("h"), F.col("start")).alias("ts"), "offset_ms",
+        (F.col("label") + F.col("h") - F.col("first")).alias("hour"), "value", "won")
 
 
 def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
                  window: RunWindow) -> DataFrame:
     """One row per (group_id, ts) with, for each of the twelve views, the mean
     winner value, the maximum offset and hour label of the winners and the
-    number of meters with a winner; plus the slot sum and count behind the
-    actual availability."""
+    number of meters with a winner; plus the actual availability."""
     per_meter = _meter_views(_visible_revisions(planned_doc, availability_event, series_definition, window))
-    rows = per_meter.unionByName(_actual_partials(planned_doc, window), allowMissingColumns=True)
-    aggs = [F.sum("act_sum").alias("act_sum"), F.sum("act_cnt").alias("act_cnt")]
+    actual = actual_availability(planned_doc, window).withColumnRenamed("value", "availability_actual")
+    rows = per_meter.unionByName(actual, allowMissingColumns=True)
+    aggs = [F.max("availability_actual").alias("availability_actual")]
     for i, v in enumerate(VIEWS):
         won = F.col("won").bitwiseAND(F.lit(1 << i)) != 0
         aggs += [
@@ -475,7 +460,7 @@ def blend_horizons(views: DataFrame) -> DataFrame:
         "group_id", "ts",
         F.explode(anchors).alias("anchor"),
         *[_view_values(c).alias(f"vals_{c}") for c in intraday],
-        F.when(F.col("act_cnt") > 0, F.col("act_sum") / F.col("act_cnt")).alias("availability_actual"),
+        "availability_actual",
     )
     for c in intraday:
         rows = rows.withColumn(f"x_{c}", F.explode_outer(f"vals_{c}")).drop(f"vals_{c}")
