@@ -259,3 +259,19 @@ def test_overlong_document_meets_late_revisions(spark):
     got = [(r["ts"], r["rule"]) for r in availability.match_events(docs, ev, definitions(spark, [(50, 5, 11)]),
                                                                     window).collect()]
     assert got == [(late, "body")]
+
+
+def test_a_revision_is_known_from_the_second_of_a_cutoff_on(spark):
+    """Offset 1:30 h, day-ahead time 10 h; a plan made in the second of a cutoff is in that view, one made a second later is not."""
+    whole_day = (T0, ts("2024-01-10 23:00:00"), None, None, None)
+    docs, _, defs = _one_meter(spark, [], offset=5_400_000, lat=36_000_000)
+    cutoffs = availability.cutoff_calendar(docs, DAY_WINDOW).first()
+    late = [(i, 50, 40.0, *whole_day, cutoffs[view] + timedelta(seconds=i % 2)) for i, view in enumerate(
+        view for view in availability.VIEWS for _ in range(2))]
+    revisions = availability._visible_revisions(docs, events(spark, late), defs, DAY_WINDOW)
+    known = {r["order"] % 2**64: r["mask"] for r in revisions.collect()}
+    for i, (*_, made) in enumerate(late):
+        wanted = sum(1 << k for k, view in enumerate(availability.VIEWS) if made <= cutoffs[view])
+        # Of several revisions with one mask only the latest is kept.
+        assert known.get(i, wanted) == wanted
+    assert set(known.values()) == {sum(1 << k for k, view in enumerate(availability.VIEWS) if made <= cutoffs[view]) for *_, made in late} - {0}

@@ -111,3 +111,15 @@ def test_only_the_latest_revisions_are_spread_over_hours(spark):
     # Five revisions of one day, each with a lead-in, a body and a tail.
     assert revisions.count() <= 5 * 3
     assert _meter_views(revisions).select("group_id", "ts").distinct().count() == 24
+
+
+def test_ranges_without_any_hour_do_not_meet_documents(spark):
+    from pyspark.sql import functions as F
+
+    from wattscore.operators.availability import _revision_day_ranges, event_envelopes
+
+    inp = worked_example(spark)
+    # Plans that fill their reference interval have neither a lead-in nor a tail.
+    filled = inp.availability_event.withColumns({"ref_from": F.col("valid_from"), "ref_to": F.col("valid_to")})
+    envelopes = event_envelopes(filled, inp.series_definition).withColumns({"mod_sec": F.lit(0), "order": F.lit(0)})
+    assert _revision_day_ranges(envelopes, F.lit(0), F.lit(100_000)).count() == filled.count()

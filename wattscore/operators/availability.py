@@ -12,8 +12,8 @@ The as-of views are built in one pass:
   ``(meter_id, UTC day)``: each side is exploded into the few days it
   reaches (clipped to the run, with one overflow bucket), and the exact rule
   (lead-in, body, tail) gives the span of document hours a revision covers;
-* a document's twelve cutoffs give each revision a bit mask of the views it
-  is visible in, and per (document, hour span, mask) only the latest revision
+* a document's twelve cutoffs lie at fixed distances from two times, which
+  give each revision a bit mask of the views it is visible in, and per (document, hour span, mask) only the latest revision
   is kept before anything is spread over hours; revisions of one reference
   interval share their lead-in and tail spans, so a heavily re-planned plant
   collapses to a few rows per document;
@@ -53,7 +53,10 @@ from wattscore.functions.time import (
 from wattscore.operators.unpack import docs_in_window, explode_hours
 
 MS_PER_HOUR = 3_600_000
+SECONDS_PER_HOUR = 3600
 VIEWS = tuple(f"{c}_{b}" for c in CUTOFFS for b in BANDS)
+# The intraday views with their cutoff in hours after local midnight, earliest first.
+INTRADAY_VIEWS = sorted((k + 24 * (b - 1), f"i{k}_{b}") for k in INTRADAY_CUTOFF_HOURS for b in BANDS)
 RULE_LEAD_IN, RULE_TAIL, RULE_BODY = 0, 1, 2
 RULE_NAMES = {RULE_LEAD_IN: "lead_in", RULE_TAIL: "tail", RULE_BODY: "body"}
 
@@ -221,15 +224,22 @@ def with_revision_order(revisions: DataFrame) -> DataFrame:
     return revisions.withColumn("order", paired_order(F.col("mod_sec"), F.col("event_id")))
 
 
-def cutoff_second_columns(day_us: F.Column) -> dict:
-    """Whole-second epoch value of the twelve cutoffs, from the document day
-    in epoch microseconds (integer arithmetic only)."""
-    lat, off = F.col("lat_ms").cast("long"), F.col("offset_ms").cast("long")
-    shifts = {"da_1": lat - off - 24 * MS_PER_HOUR, "da_2": lat - off}
-    for k in INTRADAY_CUTOFF_HOURS:
-        for band in BANDS:
-            shifts[f"i{k}_{band}"] = F.lit((k + 24 * (band - 1)) * MS_PER_HOUR) - off
-    return {name: floor_div(day_us + shift * F.lit(1000), 1_000_000) for name, shift in shifts.items()}
+def _visible_views() -> F.Column:
+    """Bit mask of the views that know a revision made in second ``mod_sec``.
+
+    A document's intraday cutoffs lie at fixed hours after its local midnight
+    ``midnight_sec``, its day-ahead cutoffs at ``ahead_sec`` and a day before.
+    What is known at a cutoff is known at all later ones of its kind.
+    """
+    bit = {view: 1 << i for i, view in enumerate(VIEWS)}
+    age, known = F.col("mod_sec") - F.col("midnight_sec"), None
+    later = sum(bit[f"i{k}_{band}"] for k in INTRADAY_CUTOFF_HOURS for band in BANDS)
+    for hours, view in INTRADAY_VIEWS:
+        known = (F if known is None else known).when(age <= hours * SECONDS_PER_HOUR, F.lit(later))
+        later -= bit[view]
+    made, ahead = F.col("mod_sec"), F.col("ahead_sec")
+    day_ahead = F.when(made <= ahead - 24 * SECONDS_PER_HOUR, F.lit(bit["da_1"] + bit["da_2"])).when(made <= ahead, F.lit(bit["da_2"]))
+    return known.otherwise(0) + day_ahead.otherwise(0)
 
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -248,28 +258,37 @@ def _availability_docs(planned_doc: DataFrame, window: RunWindow, clip_lo, clip_
         F.col("day_ahead_ms").alias("lat_ms"), F.col("utc_offset_ms").alias("offset_ms"),
         epoch_micros("day").alias("day_us"), F.size("hours").alias("n"),
     ).where(F.col("n") > 0)
-    cut_secs = cutoff_second_columns(F.col("day_us"))
+    lat, off = F.col("lat_ms").cast("long"), F.col("offset_ms").cast("long")
+    second = lambda shift: floor_div(F.col("day_us") + shift * F.lit(1000), 1_000_000)
     last_us = F.col("day_us") + (F.col("n") - 1).cast("long") * F.lit(MICROS_PER_HOUR)
     return docs.select(
         "doc_id", "group_id", "meter_id", "slot_minutes", "day", "offset_ms", "day_us", "n",
-        *[c.alias(f"cut_{name}") for name, c in cut_secs.items()],
+        second(-off).alias("midnight_sec"), second(lat - off).alias("ahead_sec"),
         F.least(floor_div(F.col("day_us"), MICROS_PER_DAY), clip_hi).alias("d_first"),
         F.least(floor_div(last_us, MICROS_PER_DAY), clip_hi).alias("d_last"),
+    ).withColumn(
+        "last_sec", F.greatest("ahead_sec", F.col("midnight_sec") + INTRADAY_VIEWS[-1][0] * SECONDS_PER_HOUR),
     ).select("*", F.explode(F.sequence("d_first", "d_last")).alias("bucket")).drop("d_last")
 
 
 def _revision_day_ranges(envelopes: DataFrame, clip_lo, clip_hi) -> DataFrame:
-    """One row per revision, rule and UTC day bucket its rule range reaches."""
+    """One row per revision, rule and UTC day bucket its rule range reaches.
+
+    ``lo_us`` and ``hi_us`` are the first and last microsecond of the range:
+    a lead-in ends before ``min_start``, a tail begins after ``max_end``.
+    Ranges without any are left out, such as the lead-in of a revision that
+    begins with its reference interval.
+    """
+    span = lambda lo, hi: F.struct(lo.alias("lo_us"), hi.alias("hi_us"))
     rules = F.array(
-        F.struct(F.lit(RULE_LEAD_IN).alias("rule"), F.col("ref_from").alias("lo"), F.col("min_start").alias("hi")),
-        F.struct(F.lit(RULE_TAIL).alias("rule"), F.col("max_end").alias("lo"), F.col("ref_to").alias("hi")),
-        F.struct(F.lit(RULE_BODY).alias("rule"), F.col("valid_from").alias("lo"), F.col("valid_to").alias("hi")),
+        span(epoch_micros("ref_from"), epoch_micros("min_start") - 1),
+        span(epoch_micros("max_end") + 1, epoch_micros("ref_to")),
+        span(epoch_micros("valid_from"), epoch_micros("valid_to")),
     )
     ranged = (
-        envelopes.select("meter_id", "value", "mod_sec", "order", F.explode(rules).alias("r"))
-        .select("meter_id", "value", "mod_sec", "order", "r.rule",
-                epoch_micros("r.lo").alias("lo_us"), epoch_micros("r.hi").alias("hi_us"))
-        .where(F.col("lo_us").isNotNull() & F.col("hi_us").isNotNull() & F.col("meter_id").isNotNull())
+        envelopes.where(F.col("meter_id").isNotNull())
+        .select("meter_id", "value", "mod_sec", "order", F.inline(rules))
+        .where(F.col("lo_us") <= F.col("hi_us"))
         .withColumn("r_first", F.least(F.greatest(floor_div(F.col("lo_us"), MICROS_PER_DAY), clip_lo), clip_hi))
         .withColumn("r_last", F.least(floor_div(F.col("hi_us"), MICROS_PER_DAY), clip_hi))
         .where(F.col("r_first") <= F.col("r_last"))
@@ -278,16 +297,10 @@ def _revision_day_ranges(envelopes: DataFrame, clip_lo, clip_hi) -> DataFrame:
 
 
 def _hour_span() -> tuple[F.Column, F.Column]:
-    """First and last hour index ``h`` of a document whose hour
-    ``day + h`` satisfies the revision's rule (lead-in ``lo <= t < hi``,
-    tail ``lo < t <= hi``, body ``lo <= t <= hi``), within ``[0, n)``."""
-    rel_lo = F.col("lo_us") - F.col("day_us")
-    rel_hi = F.col("hi_us") - F.col("day_us")
-    rule = F.col("rule")
-    first = F.when(rule == RULE_TAIL, floor_div(rel_lo, MICROS_PER_HOUR) + 1).otherwise(
-        _ceil_div(rel_lo, MICROS_PER_HOUR))
-    last = F.when(rule == RULE_LEAD_IN, _ceil_div(rel_hi, MICROS_PER_HOUR) - 1).otherwise(
-        floor_div(rel_hi, MICROS_PER_HOUR))
+    """First and last hour index ``h`` of a document whose hour ``day + h``
+    lies in a revision's range, within ``[0, n)``."""
+    first = _ceil_div(F.col("lo_us") - F.col("day_us"), MICROS_PER_HOUR)
+    last = floor_div(F.col("hi_us") - F.col("day_us"), MICROS_PER_HOUR)
     return F.greatest(first, F.lit(0).cast("long")), F.least(last, (F.col("n") - 1).cast("long"))
 
 
@@ -321,15 +334,12 @@ def _visible_revisions(planned_doc: DataFrame, availability_event: DataFrame, se
     # of the join.  A pair meeting on several days counts once, on the first
     # day both reach.
     joined = ranges.join(docs.hint("shuffle_merge"), ["meter_id", "bucket"], "inner").where(
-        F.col("bucket") == F.greatest("d_first", "r_first"))
+        (F.col("bucket") == F.greatest("d_first", "r_first")) & (F.col("mod_sec") <= F.col("last_sec")))
     h_min, h_max = _hour_span()
-    mask = F.lit(0)
-    for i, v in enumerate(VIEWS):
-        mask = mask + F.when(F.col("mod_sec") <= F.col(f"cut_{v}"), F.lit(1 << i)).otherwise(F.lit(0))
     spans = joined.select(
         F.struct("meter_id", "doc_id").alias("doc"), "group_id", "day", "slot_minutes", "offset_ms", "value", "order",
-        h_min.alias("h_min"), h_max.alias("h_max"), mask.alias("mask"),
-    ).where((F.col("h_min") <= F.col("h_max")) & (F.col("mask") > 0))
+        h_min.alias("h_min"), h_max.alias("h_max"), _visible_views().alias("mask"),
+    ).where(F.col("h_min") <= F.col("h_max"))
     latest = spans.groupBy(
         "doc", "group_id", "day", "slot_minutes", "offset_ms", "h_min", "h_max", "mask",
     ).agg(F.max("order").alias("order"), F.max_by("value", "order").alias("value"))
@@ -388,8 +398,8 @@ def _meter_views(revisions: DataFrame) -> DataFrame:
 def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
                  window: RunWindow) -> DataFrame:
     """One row per (group_id, ts) with, for each of the twelve views, the mean
-    winner value, the maximum offset and hour label of the winners and the
-    number of meters with a winner; plus the actual availability."""
+    winner value and the maximum offset and hour label of the winners, null
+    without a winner; plus the actual availability."""
     per_meter = _meter_views(_visible_revisions(planned_doc, availability_event, series_definition, window))
     actual = actual_availability(planned_doc, window).withColumnRenamed("value", "availability_actual")
     rows = per_meter.unionByName(actual, allowMissingColumns=True)
@@ -400,7 +410,6 @@ def _group_views(planned_doc: DataFrame, availability_event: DataFrame, series_d
             F.avg(F.when(won, F.col("value"))).alias(f"v_{v}"),
             (F.max(F.when(won, F.col("offset_ms"))) / F.lit(float(MS_PER_HOUR))).alias(f"o_{v}"),
             F.max(F.when(won, F.col("hour"))).alias(f"h_{v}"),
-            F.count(F.when(won, F.lit(1))).alias(f"n_{v}"),
         ]
     return rows.groupBy("group_id", "ts").agg(*aggs)
 
@@ -409,7 +418,7 @@ def _in_band(view: str):
     band = int(view.rsplit("_", 1)[1])
     low, high = BANDS[band]
     local = F.col(f"h_{view}") + F.col(f"o_{view}")
-    return (F.col(f"n_{view}") > 0) & (local >= low) & (local <= high)
+    return (local >= low) & (local <= high)
 
 
 def availability_as_of(planned_doc: DataFrame, availability_event: DataFrame, series_definition: DataFrame,
