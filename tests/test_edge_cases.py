@@ -163,6 +163,20 @@ def test_capacity_counts_overlaps_twice_and_skips_open_end(spark):
     assert got[0] == 20.0 and len(got) == 24
 
 
+def test_capacity_of_documents_off_the_utc_day(spark):
+    """Documents that begin late in the day, between full hours, last longer than a day or meet a change of validity."""
+    start, half, change = ts("2024-01-10 22:00:00"), ts("2024-01-10 05:30:00"), ts("2024-01-11 01:00:00")
+    docs = raw(spark, [(1, 1, 5, 16, start, 60, hours_of(lambda h: [float(h), 2.0], 30)),
+                       (2, 1, 5, 16, T0, 60, hours_of(lambda h: [100.0] if h == 23 else None)),
+                       (3, 1, 6, 16, half, 60, hours_of(lambda h: [None], 2)),
+                       (4, 1, 7, 16, T0, None, hours_of(lambda h: [1.0]))])
+    always = (ts("2024-01-01 00:00:00"), ts("2024-02-01 00:00:00"))
+    v = validity(spark, [(5, always[0], ts("2024-01-12 02:00:00")), (5, change, always[1]), (6, *always), (7, *always)])
+    got = {r["ts"]: r["capacity"] for r in assets.group_capacity(docs, v, DAY_WINDOW).collect()}
+    wanted = {start + timedelta(hours=h): max(h, 2.0) * (1 if h < 3 or h >= 28 else 2) for h in range(30)}
+    assert got == wanted | {start + timedelta(hours=1): 100.0, half: None, half + timedelta(hours=1): None}
+
+
 def test_zero_capacity_gives_null_ratio(spark):
     # Q12
     capped = spark.createDataFrame([(1, T0, 1, 3, 5.0, 5.0, 5.0, 5.0, 5.0, 100.0, 100.0, 100.0, 100.0, 100.0, None)],

@@ -123,3 +123,11 @@ def test_ranges_without_any_hour_do_not_meet_documents(spark):
     filled = inp.availability_event.withColumns({"ref_from": F.col("valid_from"), "ref_to": F.col("valid_to")})
     envelopes = event_envelopes(filled, inp.series_definition).withColumns({"mod_sec": F.lit(0), "order": F.lit(0)})
     assert _revision_day_ranges(envelopes, F.lit(0), F.lit(100_000)).count() == filled.count()
+
+
+def test_capacity_moves_days_of_meters_not_hours(spark):
+    from wattscore.operators.assets import group_capacity
+
+    inp = worked_example(spark)
+    keys = re.findall(r"hashpartitioning\(([^)]*)", _plan(group_capacity(inp.raw_series_doc, inp.meter_validity, WINDOW)))
+    assert any("start#" in key for key in keys) and not any("ts#" in key for key in keys), keys

@@ -12,6 +12,7 @@ from wattscore.config import (
     TYPE_GRID_LIMIT_DOC,
     RunWindow,
 )
+from wattscore.functions.time import add_hours, floor_div
 from wattscore.operators.unpack import (
     docs_in_window,
     explode_hours,
@@ -52,20 +53,15 @@ def meter_capacity_hourly(raw_series_doc: DataFrame, window: RunWindow = DEFAULT
     largest) so only hours, not slots, are shuffled.  Hours without slots or
     without a declared slot length have no slot times and give no row.
     """
-    return _meter_capacity(raw_series_doc, window).groupBy(
-        "group_id", "meter_id", "series_type", "ts").agg(F.max("value").alias("value"))
-
-
-def _meter_capacity(raw_series_doc: DataFrame, window: RunWindow, *keep: str) -> DataFrame:
     docs = docs_in_window(raw_series_doc, window, TYPE_CAPACITY_DOC, real_meters=True)
-    hours = explode_hours(docs, "group_id", "meter_id", "series_type", "slot_minutes", *keep)
+    hours = explode_hours(docs, "group_id", "meter_id", "series_type", "slot_minutes")
     return hours.where(
         F.col("slot_minutes").isNotNull() & (F.size("slots") > 0)
     ).select(
-        "group_id", "meter_id", "series_type", *keep,
+        "group_id", "meter_id", "series_type",
         F.col("hour_ts").alias("ts"),
         F.array_max("slots.value").alias("value"),
-    )
+    ).groupBy("group_id", "meter_id", "series_type", "ts").agg(F.max("value").alias("value"))
 
 
 def validity_steps(meter_validity: DataFrame) -> DataFrame:
@@ -94,15 +90,35 @@ def group_capacity(raw_series_doc: DataFrame, meter_validity: DataFrame,
     """Installed capacity per group and hour, counting each meter once per
     validity row with ``valid_from <= ts < valid_to`` (open ends never match).
 
-    Documents meet the validity of their meter before they are spread over
-    hours, and hours without validity go no further.
+    Documents meet the validity of their meter and stay one row per UTC day,
+    with a column for each hour, until the meters of a group are summed.
     """
-    docs = raw_series_doc.join(validity_steps(meter_validity), "meter_id", "inner")
-    per_meter = (
-        _meter_capacity(docs, window, "steps").withColumn("rows", valid_rows("ts")).where(F.col("rows") > 0)
-        .groupBy("group_id", "ts", "meter_id", "series_type").agg(F.max("value").alias("value"), F.max("rows").alias("rows"))
-    )
-    return per_meter.groupBy("group_id", "ts").agg(F.sum(F.col("value") * F.col("rows")).alias("capacity"))
+    docs = docs_in_window(raw_series_doc, window, TYPE_CAPACITY_DOC, real_meters=True).where(
+        F.col("slot_minutes").isNotNull() & (F.size("hours") > 0))
+    valid = docs.join(validity_steps(meter_validity), "meter_id", "inner").withColumn(
+        "changes", F.filter("steps", lambda step: (step["at"] > F.col("day")) & (step["at"] <= add_hours("day", F.size("hours")))))
+    # Validity seldom changes within a document; only then it is counted hour by hour.
+    valid = valid.withColumn("rows", valid_rows("day")).where((F.col("rows") > 0) | (F.size("changes") > 0))
+
+    def peak(hour, h):
+        rows = F.when(F.size("changes") == 0, F.col("rows")).otherwise(valid_rows(add_hours("day", h)))
+        return F.when((F.size(hour["slots"]) > 0) & (rows > 0), F.named_struct(F.lit("value"), F.array_max(hour["slots"]["value"]) * rows))
+
+    before = F.hour("day")
+    days = valid.select(
+        "group_id", "meter_id", "series_type", "day", before.alias("before"), F.transform("hours", peak).alias("peaks"),
+        F.explode(F.sequence(F.lit(0), floor_div(before + F.size("hours") - 1, 24).cast("int"))).alias("later"),
+    ).withColumn("start", add_hours("day", F.col("later") * 24 - F.col("before")))
+    at = [F.get("peaks", F.col("later") * 24 + h - F.col("before")) for h in range(24)]
+    known = sum((F.when(peak.isNotNull(), 1 << h).otherwise(0) for h, peak in enumerate(at)), F.lit(0))
+    columns = [f"h{h}" for h in range(24)]
+    per_meter = days.select(
+        "group_id", "meter_id", "series_type", "start", known.alias("known"), *[peak["value"].alias(c) for c, peak in zip(columns, at)],
+    ).groupBy("group_id", "meter_id", "series_type", "start").agg(F.bit_or("known").alias("known"), *[F.max(c).alias(c) for c in columns])
+    per_group = per_meter.groupBy("group_id", "start").agg(F.bit_or("known").alias("known"), *[F.sum(c).alias(c) for c in columns])
+    hours = per_group.select("group_id", "start", "known", F.posexplode(F.array(*columns)).alias("h", "capacity"))
+    # Documents that begin between full hours of the clock have group-hours of their own.
+    return hours.where(F.getbit("known", F.col("h")) == 1).select("group_id", add_hours("start", F.col("h")).alias("ts"), "capacity")
 
 
 def grid_limit(planned_doc: DataFrame, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
